@@ -7,6 +7,12 @@ from a range-partitioned sort: rows are split into ordered ranges on the full
 sort key (a hot key spreads over many ranges), numbered inside each range,
 and shifted by the row counts of earlier ranges. Only a small table of
 per-range, per-group counts is ever windowed.
+
+Range bounds come from sampling, so two evaluations of the same input may
+split it differently. The numbered ranges are therefore written once with a
+reliable ``checkpoint()`` (to the shared checkpoint folder) and every later
+branch reads that copy: positions stay consistent across branches, retries
+and lost executors.
 """
 
 from __future__ import annotations
@@ -16,11 +22,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.session import ensure_checkpoint_dir
+
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _ranged(df: DataFrame, key: list[Column], n: int) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = (df.repartitionByRange(n, *key)
+                .sortWithinPartitions(*key)
+                .withColumn("_range", F.spark_partition_id())
+                .withColumn("_pos", F.monotonically_increasing_id()))
+    return numbered.checkpoint(eager=True)
+
+
+def _join_back(ranged: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
+    """Join per-(range, group) stats back to the rows, treating null group
+    keys as equal."""
+    renamed = stats.select(F.col("_range").alias("_s_range"),
+                           *[F.col(c).alias(f"_s_by{i}") for i, c in enumerate(by)],
+                           *[c for c in stats.columns if c != "_range" and c not in by])
+    cond = [F.col("_range") == F.col("_s_range")]
+    cond += [F.col(c).eqNullSafe(F.col(f"_s_by{i}")) for i, c in enumerate(by)]
+    return ranged.join(renamed, cond, "inner").drop(
+        "_s_range", *[f"_s_by{i}" for i in range(len(by))])
+
+
 def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
                     name: str = "seq", ranges: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row inside its ``by`` group.
@@ -34,10 +63,7 @@ def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Colu
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by = list(by)
     key = _as_cols(by) + _as_cols(order)
-    ranged = (df.repartitionByRange(n, *key)
-              .sortWithinPartitions(*key)
-              .withColumn("_range", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranged = _ranged(df, key, n)
     stats = ranged.groupBy("_range", *by).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(
@@ -46,7 +72,7 @@ def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Colu
         "_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     # The counts table has one row per (range, group): at most the number of
     # groups plus the number of ranges, so it is broadcast when it is small.
-    joined = ranged.join(stats.drop("_rows"), on=["_range", *by], how="inner")
+    joined = _join_back(ranged, stats.drop("_rows"), by)
     return (joined
             .withColumn(name, F.col("_pos") - F.col("_first") + F.col("_before") + 1)
             .drop("_range", "_pos", "_first", "_before"))
@@ -83,11 +109,7 @@ def running_sum_within(df: DataFrame, by: Sequence[str], order: Sequence[str | C
     by = list(by)
     key = _as_cols(by) + _as_cols(order)
     w = F.col(weight) if isinstance(weight, str) else weight
-    ranged = (df.withColumn("_w", w)
-              .repartitionByRange(n, *key)
-              .sortWithinPartitions(*key)
-              .withColumn("_range", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranged = _ranged(df.withColumn("_w", w), key, n)
     inside = Window.partitionBy("_range", *by).orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, 0)
     local = ranged.withColumn("_cum", F.sum("_w").over(inside))
@@ -96,6 +118,26 @@ def running_sum_within(df: DataFrame, by: Sequence[str], order: Sequence[str | C
         Window.unboundedPreceding, -1)
     stats = stats.select("_range", *by, F.coalesce(
         F.sum("_tot").over(earlier), F.lit(0)).alias("_before"))
-    return (local.join(stats, on=["_range", *by], how="inner")
+    return (_join_back(local, stats, by)
             .withColumn(name, F.col("_cum") + F.col("_before"))
             .drop("_w", "_range", "_pos", "_cum", "_before"))
+
+
+def with_neighbours(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
+                    prev: Sequence[str] = (), next_: Sequence[str] = (),
+                    seq_name: str = "seq") -> DataFrame:
+    """Add ``prev_<c>`` and ``next_<c>`` columns from the neighbouring rows of
+    the group, plus the 1-based position ``seq_name``; equi-joins on
+    ``(by, position ± 1)`` keep every step balanced."""
+    by = list(by)
+    seq = sequence_within(df, by, order, name=seq_name)
+    out = seq
+    if prev:
+        before = seq.select(*by, (F.col(seq_name) + 1).alias(seq_name),
+                            *[F.col(c).alias("prev_" + c) for c in prev])
+        out = out.join(before, on=[*by, seq_name], how="left")
+    if next_:
+        after = seq.select(*by, (F.col(seq_name) - 1).alias(seq_name),
+                           *[F.col(c).alias("next_" + c) for c in next_])
+        out = out.join(after, on=[*by, seq_name], how="left")
+    return out

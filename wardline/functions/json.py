@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _reject_constant(name: str):
@@ -41,7 +42,7 @@ def strict_kind(text: str | None) -> str | None:
     return "number"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def json_kind(texts: pd.Series) -> pd.Series:
     """Arrow-batched :func:`strict_kind`."""
     return texts.map(strict_kind, na_action="ignore")

@@ -96,3 +96,37 @@ def file_lines(files: DataFrame) -> DataFrame:
     Files are split where they are, in the tasks that hold them.
     """
     return files.select("path", "content").mapInPandas(_split_files, LINE_SCHEMA)
+
+
+def _localize(resource: str | None, city: str | None, state: str | None, country: str | None,
+              postal_code: str | None, stamp: str | None) -> str | None:
+    if resource is None:
+        return None
+    try:
+        obj = json.loads(resource)
+    except ValueError:
+        return resource
+    if not isinstance(obj, dict):
+        return resource
+    meta = obj.setdefault("meta", {})
+    if isinstance(meta, dict) and "generated" not in meta and stamp is not None:
+        meta["generated"] = stamp
+    address = obj.get("address")
+    targets = address if isinstance(address, list) else [address] if isinstance(address, dict) else []
+    for a in targets:
+        if isinstance(a, dict):
+            a["city"], a["state"], a["country"], a["postalCode"] = city, state, country, postal_code
+    return json.dumps(obj, separators=(",", ":"), ensure_ascii=False)
+
+
+@F.pandas_udf(T.StringType())
+def localize_resource(resource: pd.Series, city: pd.Series, state: pd.Series, country: pd.Series,
+                      postal_code: pd.Series, stamp: pd.Series) -> pd.Series:
+    """Stamp ``meta.generated`` where absent and overwrite city, state,
+    country and postal code of every top-level address (list or object).
+
+    The resource is patched as parsed JSON so unknown fields survive; the
+    result is compact JSON with the original key order.
+    """
+    return pd.Series([_localize(*row) for row in zip(resource, city, state, country, postal_code, stamp)],
+                     dtype=object)

@@ -78,7 +78,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, n) for n in names]
 
 
-def read_export_folder(spark: SparkSession, folder: str,
+def read_export_folder(spark: SparkSession, folder: str | list[str],
                        glob: str = "*") -> DataFrame:
     """List export files under ``folder`` in the ``raw_files`` layout.
 
@@ -91,7 +91,7 @@ def read_export_folder(spark: SparkSession, folder: str,
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true")
-             .load(folder))
+             .load(folder if isinstance(folder, str) else list(folder)))
     return files.select(
         F.col("path"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),

@@ -223,7 +223,11 @@ def _nonempty(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def occurred_at(resource: Column, now: str) -> Column:
+def _now_col(now: str | Column) -> Column:
+    return F.lit(now) if isinstance(now, str) else now
+
+
+def occurred_at(resource: Column, now: str | Column) -> Column:
     """The clinical time of a resource as text: its type's time fields, then
     ``meta.lastUpdated``, then ``now``; empty strings are skipped."""
     rt = _j(resource, "$.resourceType")
@@ -238,7 +242,7 @@ def occurred_at(resource: Column, now: str) -> Column:
                .when(rt == "DocumentReference", f("$.date"))
                .when(rt == "Appointment", f("$.start"))
                .when(rt == "Encounter", f("$.period.start")))
-    return F.coalesce(by_type, f("$.meta.lastUpdated"), F.lit(now))
+    return F.coalesce(by_type, f("$.meta.lastUpdated"), _now_col(now))
 
 
 def patient_ref(resource: Column) -> Column:
@@ -250,7 +254,7 @@ def patient_ref(resource: Column) -> Column:
     return F.coalesce(subject, F.when(_j(resource, "$.resourceType") == "Appointment", first))
 
 
-def envelope_columns(resource: Column, topic: Column, now: str) -> list[Column]:
+def envelope_columns(resource: Column, topic: Column, now: str | Column) -> list[Column]:
     """Envelope fields of a routed resource."""
     occ = occurred_at(resource, now)
     rtype = F.coalesce(_j(resource, "$.resourceType"), F.lit("Unknown"))
@@ -276,11 +280,15 @@ def routed_deliveries(push: DataFrame, store: DataFrame, now: str | None = None,
                       topics: dict[str, str] | None = None) -> DataFrame:
     """Every push delivery decoded, resolved and routed with its outcome:
     ``push_id``, ``delivery_attempt``, ``received_at``, ``disposition``,
-    ``reason``, ``topic`` and, for ``ok`` rows, the envelope fields."""
-    now = now or run_time()
+    ``reason``, ``topic`` and, for ``ok`` rows, the envelope fields.
+
+    A resource with no time field of its own takes ``now``, or by default the
+    notification's publish time (else its receipt time), which every
+    redelivery of a message shares, so replays reproduce the event id.
+    """
     decoded = decode_notifications(push)
     resolved = resolve_notification_resources(decoded, store)
-    meta = push.select("push_id", "delivery_attempt", "received_at")
+    meta = push.select("push_id", "delivery_attempt", "received_at", F.col("body").alias("_body"))
     errors = (decoded.where(F.col("status") == "error")
               .select("push_id", "delivery_attempt", F.lit("error").alias("outcome"), "reason",
                       F.lit(None).cast("string").alias("resource")))
@@ -297,7 +305,10 @@ def routed_deliveries(push: DataFrame, store: DataFrame, now: str | None = None,
     err = errors.select("push_id", "delivery_attempt", F.lit("error").alias("disposition"), "reason",
                         F.lit(None).cast("string").alias("topic"), "resource")
     out = res.unionByName(err).join(meta, ["push_id", "delivery_attempt"], "inner")
-    env = envelope_columns(F.col("resource"), F.col("topic"), now)
+    fallback = F.lit(now) if now else F.coalesce(
+        F.nullif(F.get_json_object("_body", "$.message.publishTime"), F.lit("")),
+        F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss'+00:00'"))
+    env = envelope_columns(F.col("resource"), F.col("topic"), fallback)
     return out.select("push_id", "delivery_attempt", "received_at", "disposition", "reason", *env)
 
 

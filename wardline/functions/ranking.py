@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,12 @@ def _ranged(df: DataFrame, key: list[Column], n: int) -> DataFrame:
                 .sortWithinPartitions(*key)
                 .withColumn("_range", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id()))
-    return numbered.checkpoint(eager=True)
+    # Persist first so writing the checkpoint reuses the sorted ranges
+    # instead of sorting them again; the reliable copy outlives the cache.
+    numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = numbered.checkpoint(eager=True)
+    numbered.unpersist()
+    return saved
 
 
 def _join_back(ranged: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:

@@ -186,3 +186,266 @@ def uncontrolled_hypertension_cohort_job(spark: SparkSession, folder: str) -> Da
 def af_risk_job(spark: SparkSession, folder: str) -> DataFrame:
     return af_risk(*read_tables(spark, folder, "patients", "conditions", "observations",
                                 "medications"))
+
+
+# Composable cohort criteria -------------------------------------------------
+#
+# A criterion is a small tree. Leaves name the per-patient facts they need
+# (a latest value, an active code set, a visited encounter class); the
+# evaluator builds one row per patient holding exactly those facts, with one
+# aggregate per fact table, then evaluates the tree as a single boolean
+# column. Missing data makes a leaf false, never null, so Not(leaf) is true
+# when the fact is unknown only if the caller writes it that way.
+
+_OPS = {"<": lambda a, b: a < b, "<=": lambda a, b: a <= b, "==": lambda a, b: a == b,
+        ">=": lambda a, b: a >= b, ">": lambda a, b: a > b, "!=": lambda a, b: a != b}
+
+
+def _compare(value: Column, op: str, target) -> Column:
+    if op == "is nil":
+        return value.isNull()
+    if op == "is not nil":
+        return value.isNotNull()
+    return F.coalesce(_OPS[op](value, F.lit(target)), F.lit(False))
+
+
+class Criterion:
+    def needs(self) -> list[tuple]:
+        return []
+
+    def column(self) -> Column:
+        raise NotImplementedError
+
+    def __and__(self, other):
+        return And(self, other)
+
+    def __or__(self, other):
+        return Or(self, other)
+
+    def __invert__(self):
+        return Not(self)
+
+
+class Gender(Criterion):
+    def __init__(self, gender: str):
+        self.gender = gender
+
+    def column(self):
+        return F.coalesce(F.upper(F.col("GENDER")) == self.gender.upper(), F.lit(False))
+
+
+class Race(Criterion):
+    def __init__(self, race: str):
+        self.race = race
+
+    def column(self):
+        return F.coalesce(F.lower(F.trim(F.col("RACE"))) == self.race.lower(), F.lit(False))
+
+
+class Age(Criterion):
+    def __init__(self, op: str, quantity: float, unit: str = "years"):
+        self.op, self.quantity, self.unit = op, quantity, unit
+
+    def column(self):
+        return _compare(F.col("age" if self.unit == "years" else "age_months"), self.op, self.quantity)
+
+
+class Date(Criterion):
+    """Compare the evaluation time: by ``year``, ``month`` or full instant."""
+    def __init__(self, op: str, value, unit: str = "year"):
+        self.op, self.value, self.unit = op, value, unit
+
+    def column(self):
+        t = F.col("_as_of")
+        part = F.year(t) if self.unit == "year" else F.month(t) if self.unit == "month" else t
+        target = self.value if self.unit in ("year", "month") else F.lit(self.value).cast("timestamp")
+        return F.coalesce(_OPS[self.op](part, target), F.lit(False))
+
+
+class Attribute(Criterion):
+    """Compare a column of the patients table."""
+    def __init__(self, column: str, op: str, value=None):
+        self.name, self.op, self.value = column, op, value
+
+    def column(self):
+        return _compare(F.col(self.name), self.op, self.value)
+
+
+class Observation(Criterion):
+    """Compare the patient's latest numeric value of ``code``."""
+    def __init__(self, code: str, op: str, value=None):
+        self.code, self.op, self.value = code, op, value
+
+    def needs(self):
+        return [("latest", self.code)]
+
+    def column(self):
+        return _compare(F.col(f"v_{self.code}"), self.op, self.value)
+
+
+VitalSign = Observation
+
+
+class ActiveCondition(Criterion):
+    def __init__(self, *codes: str):
+        self.codes = tuple(codes)
+
+    def needs(self):
+        return [("condition", c) for c in self.codes]
+
+    def column(self):
+        cols = [F.coalesce(F.col(f"active_{c}"), F.lit(False)) for c in self.codes]
+        out = cols[0]
+        for c in cols[1:]:
+            out = out | c
+        return out
+
+
+class ActiveMedication(Criterion):
+    def __init__(self, *codes: str):
+        self.codes = tuple(codes)
+
+    def needs(self):
+        return [("medication", c) for c in self.codes]
+
+    def column(self):
+        cols = [F.coalesce(F.col(f"med_{c}"), F.lit(False)) for c in self.codes]
+        out = cols[0]
+        for c in cols[1:]:
+            out = out | c
+        return out
+
+
+class PriorState(Criterion):
+    """The patient had an encounter of class ``state`` before the evaluation
+    time, optionally within the last ``within_days``."""
+    def __init__(self, state: str, within_days: int | None = None):
+        self.state, self.within = state.lower(), within_days
+
+    def _name(self):
+        return f"prior_{self.state}_{self.within or 'ever'}"
+
+    def needs(self):
+        return [("prior", self.state, self.within)]
+
+    def column(self):
+        return F.coalesce(F.col(self._name()), F.lit(False))
+
+
+class And(Criterion):
+    def __init__(self, *parts: Criterion):
+        self.parts = parts
+
+    def needs(self):
+        return [n for p in self.parts for n in p.needs()]
+
+    def column(self):
+        out = F.lit(True)
+        for p in self.parts:
+            out = out & p.column()
+        return out
+
+
+class Or(And):
+    def column(self):
+        out = F.lit(False)
+        for p in self.parts:
+            out = out | p.column()
+        return out
+
+
+class Not(Criterion):
+    def __init__(self, part: Criterion):
+        self.part = part
+
+    def needs(self):
+        return self.part.needs()
+
+    def column(self):
+        return ~self.part.column()
+
+
+class AtLeast(And):
+    def __init__(self, n: int, *parts: Criterion):
+        super().__init__(*parts)
+        self.n = n
+
+    def _count(self):
+        out = F.lit(0)
+        for p in self.parts:
+            out = out + F.when(p.column(), 1).otherwise(0)
+        return out
+
+    def column(self):
+        return self._count() >= self.n
+
+
+class AtMost(AtLeast):
+    def column(self):
+        return self._count() <= self.n
+
+
+class TrueCriterion(Criterion):
+    def column(self):
+        return F.lit(True)
+
+
+class FalseCriterion(Criterion):
+    def column(self):
+        return F.lit(False)
+
+
+def select_cohort(patients: DataFrame, criterion: Criterion, as_of: str = AS_OF,
+                  observations: DataFrame | None = None, conditions: DataFrame | None = None,
+                  medications: DataFrame | None = None, encounters: DataFrame | None = None,
+                  vital: str | None = "alive") -> DataFrame:
+    """Patients matching ``criterion`` at ``as_of``; ``vital`` keeps only the
+    ``alive``, only the ``dead``, or (None) everyone."""
+    t = F.lit(as_of).cast("timestamp")
+    alive = F.col("DEATHDATE").isNull() | (F.col("DEATHDATE") > F.to_date(t))
+    base = patients.withColumn("_as_of", t).withColumn("age", completed_years("BIRTHDATE", t)).withColumn(
+        "age_months", F.expr(f"timestampdiff(MONTH, BIRTHDATE, timestamp'{as_of}')"))
+    if vital == "alive":
+        base = base.where(alive)
+    elif vital == "dead":
+        base = base.where(~alive)
+    needs = criterion.needs()
+    latest = sorted({n[1] for n in needs if n[0] == "latest"})
+    conds = sorted({n[1] for n in needs if n[0] == "condition"})
+    meds = sorted({n[1] for n in needs if n[0] == "medication"})
+    priors = sorted({(n[1], n[2] or 0) for n in needs if n[0] == "prior"})
+    facts = []
+    if latest:
+        facts.append(latest_values(observations, latest, as_of))
+    if conds:
+        facts.append(conditions_active(conditions, conds, as_of))
+    if meds:
+        active = (F.col("START") <= t) & (F.col("STOP").isNull() | (F.col("STOP") > t))
+        facts.append(medications.where(F.col("CODE").isin(*meds) & active).groupBy("PATIENT").agg(
+            *[F.max(F.col("CODE") == c).alias(f"med_{c}") for c in meds]))
+    if priors:
+        cls = F.lower(F.trim(F.col("ENCOUNTERCLASS")))
+        e = encounters.where(F.col("START") <= t)
+        facts.append(e.groupBy("PATIENT").agg(*[
+            F.max((cls == s) & ((F.lit(w) == 0) | (F.col("START") >= t - F.make_dt_interval(F.lit(w)))))
+            .alias(f"prior_{s}_{w or 'ever'}") for s, w in priors]))
+    x = base
+    for f in facts:
+        x = x.join(f.withColumnRenamed("PATIENT", "Id"), "Id", "left")
+    return x.where(criterion.column()).select("Id", "GENDER", "age", "BIRTHDATE", "DEATHDATE")
+
+
+def example_cohort() -> Criterion:
+    """Women over 50 with diabetes, or anyone meeting two of: BMI of 30 or
+    more, systolic pressure of 140 or more, blood-pressure treatment, a recent
+    emergency visit."""
+    return Or(And(Gender("F"), Age(">", 50), ActiveCondition(DIABETES)),
+              AtLeast(2, Observation(BMI, ">=", 30), Observation(SYSTOLIC, ">=", 140),
+                      ActiveMedication(*BP_TREATMENT), PriorState("emergency", within_days=365)))
+
+
+def select_cohort_job(spark: SparkSession, folder: str) -> DataFrame:
+    pat, obs, cond, med, enc = read_tables(spark, folder, "patients", "observations", "conditions",
+                                           "medications", "encounters")
+    return select_cohort(pat, example_cohort(), observations=obs, conditions=cond, medications=med,
+                         encounters=enc)

@@ -61,7 +61,11 @@ def test_directories_star_extract_charts_facts(spark, sf_dir):
     lines = ex.payer_claims_extract_job(spark, sf_dir)
     assert lines.where(F.col("claim_patient_owes") < 0).count() == 0
     charts = ex.chart_summaries_job(spark, sf_dir)
-    assert charts.count() == spark.read.parquet(f"{sf_dir}/encounters.parquet").count()
+    assert charts.where("page = 1").count() == spark.read.parquet(f"{sf_dir}/encounters.parquet").count()
+    pages = ex.chart_summaries(*[spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in
+                                 ("encounters", "conditions", "medications", "observations", "procedures",
+                                  "patients")], page_lines=3)
+    assert pages.where("page > 1").count() > 0
     assert ex.clinical_facts_job(spark, sf_dir).count() > 0
 
 

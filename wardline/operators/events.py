@@ -144,7 +144,10 @@ def resolve_notification_resources(decoded: DataFrame, store: DataFrame) -> Data
                     F.when(json_kind(inline_text) == "object", inline_text)))
     x = d.withColumn("_pointer", pointer).withColumn("_echo", echo).withColumn("_name", name)
     x = x.withColumn("_given", F.when(has_resource, inline).otherwise(p))
-    stored = latest_versions(store).withColumnRenamed("name", "_name")
+    # Only the versions of names that notifications point at are reduced to
+    # their latest version, so a micro-batch does not aggregate the whole store.
+    wanted = x.where(F.col("_pointer")).select(F.col("_name").alias("name")).distinct()
+    stored = latest_versions(store.join(wanted, "name", "left_semi")).withColumnRenamed("name", "_name")
     x = x.join(stored, "_name", "left")
     resource = F.when(F.col("_pointer"), F.col("_stored")).otherwise(F.col("_given"))
     rtype = _j(resource, "$.resourceType")

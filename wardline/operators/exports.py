@@ -344,38 +344,47 @@ def payer_claims_extract(run: ClaimsRun, encounters: DataFrame, patients: DataFr
 
 
 def chart_summaries(encounters: DataFrame, conditions: DataFrame, medications: DataFrame,
-                    observations: DataFrame, procedures: DataFrame, patients: DataFrame) -> DataFrame:
-    """A sectioned text chart per encounter: medications, conditions,
-    observations and procedures recorded at the visit (newest first within a
-    section), plus conditions continuing from before the visit."""
-    def section(df, name, time_col, text):
-        return df.select(F.col("ENCOUNTER").alias("Id"), F.lit(name).alias("section"),
+                    observations: DataFrame, procedures: DataFrame, patients: DataFrame,
+                    page_lines: int = 500) -> DataFrame:
+    """Sectioned text charts per encounter: medications, conditions,
+    observations and procedures recorded at the visit, newest first within a
+    section. A chart longer than ``page_lines`` lines continues on further
+    pages (``page`` 1, 2, ...), so a long monitoring encounter never becomes
+    one unbounded document."""
+    def section(df, name, rank, time_col, text):
+        return df.select(F.col("ENCOUNTER").alias("Id"), F.lit(name).alias("section"), F.lit(rank).alias("_r"),
                          F.col(time_col).cast("timestamp").alias("_t"), text.alias("_line"))
-    parts = (section(medications, "MEDICATIONS", "START",
-                     F.format_string("%s %s", F.date_format("START", "yyyy-MM-dd"), F.col("DESCRIPTION")))
-             .unionByName(section(conditions, "CONDITIONS", "START",
-                                  F.format_string("%s %s", F.date_format("START", "yyyy-MM-dd"), F.col("DESCRIPTION"))))
-             .unionByName(section(observations, "OBSERVATIONS", "DATE",
+    day = "yyyy-MM-dd"
+    parts = (section(medications, "MEDICATIONS", 1, "START",
+                     F.format_string("%s %s", F.date_format("START", day), F.col("DESCRIPTION")))
+             .unionByName(section(conditions, "CONDITIONS", 2, "START",
+                                  F.format_string("%s %s", F.date_format("START", day), F.col("DESCRIPTION"))))
+             .unionByName(section(observations, "OBSERVATIONS", 3, "DATE",
                                   F.format_string("%s %s %s %s", F.date_format("DATE", "yyyy-MM-dd HH:mm"),
-                                                  F.col("DESCRIPTION"), F.col("VALUE"), F.coalesce("UNITS", F.lit("")))))
-             .unionByName(section(procedures, "PROCEDURES", "START",
-                                  F.format_string("%s %s", F.date_format("START", "yyyy-MM-dd"), F.col("DESCRIPTION")))))
-    order = {"MEDICATIONS": 1, "CONDITIONS": 2, "OBSERVATIONS": 3, "PROCEDURES": 4}
-    rank = F.lit(0)
-    for k, v in order.items():
-        rank = F.when(F.col("section") == k, v).otherwise(rank)
-    blocks = (parts.groupBy("Id", "section").agg(F.sort_array(F.collect_list(F.struct(
-        (-F.unix_micros("_t")).alias("k"), "_line")), True).alias("_l"))
-        .select("Id", rank.alias("_r"), F.concat(F.col("section"), F.lit(":\n"), F.array_join(
-            F.transform("_l", lambda x: F.concat(F.lit("  "), x["_line"])), "\n")).alias("_block")))
-    charts = blocks.groupBy("Id").agg(F.sort_array(F.collect_list(F.struct("_r", "_block"))).alias("_b"))
+                                                  F.col("DESCRIPTION"), F.col("VALUE"),
+                                                  F.coalesce("UNITS", F.lit("")))))
+             .unionByName(section(procedures, "PROCEDURES", 4, "START",
+                                  F.format_string("%s %s", F.date_format("START", day), F.col("DESCRIPTION")))))
+    lines = sequence_within(parts.where(F.col("Id").isNotNull()), ["Id"],
+                            ["_r", F.col("_t").desc(), "_line"], name="_n")
+    lines = lines.withColumn("page", (F.floor((F.col("_n") - 1) / page_lines) + 1).cast("int"))
+    pages = lines.groupBy("Id", "page").agg(F.sort_array(F.collect_list(F.struct("_n", "section", "_line")))
+                                            .alias("_l"))
+    # A section heading is printed where a section starts on the page.
+    body = F.array_join(F.transform("_l", lambda x, i: F.concat(
+        F.when((i == 0) | (F.get(F.col("_l"), i - 1)["section"] != x["section"]),
+               F.concat(x["section"], F.lit(":\n"))).otherwise(F.lit("")),
+        F.lit("  "), x["_line"])), "\n")
     people = patients.select(F.col("Id").alias("PATIENT"), "FIRST", "LAST", "GENDER", "BIRTHDATE")
     header = F.format_string("%s %s (%s), born %s\n%s %s at %s\n", F.col("FIRST"), F.col("LAST"),
                              F.coalesce("GENDER", F.lit("?")), F.date_format("BIRTHDATE", "yyyy-MM-dd"),
-                             F.col("ENCOUNTERCLASS"), F.col("DESCRIPTION"), F.date_format("START", "yyyy-MM-dd HH:mm"))
-    return (encounters.join(charts, "Id", "left").join(people, "PATIENT", "left")
-            .select("Id", "PATIENT", "START", F.concat(header, F.coalesce(F.array_join(
-                F.transform("_b", lambda b: b["_block"]), "\n"), F.lit("(nothing recorded)"))).alias("chart")))
+                             F.col("ENCOUNTERCLASS"), F.col("DESCRIPTION"),
+                             F.date_format("START", "yyyy-MM-dd HH:mm"))
+    first_pages = encounters.select("Id").withColumn("page", F.lit(1))
+    all_pages = first_pages.unionByName(pages.select("Id", "page")).distinct()
+    return (all_pages.join(pages, ["Id", "page"], "left").join(encounters, "Id").join(people, "PATIENT", "left")
+            .select("Id", "page", "PATIENT", "START",
+                    F.concat(header, F.coalesce(body, F.lit("(nothing recorded)"))).alias("chart")))
 
 
 VITAL_COLUMNS = {"8480-6": "systolic", "8462-4": "diastolic", "8867-4": "heart_rate", "9279-1": "resp_rate",
@@ -394,8 +403,10 @@ def clinical_facts(observations: DataFrame, encounters: DataFrame, medications:
               .pivot("CODE", list(VITAL_COLUMNS)).agg(F.avg("v")))
     for code, name in VITAL_COLUMNS.items():
         vitals = vitals.withColumnRenamed(code, name)
-    labs = (nums.where(F.lower("CATEGORY") == "laboratory").groupBy("PATIENT", "ENCOUNTER")
-            .agg(F.map_from_entries(F.collect_list(F.struct("CODE", "v"))).alias("panel")))
+    labs = (nums.where(F.lower("CATEGORY") == "laboratory").groupBy("PATIENT", "ENCOUNTER", "CODE")
+            .agg(F.avg("v").alias("v"))
+            .groupBy("PATIENT", "ENCOUNTER").agg(F.map_from_entries(F.collect_list(F.struct("CODE", "v")))
+                                                 .alias("panel")))
     orders = procedures.groupBy("ENCOUNTER").agg(F.count(F.lit(1)).alias("procedures"))
     admin = medications.groupBy("ENCOUNTER").agg(F.count(F.lit(1)).alias("medications"))
     from wardline.functions.temporal import count_in_window

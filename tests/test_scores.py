@@ -73,3 +73,26 @@ def test_cohort_combinators(spark):
     assert dead == ["c"]
     none = co.select_cohort(pats, co.Not(co.Observation("39156-5", ">=", 30)), observations=obs)
     assert sorted(r.Id for r in none.collect()) == ["a"]
+
+
+def test_quality_of_life_brute_force(spark):
+    import math
+    pats = spark.createDataFrame([("p", dt.date(2000, 1, 1), None)], "Id string, BIRTHDATE date, DEATHDATE date")
+    # Made-up history: diabetes from 2010-06-01 onward, atrial fibrillation 2015-2018.
+    conds = spark.createDataFrame([(dt.date(2010, 6, 1), None, "p", "44054006"),
+                                   (dt.date(2015, 1, 1), dt.date(2018, 1, 1), "p", "49436004")],
+                                  "START date, STOP date, PATIENT string, CODE string")
+    r = sc.quality_of_life(pats, conds).collect()[0]
+    birth = dt.datetime(2000, 1, 1)
+    yld, last = 0.0, 0.0
+    for i in range(r.age + 1):
+        ys = birth + dt.timedelta(milliseconds=int(365.25 * i * 86400000))
+        total = 0.0
+        if dt.datetime(2010, 6, 1) <= ys:
+            total += 0.031
+        if dt.datetime(2015, 1, 1) <= ys < dt.datetime(2018, 1, 1):
+            total += 0.151
+        a = i + 1
+        last = min(1.0, 0.1658 * a * math.exp(-0.04 * a) * total)
+        yld += last
+    assert abs(r.yld - yld) < 1e-9 and abs(r.qols - (1 - last)) < 1e-9 and r.age == 26

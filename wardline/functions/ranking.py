@@ -9,21 +9,21 @@ and shifted by the row counts of earlier ranges. Only a small table of
 per-range, per-group counts is ever windowed.
 
 Range bounds come from sampling, so two evaluations of the same input may
-split it differently. The numbered ranges are therefore written once with a
-reliable ``checkpoint()`` (to the shared checkpoint folder) and every later
-branch reads that copy: positions stay consistent across branches, retries
-and lost executors.
+split it differently. The numbered ranges are therefore written once as a
+Parquet table in the shared folder named by ``spark.checkpoint.dir`` and
+every later branch reads that copy: positions stay consistent across
+branches, retries and lost executors.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.session import ensure_checkpoint_dir
+from wardline.session import shared_dir
 
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -31,17 +31,15 @@ def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def _ranged(df: DataFrame, key: list[Column], n: int) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
     numbered = (df.repartitionByRange(n, *key)
                 .sortWithinPartitions(*key)
                 .withColumn("_range", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id()))
-    # Persist first so writing the checkpoint reuses the sorted ranges
-    # instead of sorting them again; the reliable copy outlives the cache.
-    numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = numbered.checkpoint(eager=True)
-    numbered.unpersist()
-    return saved
+    # Written once to the shared folder and read back: every later branch
+    # and retry sees the same numbering, and the copy outlives executors.
+    path = f"{shared_dir(df.sparkSession)}/wardline/ranges/{uuid.uuid4().hex}"
+    numbered.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _join_back(ranged: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:

@@ -69,12 +69,13 @@ def _has_key(text: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(text), key), F.lit(False))
 
 
-def decode_notifications(push: DataFrame) -> DataFrame:
+def decode_notifications(push: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Unwrap each push body into payload, action and attributes.
 
     Errors: ``invalid json`` (body), ``missing data`` (no data key),
     ``decode failed`` (data not base64 of UTF-8 text, or an empty payload).
     A payload that is not JSON is a bare resource name ``{"name": text}``.
+    Columns named in ``keep`` are carried through unchanged.
     """
     body_kind = json_kind(F.col("body"))
     msg = F.get_json_object("body", "$.message")
@@ -85,7 +86,7 @@ def decode_notifications(push: DataFrame) -> DataFrame:
     decoded = F.when(data.rlike(_BASE64), F.unbase64(data))
     data_ok = decoded.isNotNull() & F.is_valid_utf8(decoded)
     x = push.select(
-        "push_id", "delivery_attempt", "body",
+        "push_id", "delivery_attempt", "body", *[F.col(k).alias(f"_keep_{k}") for k in keep],
         body_kind.alias("_body_kind"), wrapped.alias("_wrapped"),
         _has_key(msg, "data").alias("_has_data"),
         F.coalesce(parsed["message"]["attributes"], F.create_map().cast("map<string,string>"))
@@ -104,15 +105,16 @@ def decode_notifications(push: DataFrame) -> DataFrame:
                .when(payload_kind == "name", F.to_json(F.struct(F.col("_text").alias("name"))))
                .when(payload_kind == "other", _compact(F.col("_text"), F.col("_kind"))))
     attrs = F.when(F.col("_wrapped"), F.col("_attrs")).otherwise(F.create_map().cast("map<string,string>"))
+    kept = [F.col(f"_keep_{k}").alias(k) for k in keep]
     x = x.select("push_id", "delivery_attempt", reason.alias("reason"), attrs.alias("attributes"),
-                 payload.alias("payload"), payload_kind.alias("payload_kind"))
+                 payload.alias("payload"), payload_kind.alias("payload_kind"), *kept)
     action = F.coalesce(F.nullif(F.col("attributes")["action"], F.lit("")),
                         F.when(F.col("payload_kind") == "object",
                                F.nullif(_j("payload", "$.action"), F.lit(""))))
     return x.select("push_id", "delivery_attempt",
                     F.when(F.col("reason").isNull(), "decoded").otherwise("error").alias("status"),
                     "reason", F.when(F.col("reason").isNull(), action).alias("action"),
-                    "attributes", "payload", "payload_kind")
+                    "attributes", "payload", "payload_kind", *keep)
 
 
 def latest_versions(store: DataFrame) -> DataFrame:
@@ -120,13 +122,16 @@ def latest_versions(store: DataFrame) -> DataFrame:
     return store.groupBy("name").agg(F.max_by("resource", "version_id").alias("_stored"))
 
 
-def resolve_notification_resources(decoded: DataFrame, store: DataFrame) -> DataFrame:
+def resolve_notification_resources(decoded: DataFrame, store: DataFrame, keep_errors: bool = False,
+                                   keep: tuple[str, ...] = ()) -> DataFrame:
     """The resource each decoded notification announces.
 
     Outcomes: ``skipped`` for echoed envelopes, ``error`` (``not an object``,
     ``fetch failed``), ``ignored`` (``no resourceType``) or ``resolved``.
+    With ``keep_errors`` undecodable rows stay as ``error`` with their decode
+    reason, so one pass serves every delivery.
     """
-    d = decoded.where(F.col("status") == "decoded")
+    d = decoded if keep_errors else decoded.where(F.col("status") == "decoded")
     p = F.col("payload")
     is_obj = F.col("payload_kind").isin("object", "name")
     echo = is_obj
@@ -152,7 +157,8 @@ def resolve_notification_resources(decoded: DataFrame, store: DataFrame) -> Data
     resource = F.when(F.col("_pointer"), F.col("_stored")).otherwise(F.col("_given"))
     rtype = _j(resource, "$.resourceType")
     outcome_reason = (
-        F.when(~is_obj, F.struct(F.lit("error").alias("o"), F.lit("not an object").alias("r")))
+        F.when(F.col("status") == "error", F.struct(F.lit("error").alias("o"), F.col("reason").alias("r")))
+        .when(~is_obj, F.struct(F.lit("error").alias("o"), F.lit("not an object").alias("r")))
         .when(F.col("_echo"), F.struct(F.lit("skipped").alias("o"), F.lit(None).cast("string").alias("r")))
         .when(F.col("_pointer") & F.col("_stored").isNull(),
               F.struct(F.lit("error").alias("o"), F.lit("fetch failed").alias("r")))
@@ -165,7 +171,7 @@ def resolve_notification_resources(decoded: DataFrame, store: DataFrame) -> Data
                     F.col("_or.r").alias("reason"), "action",
                     F.when(ok, rtype).alias("resource_type"),
                     F.when(ok, _j(resource, "$.id")).alias("resource_id"),
-                    F.when(ok, resource).alias("resource"))
+                    F.when(ok, resource).alias("resource"), *keep)
 
 
 _ROUTE_SCHEMA = ("struct<resourceType: string, status: string, class: struct<code: string>, "
@@ -289,13 +295,8 @@ def routed_deliveries(push: DataFrame, store: DataFrame, now: str | None = None,
     notification's publish time (else its receipt time), which every
     redelivery of a message shares, so replays reproduce the event id.
     """
-    decoded = decode_notifications(push)
-    resolved = resolve_notification_resources(decoded, store)
-    meta = push.select("push_id", "delivery_attempt", "received_at", F.col("body").alias("_body"))
-    errors = (decoded.where(F.col("status") == "error")
-              .select("push_id", "delivery_attempt", F.lit("error").alias("outcome"), "reason",
-                      F.lit(None).cast("string").alias("resource")))
-    res = resolved.select("push_id", "delivery_attempt", "outcome", "reason", "resource", "action")
+    decoded = decode_notifications(push, keep=("received_at", "body"))
+    res = resolve_notification_resources(decoded, store, keep_errors=True, keep=("received_at", "body"))
     topic = topic_for(F.col("resource"), F.col("action"), topics)
     res = res.withColumn("topic", F.when(F.col("outcome") == "resolved", topic))
     disposition = (F.when(F.col("outcome") == "resolved",
@@ -303,11 +304,8 @@ def routed_deliveries(push: DataFrame, store: DataFrame, now: str | None = None,
                    .otherwise(F.col("outcome")))
     reason = F.when((F.col("outcome") == "resolved") & F.col("topic").isNull(), "no mapping").otherwise(
         F.col("reason"))
-    res = res.select("push_id", "delivery_attempt", disposition.alias("disposition"),
-                     reason.alias("reason"), "topic", "resource")
-    err = errors.select("push_id", "delivery_attempt", F.lit("error").alias("disposition"), "reason",
-                        F.lit(None).cast("string").alias("topic"), "resource")
-    out = res.unionByName(err).join(meta, ["push_id", "delivery_attempt"], "inner")
+    out = res.select("push_id", "delivery_attempt", "received_at", F.col("body").alias("_body"),
+                     disposition.alias("disposition"), reason.alias("reason"), "topic", "resource")
     fallback = F.lit(now) if now else F.coalesce(
         F.nullif(F.get_json_object("_body", "$.message.publishTime"), F.lit("")),
         F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss'+00:00'"))

@@ -118,7 +118,9 @@ def decode_notifications(push: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 
 def latest_versions(store: DataFrame) -> DataFrame:
-    """The highest version of every stored resource name."""
+    """The highest version of every stored resource name (``name``,
+    ``_stored``); the resolving functions accept this table in place of the
+    store, so a long-running job can reduce the store once."""
     return store.groupBy("name").agg(F.max_by("resource", "version_id").alias("_stored"))
 
 
@@ -149,10 +151,7 @@ def resolve_notification_resources(decoded: DataFrame, store: DataFrame, keep_er
                     F.when(json_kind(inline_text) == "object", inline_text)))
     x = d.withColumn("_pointer", pointer).withColumn("_echo", echo).withColumn("_name", name)
     x = x.withColumn("_given", F.when(has_resource, inline).otherwise(p))
-    # Only the versions of names that notifications point at are reduced to
-    # their latest version, so a micro-batch does not aggregate the whole store.
-    wanted = x.where(F.col("_pointer")).select(F.col("_name").alias("name")).distinct()
-    stored = latest_versions(store.join(wanted, "name", "left_semi")).withColumnRenamed("name", "_name")
+    stored = (store if "_stored" in store.columns else latest_versions(store)).withColumnRenamed("name", "_name")
     x = x.join(stored, "_name", "left")
     resource = F.when(F.col("_pointer"), F.col("_stored")).otherwise(F.col("_given"))
     rtype = _j(resource, "$.resourceType")

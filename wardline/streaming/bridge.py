@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.events import (DEAD_LETTER_TOPIC, dedupe_envelopes, delivered_envelopes,
-                                       routed_deliveries)
+                                       latest_versions, routed_deliveries)
 from wardline.session import new_run_dir
+from wardline.sources.snapshots import publish_snapshot
 from wardline.sources.tables import SCHEMAS, read_table
 
 ENVELOPE_KEY = ["event_id", "topic", "resource_sha"]
@@ -77,7 +78,11 @@ def run_bridge(spark: SparkSession, source: DataFrame, store: DataFrame, root: s
     """Start the bridge over ``source`` (a streaming DataFrame of deliveries);
     returns the started query."""
     checkpoint = checkpoint or f"{root}/_checkpoint"
-    writer = (source.writeStream.foreachBatch(process_batch(store, root))
+    # The store is reduced to its latest version per name once, not in every
+    # micro-batch; a long-running deployment republishes this table as the
+    # store changes.
+    latest = publish_snapshot(latest_versions(store), root, "store_latest")
+    writer = (source.writeStream.foreachBatch(process_batch(latest, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -146,3 +146,9 @@ def test_stage_times_and_turnaround(spark, sf_dir):
     assert st and all(r.versions >= 1 for r in st)
     lt = ev.lab_turnaround_job(spark, sf_dir).collect()
     assert lt and all(r.turnaround_minutes <= 7 * 24 * 60 for r in lt)
+
+
+def test_stage_times_sql(spark, sf_dir, duck):
+    from tests.compare import assert_same_rows
+    assert_same_rows(ev.inpatient_stage_times_job(spark, sf_dir), duck.sql(ev.INPATIENT_STAGE_TIMES_SQL))
+    assert_same_rows(ev.lab_turnaround_job(spark, sf_dir), duck.sql(ev.LAB_TURNAROUND_SQL))

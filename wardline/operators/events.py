@@ -475,13 +475,36 @@ def inpatient_stage_times(store: DataFrame) -> DataFrame:
                     hours_between("_d._start", "_d._end").alias("stay_hours"), "versions"))
 
 
+INPATIENT_STAGE_TIMES_SQL = """
+WITH e AS (
+  SELECT name, resource_id, version_id, last_updated,
+         upper(json_extract_string(resource, '$.class.code')) AS cls,
+         lower(json_extract_string(resource, '$.status')) AS st,
+         json_extract_string(resource, '$.subject.reference') AS subj,
+         TRY_CAST(json_extract_string(resource, '$.period.start') AS TIMESTAMPTZ) AS ps,
+         TRY_CAST(json_extract_string(resource, '$.period.end') AS TIMESTAMPTZ) AS pe
+  FROM fhir_resources WHERE resource_type = 'Encounter'),
+g AS (
+  SELECT name, bool_or(coalesce(cls = 'IMP', false)) AS imp,
+         max_by(resource_id, version_id) AS resource_id, max_by(subj, version_id) AS patient_ref,
+         min(last_updated) FILTER (WHERE st = 'arrived') AS arrived_at,
+         min(last_updated) FILTER (WHERE st = 'in-progress') AS in_progress_at, count(*) AS versions
+  FROM e GROUP BY name),
+d AS (SELECT name, max_by(pe, version_id) AS pe, max_by(ps, version_id) AS ps FROM e
+      WHERE st IN ('finished', 'completed') GROUP BY name)
+SELECT g.resource_id, g.patient_ref, g.arrived_at, g.in_progress_at, d.pe AS discharged_at,
+       (epoch_us(d.pe) - epoch_us(d.ps)) / 3600000000.0 AS stay_hours, g.versions
+FROM g LEFT JOIN d USING (name) WHERE g.imp
+"""
+
+
 def lab_turnaround(store: DataFrame, max_days: int = 7) -> DataFrame:
     """Minutes from a result's first preliminary version to its first final
     version; pairs more than ``max_days`` apart are dropped."""
     obs = store.where(F.col("resource_type") == "Observation").withColumn(
         "_status", F.lower(_j("resource", "$.status")))
     g = obs.groupBy("name").agg(
-        F.first("resource_id").alias("resource_id"),
+        F.min("resource_id").alias("resource_id"),
         F.min(F.when(F.col("_status") == "preliminary", F.col("last_updated"))).alias("prelim_at"),
         F.min(F.when(F.col("_status") == "final", F.col("last_updated"))).alias("final_at"))
     return (g.where(F.col("prelim_at").isNotNull() & F.col("final_at").isNotNull()
@@ -490,6 +513,18 @@ def lab_turnaround(store: DataFrame, max_days: int = 7) -> DataFrame:
                     (hours_between("prelim_at", "final_at") * 60).alias("turnaround_minutes")))
 
 
+LAB_TURNAROUND_SQL = """
+WITH o AS (SELECT name, resource_id, last_updated, lower(json_extract_string(resource, '$.status')) AS st
+           FROM fhir_resources WHERE resource_type = 'Observation'),
+g AS (SELECT name, min(resource_id) AS resource_id,
+             min(last_updated) FILTER (WHERE st = 'preliminary') AS prelim_at,
+             min(last_updated) FILTER (WHERE st = 'final') AS final_at FROM o GROUP BY name)
+SELECT resource_id, prelim_at, final_at,
+       (epoch_us(final_at) - epoch_us(prelim_at)) / 60000000.0 AS turnaround_minutes
+FROM g WHERE prelim_at IS NOT NULL AND final_at IS NOT NULL AND final_at <= prelim_at + INTERVAL 7 DAY
+"""
+
+
 # Jobs over a folder of tables --------------------------------------------
 
 def _tables(spark: SparkSession, folder: str):

@@ -249,3 +249,67 @@ def immunizations_due_job(spark: SparkSession, folder: str) -> DataFrame:
              .where(F.col("resource_type") == "Immunization")
              .select(F.col("patient").alias("PATIENT"), "code", "start"))
     return immunizations_due(read_table(spark, folder, "patients"), given)
+
+
+# Symptoms and value sets -----------------------------------------------------
+#
+# These operators take tables the clinical export does not carry yet
+# (expressed symptoms, value-set membership); they run on any DataFrame with
+# the documented columns.
+
+SYMPTOMS_SCHEMA = ("PATIENT string, condition string, symptom string, severity int, "
+                   "onset timestamp, resolved timestamp")
+# Care needed by total unresolved symptom severity: above 500 emergency,
+# above 350 urgent care, above 300 outpatient; symptoms from 20 are listed.
+SYMPTOM_CARE_THRESHOLDS = ((500, "emergency"), (350, "urgentcare"), (300, "outpatient"))
+SYMPTOM_LISTED_FROM = 20
+
+
+def symptom_burden(symptoms: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Per patient: the sum over symptoms of their highest unresolved
+    severity, the care it calls for, and the symptoms severe enough to list."""
+    t = F.lit(as_of).cast("timestamp")
+    open_ = symptoms.where((F.col("onset") <= t) & (F.col("resolved").isNull() | (F.col("resolved") > t)))
+    per = open_.groupBy("PATIENT", "symptom").agg(F.max("severity").alias("severity"))
+    total = per.groupBy("PATIENT").agg(
+        F.sum("severity").alias("burden"),
+        F.array_sort(F.collect_list(F.when(F.col("severity") >= SYMPTOM_LISTED_FROM, F.col("symptom"))))
+        .alias("listed"))
+    need = None
+    for bound, care in SYMPTOM_CARE_THRESHOLDS:
+        c = F.col("burden") > bound
+        need = F.when(c, care) if need is None else need.when(c, care)
+    return total.withColumn("care_needed", need)
+
+
+def condition_symptoms(conditions: DataFrame, symptoms: DataFrame, patients: DataFrame) -> DataFrame:
+    """Symptom values expressed while each condition was active (onset in
+    ``[start, stop]``, open conditions to now), numbered in time order, with
+    the patient's age at each value and the condition's symptom count.
+    Rows are numbered with the skew-safe sequence, never collected."""
+    c = conditions.select("PATIENT", F.col("CODE").alias("condition"),
+                          F.col("START").cast("timestamp").alias("cond_start"),
+                          F.col("STOP").cast("timestamp").alias("cond_stop")).distinct()
+    hits = (c.join(symptoms, ["PATIENT", "condition"])
+            .where((F.col("onset") >= F.col("cond_start"))
+                   & (F.col("cond_stop").isNull() | (F.col("onset") <= F.col("cond_stop")))))
+    key = ["PATIENT", "condition", "cond_start"]
+    numbered = sequence_within(hits, key, ["onset", "symptom", "severity"], name="seq")
+    counts = hits.groupBy(*key).agg(F.count(F.lit(1)).alias("symptom_count"))
+    births = patients.select(F.col("Id").alias("PATIENT"), "BIRTHDATE")
+    return (numbered.join(counts, key).join(births, "PATIENT", "left")
+            .select(*key, "cond_stop", "seq", "onset", "symptom", "severity",
+                    completed_years("BIRTHDATE", "onset").alias("age"), "symptom_count"))
+
+
+def resolve_value_sets(entries: DataFrame, members: DataFrame, seed: int = 42) -> DataFrame:
+    """Replace each entry's value-set reference (``entry_id``, ``value_set``)
+    by one member code (``value_set``, ``code``, ``display``), chosen by a
+    hash of the entry so reruns pick the same code. Unknown sets keep a null
+    code."""
+    numbered = sequence_within(members, ["value_set"], ["code"], name="_k")
+    sizes = members.groupBy("value_set").agg(F.count(F.lit(1)).alias("_size"))
+    pick = (entries.join(sizes, "value_set", "left")
+            .withColumn("_k", F.pmod(F.xxhash64(F.lit(seed), F.col("entry_id")), F.col("_size")) + 1))
+    return pick.join(numbered.select("value_set", "_k", "code", "display"), ["value_set", "_k"], "left") \
+        .drop("_k", "_size")

@@ -29,6 +29,8 @@ def test_decode_notifications(spark, sf_dir):
         status, reason, action, attrs, payload, kind = ref.decode(p["body"])
         g = got[(p["push_id"], p["delivery_attempt"])]
         assert (g.status, g.reason, g.payload_kind) == (status, reason, kind), p["body"][:200]
+        if status == "error":
+            assert g.action == (attrs.get("action") or None)
         if status == "decoded":
             assert g.action == action
             assert json.loads(g.payload) == payload

@@ -113,7 +113,7 @@ def decode_notifications(push: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
                                F.nullif(_j("payload", "$.action"), F.lit(""))))
     return x.select("push_id", "delivery_attempt",
                     F.when(F.col("reason").isNull(), "decoded").otherwise("error").alias("status"),
-                    "reason", F.when(F.col("reason").isNull(), action).alias("action"),
+                    "reason", action.alias("action"),
                     "attributes", "payload", "payload_kind", *keep)
 
 

@@ -96,3 +96,13 @@ def test_quality_of_life_brute_force(spark):
         last = min(1.0, 0.1658 * a * math.exp(-0.04 * a) * total)
         yld += last
     assert abs(r.yld - yld) < 1e-9 and abs(r.qols - (1 - last)) < 1e-9 and r.age == 26
+
+
+def test_wellness_due_sql(spark, sf_dir, duck):
+    from tests.compare import assert_same_rows
+    assert_same_rows(sc.wellness_due_job(spark, sf_dir), duck.sql(sc.WELLNESS_DUE_SQL))
+
+
+def test_wellness_due_odd(spark, odd_dir, duck_odd):
+    from tests.compare import assert_same_rows
+    assert_same_rows(sc.wellness_due_job(spark, odd_dir), duck_odd.sql(sc.WELLNESS_DUE_SQL))

@@ -38,3 +38,8 @@ def test_recent_patients_order(spark):
     rows = wh.recent_patients(df, k=3).collect()
     assert [r.patient_id for r in rows] == ["d", "a", "c"]
     assert [r.rank_no for r in rows] == [1, 2, 3]
+
+
+def test_write_csv_tables_job(spark, sf_dir):
+    rows = {r.table: r.rows for r in wh.write_csv_tables_job(spark, sf_dir).collect()}
+    assert rows["encounters"] == read_table(spark, sf_dir, "encounters").count()

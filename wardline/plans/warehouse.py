@@ -90,6 +90,22 @@ def recent_patients(patients: DataFrame, k: int = 5, time_col: str = "ingestion_
 
 # Jobs over a folder of tables --------------------------------------------
 
+RELATIONAL_TABLES = ("patients", "encounters", "observations", "procedures", "conditions", "medications")
+
+
+def write_csv_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the relational tables as CSV into a new run folder and report
+    the rows each written table holds when read back."""
+    root = new_run_dir(spark, "csv")
+    tables = {t: read_table(spark, folder, t) for t in RELATIONAL_TABLES}
+    written = write_csv_tables(tables, root, run_folder="run-1", mode="overwrite")
+    out = None
+    for name, path in written.items():
+        row = spark.read.option("header", "true").csv(path).select(
+            F.lit(name).alias("table"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("rows"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
 def write_warehouse_layout_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_observation_layout(read_table(spark, folder, "observations"),
                                     new_run_dir(spark, "warehouse"))

@@ -235,41 +235,65 @@ def _now_col(now: str | Column) -> Column:
     return F.lit(now) if isinstance(now, str) else now
 
 
+# Fields an envelope reads from its resource, parsed in one pass.
+_ENVELOPE_SCHEMA = (
+    "struct<resourceType: string, id: string, effectiveDateTime: string, issued: string, "
+    "authoredOn: string, effectivePeriod: struct<start: string>, performedDateTime: string, "
+    "performedPeriod: struct<start: string>, date: string, start: string, period: struct<start: string>, "
+    "meta: struct<lastUpdated: string>, subject: struct<reference: string>, "
+    "participant: array<struct<actor: struct<reference: string>>>>")
+
+
+def _fields(resource: Column) -> Column:
+    return F.from_json(resource, _ENVELOPE_SCHEMA)
+
+
 def occurred_at(resource: Column, now: str | Column) -> Column:
     """The clinical time of a resource as text: its type's time fields, then
     ``meta.lastUpdated``, then ``now``; empty strings are skipped."""
-    rt = _j(resource, "$.resourceType")
+    r = _fields(resource)
+    return _occurred(r, now)
+
 
-    def f(path: str) -> Column:
-        return _nonempty(_j(resource, path))
-    by_type = (F.when(rt == "Observation", F.coalesce(f("$.effectiveDateTime"), f("$.issued")))
-               .when(rt.isin("ServiceRequest", "MedicationRequest"), f("$.authoredOn"))
+def _occurred(r: Column, now: str | Column) -> Column:
+    rt = r["resourceType"]
+
+    def f(*path: str) -> Column:
+        c = r
+        for p in path:
+            c = c[p]
+        return _nonempty(c)
+    by_type = (F.when(rt == "Observation", F.coalesce(f("effectiveDateTime"), f("issued")))
+               .when(rt.isin("ServiceRequest", "MedicationRequest"), f("authoredOn"))
                .when(rt == "MedicationAdministration",
-                     F.coalesce(f("$.effectiveDateTime"), f("$.effectivePeriod.start")))
-               .when(rt == "Procedure", F.coalesce(f("$.performedDateTime"), f("$.performedPeriod.start")))
-               .when(rt == "DocumentReference", f("$.date"))
-               .when(rt == "Appointment", f("$.start"))
-               .when(rt == "Encounter", f("$.period.start")))
-    return F.coalesce(by_type, f("$.meta.lastUpdated"), _now_col(now))
+                     F.coalesce(f("effectiveDateTime"), f("effectivePeriod", "start")))
+               .when(rt == "Procedure", F.coalesce(f("performedDateTime"), f("performedPeriod", "start")))
+               .when(rt == "DocumentReference", f("date"))
+               .when(rt == "Appointment", f("start"))
+               .when(rt == "Encounter", f("period", "start")))
+    return F.coalesce(by_type, f("meta", "lastUpdated"), _now_col(now))
 
 
 def patient_ref(resource: Column) -> Column:
     """``subject.reference``, or an appointment's first patient participant."""
-    subject = _j(resource, "$.subject.reference")
-    actors = F.from_json(resource, "struct<participant: array<struct<actor: struct<reference: string>>>>")
-    first = F.get(F.filter(F.transform(actors["participant"], lambda p: p["actor"]["reference"]),
+    return _patient_ref(_fields(resource))
+
+
+def _patient_ref(r: Column) -> Column:
+    first = F.get(F.filter(F.transform(r["participant"], lambda p: p["actor"]["reference"]),
                            lambda ref: ref.contains("Patient/")), 0)
-    return F.coalesce(subject, F.when(_j(resource, "$.resourceType") == "Appointment", first))
+    return F.coalesce(r["subject"]["reference"], F.when(r["resourceType"] == "Appointment", first))
 
 
 def envelope_columns(resource: Column, topic: Column, now: str | Column) -> list[Column]:
-    """Envelope fields of a routed resource."""
-    occ = occurred_at(resource, now)
-    rtype = F.coalesce(_j(resource, "$.resourceType"), F.lit("Unknown"))
-    rid = F.coalesce(_j(resource, "$.id"), F.lit("no-id"))
+    """Envelope fields of a routed resource (the resource is parsed once)."""
+    r = _fields(resource)
+    occ = _occurred(r, now)
+    rtype = F.coalesce(r["resourceType"], F.lit("Unknown"))
+    rid = F.coalesce(r["id"], F.lit("no-id"))
     return [F.sha2(F.concat_ws(":", rtype, rid, occ), 256).alias("event_id"), topic.alias("topic"),
             occ.alias("occurred_at"), utc_timestamp(occ).alias("occurred_ts"),
-            patient_ref(resource).alias("patient_ref"), rtype.alias("resource_type"),
+            _patient_ref(r).alias("patient_ref"), rtype.alias("resource_type"),
             rid.alias("resource_id"), resource.alias("resource"),
             F.lit(SOURCE_SYSTEM).alias("source_system"), F.lit(LOGIC_ID).alias("logic_id")]
 

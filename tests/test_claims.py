@@ -31,6 +31,7 @@ def test_adjudicate_claims(spark, sf_dir, duck):
 
 
 def test_adjudication_worked_example(spark):
+    # Made-up claim lines and plan terms for the worked example.
     lines = spark.createDataFrame(
         [("c1", 0, "p", "encounter", "ambulatory", "x", "2020-01-01 00:00:00", 70.0),
          ("c2", 0, "p", "encounter", "ambulatory", "x", "2020-02-01 00:00:00", 170.0)],

@@ -122,6 +122,7 @@ def test_dispositions_and_dedupe(spark, sf_dir):
 def test_validate_event_contract(spark, sf_dir):
     out = ev.validate_event_contract_job(spark, sf_dir)
     assert out.where(~F.col("valid")).count() == 0
+    # A made-up envelope breaking several rules at once.
     bad = spark.createDataFrame([
         ('{"event_id":"e","topic":"t","occurred_at":"2025","published_at":"2026-01-01T00:00:00Z",'
          '"resource_type":"Observation","resource":{"a":1},"provenance":{"source_system":"s","logic_id":"l"},'

@@ -90,6 +90,7 @@ def test_places_by_quota(spark, sf_dir, duck):
 
 
 def test_quota_example(spark):
+    # Ten made-up patient ids.
     pts = spark.createDataFrame([(f"id{i:02d}",) for i in range(10)], "Id string")
     counts = {r.place: r["count"] for r in places.assign_places_by_quota(pts).groupBy("place").count().collect()}
     assert counts == {"A": 5, "B": 3, "C": 2}

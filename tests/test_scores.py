@@ -31,6 +31,7 @@ def test_chd_points_hand_worked(spark):
 
 
 def test_chd_cholesterol_truncation(spark):
+    # Made-up patient and readings.
     # 121-159 falls in the 160-199 band because the band index truncates toward zero.
     pats = _patients(spark, [("w", dt.date(1981, 6, 1), None, "F", None, None)])
     obs = _obs(spark, [((2026, 1, 1), "w", sc.SYSTOLIC, "118"), ((2026, 1, 1), "w", sc.DIASTOLIC, "70"),
@@ -55,6 +56,7 @@ def test_jobs_run(spark, sf_dir):
 
 
 def test_ses_bands(spark):
+    # Made-up incomes.
     pats = _patients(spark, [("a", None, None, None, None, 5000), ("b", None, None, None, None, 40000),
                              ("c", None, None, None, None, 90000)])
     got = {r.Id: r.category for r in sc.socioeconomic_status(pats).collect()}
@@ -62,6 +64,7 @@ def test_ses_bands(spark):
 
 
 def test_cohort_combinators(spark):
+    # Made-up patients and one made-up BMI reading.
     pats = _patients(spark, [("a", dt.date(1950, 1, 1), None, "F", "x", 1), ("b", dt.date(2000, 1, 1), None,
                                                                              "M", "y", 1),
                              ("c", dt.date(1950, 1, 1), dt.date(2020, 1, 1), "F", "x", 1)])

@@ -31,6 +31,7 @@ def test_csv_include_exclude(spark, sf_dir):
 
 
 def test_recent_patients_order(spark):
+    # Made-up patients rows.
     df = spark.createDataFrame(
         [("b", "f", "2000", None), ("a", "m", "1990", dt.datetime(2026, 1, 1)),
          ("c", "m", "1980", dt.datetime(2026, 1, 1)), ("d", None, None, dt.datetime(2026, 2, 1))],

@@ -97,3 +97,20 @@ def test_vital_trends_keeps_late_rows(spark, sf_dir):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
     assert vitals.late_rows(spark, root) > 0
     assert spark.read.parquet(f"{root}/finished").count() > 0
+
+
+def test_lab_turnaround_stream_equals_batch(spark, sf_dir):
+    from wardline.streaming import labs
+    store = read_table(spark, sf_dir, "fhir_resources")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = _arrivals(store, F.xxhash64("name", "version_id"), 3, f"{work}/chunks")
+    landing = f"{work}/landing"
+    __import__("os").makedirs(landing)
+    root = new_run_dir(spark, "test_labs")
+    _stage(paths, landing, 2)
+    labs.run_lab_turnaround(board.store_stream(spark, landing, files_per_batch=1), root).awaitTermination()
+    _stage(paths, landing, 3)
+    labs.run_lab_turnaround(board.store_stream(spark, landing, files_per_batch=1), root).awaitTermination()
+    got = sorted(labs.lab_turnaround_view(spark, root).collect())
+    want = sorted(ev.lab_turnaround(store).collect())
+    assert got == want and len(got) > 0

@@ -50,7 +50,8 @@ def test_bridge_restart_equals_batch(spark, sf_dir):
     assert sorted(got.select(*key).collect()) == sorted(want.select(*key).collect())
     disp = spark.read.parquet(f"{root}/dispositions")
     assert disp.count() == push.count()
-    assert spark.read.parquet(f"{root}/dlq.fhir").count() == disp.where("disposition = 'error'").count()
+    dead = disp.where("disposition = 'error' AND delivery_attempt >= 5").count()
+    assert spark.read.parquet(f"{root}/dlq.fhir").count() == dead
 
 
 def test_board_out_of_order(spark, sf_dir):

@@ -10,7 +10,8 @@ exactly-once results:
 - ``envelopes/``: new envelopes, partitioned by topic (a key already
   published by an earlier batch is not published again);
 - ``dispositions/``: one row per delivery with its outcome;
-- ``dlq.fhir/``: deliveries that failed, with their attempt count.
+- ``dlq.fhir/``: failed deliveries on their fifth attempt or later, when
+  the subscription stops redelivering them.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.events import (DEAD_LETTER_TOPIC, dedupe_envelopes, delivered_envelopes,
-                                       latest_versions, routed_deliveries)
+from wardline.operators.events import (DEAD_LETTER_AFTER, DEAD_LETTER_TOPIC, dedupe_envelopes,
+                                       delivered_envelopes, latest_versions, routed_deliveries)
 from wardline.session import new_run_dir
 from wardline.sources.snapshots import publish_snapshot
 from wardline.sources.tables import SCHEMAS, read_table
@@ -55,7 +56,8 @@ def process_batch(store: DataFrame, root: str):
         deliveries = routed_deliveries(batch, store).persist()
         deliveries.select("push_id", "delivery_attempt", "received_at", "disposition", "reason", "topic") \
             .write.mode("overwrite").parquet(_batch_folder(root, "dispositions", batch_id))
-        (deliveries.where(F.col("disposition") == "error")
+        (deliveries.where((F.col("disposition") == "error")
+                          & (F.col("delivery_attempt") >= DEAD_LETTER_AFTER))
          .select("push_id", "delivery_attempt", "received_at", "reason",
                  F.lit(DEAD_LETTER_TOPIC).alias("topic"))
          .write.mode("overwrite").parquet(_batch_folder(root, DEAD_LETTER_TOPIC, batch_id)))

@@ -32,13 +32,14 @@ def build_session(master: str | None = None, app_name: str = "wardline",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or, when
+    that setting is absent, the checkpoint folder set on the SparkContext).
 
     Jobs that write tables, checkpoints or streaming state put them under
-    this folder, so they survive the loss of any executor. The setting is
-    read from the session and never invented here.
+    this folder, so they survive the loss of any executor. The folder is read
+    from the session and never invented here.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

@@ -19,7 +19,7 @@ from wardline.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return quality.judge_documents(docs).where("kept").select(*docs.columns)
+    return quality.keep_good(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -139,6 +139,15 @@ def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
         "kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The documents that ``judge_documents`` keeps, with their own columns."""
+    # The row number ties the filter to the measured rows. Without it Spark
+    # would move the test below the measures and work each out many times.
+    judged = judge_documents(docs.select(F.struct(*docs.columns).alias("_doc"), "text"), rules)
+    return (judged.withColumn("_row", F.monotonically_increasing_id())
+            .where("kept and _row >= 0").select("_doc.*"))
+
+
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all ``documents``: counts per text, the base test and the verdict."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -25,6 +25,7 @@ SHARD_BLOCKS = 8192            # mean number of blocks of an output shard
 SEED = 20
 SHUFFLE_ROUNDS = 12
 SEGMENT = 4096                 # slots made by one row at a time
+TASK_SLOTS = 1 << 17           # slots made by one task, about
 
 
 def set_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -84,7 +85,10 @@ def draw_blocks(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     shards = max(1, -(-total // SHARD_BLOCKS))
     last = F.col("slots") - 1
     segments = bought.withColumn("segment", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / SEGMENT))))
-    each = segments.repartition("source_id", "segment").withColumn("slot", F.explode(F.sequence(
+    # A fixed number of partitions: Spark would judge the rows by their size
+    # before they multiply.
+    tasks = -(-total // TASK_SLOTS) or 1
+    each = segments.repartition(tasks, "source_id", "segment").withColumn("slot", F.explode(F.sequence(
         F.col("segment") * SEGMENT, F.least(last, F.col("segment") * SEGMENT + (SEGMENT - 1)))))
     epoch = F.floor(F.col("slot") / F.col("blocks"))
     return each.select(
@@ -113,7 +117,8 @@ def mix(placed: DataFrame, sources: DataFrame, keep: list[str], block_words: int
     block, and the words ``from_word`` (included) to ``to_word`` (excluded).
 
     Documents and slots meet on (source, block number), which spreads a large
-    source over all tasks.
+    source over all tasks. Slots grow with the corpus, so they are never
+    broadcast, though their estimated size is small.
     """
     first, end = F.col("start"), F.col("start") + F.col("size")
     pieces = placed.where("size > 0").select(
@@ -122,7 +127,7 @@ def mix(placed: DataFrame, sources: DataFrame, keep: list[str], block_words: int
     low = F.greatest(F.col("block") * block_words, first) - first
     high = F.least((F.col("block") + 1) * block_words, end) - first
     return pieces.withColumns({"from_word": low, "to_word": high}).drop("size").join(
-        draw_blocks(sources, block_words), ["source_id", "block"])
+        draw_blocks(sources, block_words).hint("merge"), ["source_id", "block"])
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

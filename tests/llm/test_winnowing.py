@@ -35,7 +35,7 @@ def test_the_rightmost_of_equal_hashes_is_chosen(spark):
 def test_edits_follow_the_next_document(spark):
     rows = documents()
     out = winnowing.fingerprint_edits(spark.createDataFrame(rows, SCHEMA)).withColumns({
-        "near": winnowing.likeness("fingerprint", "edited_fingerprint"),
+        "near": winnowing.likeness(F.col("fingerprint.hash"), F.col("edited_fingerprint.hash")),
         "mark": winnowing.digest("fingerprint")})
     got = {r.doc_id: r for r in out.collect()}
     texts = [(i, t or "") for i, t, *_ in rows]

@@ -22,6 +22,7 @@ WINDOW = 8
 POSITION_BITS = 27
 LAST_POSITION = (1 << POSITION_BITS) - 1
 HASH_MASK = (1 << 36) - 1
+NO_ID = -(2 ** 63)      # stands for a null doc_id while texts are dealt out
 
 
 def _pair(values: str, step: int):
@@ -62,10 +63,9 @@ def winnow(df: DataFrame, text: str, name: str) -> DataFrame:
             .drop("_words", "_h", "_h2", "_value", "_m1", "_m2", "_m4", "_kept"))
 
 
-def likeness(a: str, b: str) -> Column:
-    """Share of the hashes of two fingerprints that both have, 0 to 1. Two
-    empty fingerprints are alike."""
-    left, right = F.col(a)["hash"], F.col(b)["hash"]
+def likeness(left: Column, right: Column) -> Column:
+    """Share of the hashes in either of two lists that both have, 0 to 1. Two
+    empty lists are alike."""
     every = F.size(F.array_union(left, right))
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(left, right)) / every)
 
@@ -84,21 +84,24 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     the start of the next document in ascending ``doc_id``; after the last
     comes the first. Null texts count as empty. Rows that repeat a ``doc_id``
     are all kept and share the next document, of which the smallest text
-    counts.
+    counts. Rows without ``doc_id`` come before all others.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = texts.groupBy("doc_id").agg(F.max(F.floor(F.length("text") / 4)).alias("wanted"))
-    first = ids.agg(F.min("doc_id")).first()[0]
-    ring = with_next(ids, [], ["doc_id"], ["doc_id"]).select(
-        F.coalesce("next_doc_id", F.lit(first)).alias("doc_id"),
-        F.col("doc_id").alias("previous_id"), "wanted")
-    # Texts are dealt out by id once; both sides of the join read that exchange.
-    dealt = texts.repartition("doc_id")
-    gifts = winnow(dealt.join(ring, "doc_id"), "text", "next_fingerprint").groupBy("previous_id").agg(
-        F.min(F.struct(F.expr("left(text, int(wanted))").alias("start"), "next_fingerprint")).alias("gift"))
-    both = dealt.join(gifts, F.col("doc_id") == F.col("previous_id"), "left").select(
-        "doc_id", "text", F.length("text").cast("long").alias("n_chars"), F.col("gift.start").alias("start"),
-        F.col("gift.next_fingerprint").alias("next_fingerprint"))
+    # Both sides of the join below read the texts from one exchange. That takes
+    # equal columns and a key that needs no filter for nulls.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    ids = texts.groupBy("key").agg(F.max(F.floor(F.length("text") / 4)).alias("wanted"))
+    first = ids.agg(F.min("key")).first()[0]
+    ring = with_next(ids, [], ["key"], ["key"]).select(
+        F.coalesce("next_key", F.lit(first or 0)).alias("key"), F.col("key").alias("previous"), "wanted")
+    dealt = texts.repartition("key")
+    marked = winnow(dealt.join(ring, "key"), "text", "marks")
+    gifts = marked.groupBy("previous").agg(F.min(F.struct(
+        F.expr("left(text, int(wanted))").alias("start"), F.col("marks.hash").alias("hashes"))).alias("gift"))
+    both = dealt.join(gifts, F.col("key") == F.col("previous"), "left").select(
+        F.nullif("key", F.lit(NO_ID)).alias("doc_id"), "text",
+        F.length("text").cast("long").alias("n_chars"), F.col("gift.start").alias("start"),
+        F.col("gift.hashes").alias("next_hashes"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     edited = both.withColumn("edited", F.concat(
         F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")),
@@ -114,5 +117,5 @@ def fingerprint_documents_job(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
         digest("fingerprint").alias("fingerprint"),
         digest("edited_fingerprint").alias("edited_fingerprint"),
-        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        likeness("fingerprint", "next_fingerprint").alias("near_next"))
+        likeness(F.col("fingerprint.hash"), F.col("edited_fingerprint.hash")).alias("near_edited"),
+        likeness(F.col("fingerprint.hash"), F.col("next_hashes")).alias("near_next"))

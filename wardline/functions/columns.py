@@ -26,8 +26,9 @@ def strip_reference(ref: str | Column, types: str = "[A-Za-z]+") -> Column:
 
 
 def utc_timestamp(text: str | Column) -> Column:
-    """ISO-8601 text as a UTC timestamp; null when it does not parse."""
-    return col_(text).try_cast("timestamp")
+    """ISO-8601 text as a UTC timestamp; null when it does not parse. A time of
+    day alone is no timestamp, though a cast would take it for today's."""
+    return F.when(col_(text).rlike(r"^\s*\d{4}"), col_(text).try_cast("timestamp"))
 
 
 def midnight_utc(d: str | Column) -> Column:

@@ -192,7 +192,8 @@ def topic_for(resource: Column, action: Column, topics: dict[str, str] | None =
         lambda cd: F.lower(F.coalesce(cd["code"], F.lit(""))))
     codings = F.coalesce(r["code"]["coding"], F.array().cast("array<struct<system: string, code: string>>"))
     is_loinc = F.exists(codings, lambda cd: F.lower(F.coalesce(cd["system"], F.lit(""))) == LOINC)
-    known_vital = F.exists(codings, lambda cd: (cd["system"] == LOINC) & cd["code"].isin(*VITAL_CODES))
+    known_vital = F.exists(codings, lambda cd: F.coalesce(
+        (cd["system"] == LOINC) & cd["code"].isin(*VITAL_CODES), F.lit(False)))
     is_lab = F.array_contains(cats, "laboratory")
     is_vital = F.array_contains(cats, "vital-signs")
     obs = (F.when(is_lab | (is_loinc & ~known_vital),

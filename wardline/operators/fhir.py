@@ -66,7 +66,8 @@ def explode_resources(lines: DataFrame) -> DataFrame:
     objs = objs.select(F.col("path").alias("source_file"), "line_no", doc.alias("_doc"))
     shape = F.from_json("_doc", "struct<resourceType: string, entry: array<string>>")
     objs = objs.withColumn("_shape", shape)
-    is_bundle = (F.col("_shape.resourceType") == "Bundle") & F.col("_shape.entry").isNotNull()
+    is_bundle = F.coalesce((F.col("_shape.resourceType") == "Bundle") & F.col("_shape.entry").isNotNull(),
+                           F.lit(False))
     bundles = (objs.where(is_bundle)
                .select("source_file", "line_no", F.posexplode("_shape.entry").alias("entry_index", "_entry"))
                .withColumn("resource", _j("_entry", "$.resource"))
@@ -235,11 +236,14 @@ def flatten_allergies(resources: DataFrame) -> DataFrame:
     mild, then unknown; ties by manifestation code)."""
     a = resources.where(F.col("resource_type") == "AllergyIntolerance")
     reactions = F.from_json("resource", _REACTIONS)["reaction"]
+    def coding(r: Column) -> Column:
+        return F.get(F.get(r["manifestation"], F.lit(0))["coding"], F.lit(0))
+
     ranked = F.transform(reactions, lambda r: F.struct(
         F.when(F.lower(r["severity"]) == "severe", 0).when(F.lower(r["severity"]) == "moderate", 1)
         .when(F.lower(r["severity"]) == "mild", 2).otherwise(3).alias("rank"),
-        r["manifestation"][0]["coding"][0]["code"].alias("code"),
-        r["manifestation"][0]["coding"][0]["display"].alias("display"),
+        coding(r)["code"].alias("code"),
+        coding(r)["display"].alias("display"),
         F.upper(r["severity"]).alias("severity")))
     a = a.withColumn("_r", F.array_sort(ranked))
     out = [_j("resource", "$.id").alias("id"),

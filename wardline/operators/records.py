@@ -68,7 +68,7 @@ def assign_by_lookup(df: DataFrame, table: DataFrame, id_col: str, keys: Sequenc
     lut = table.select(*[F.col(k).cast("string").alias(f"_k{i}") for i, k in enumerate(keys)],
                        "age_low", "age_high", "option", "outcome", "weight")
     # The lookup table is configuration of bounded size, so it is broadcast.
-    hits = (probes.join(F.broadcast(lut), [f"_k{i}" for i in range(len(keys))])
+    hits = (probes.join(lut, [f"_k{i}" for i in range(len(keys))])
             .where((F.col(age_col) >= F.col("age_low")) & (F.col(age_col) <= F.col("age_high"))))
     opts = hits.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("option", "outcome", "weight")))
                                     .alias("_o"))
@@ -218,7 +218,7 @@ def immunizations_due(patients: DataFrame, given: DataFrame, as_of: str = AS_OF,
         "ages", F.coalesce("ages", F.array().cast("array<int>")))
     remaining = F.filter("at_months", lambda m: F.col("age_months") - m < 48)
     consumed = F.aggregate("ages", remaining, lambda rem, a: F.when(
-        (F.size(rem) > 0) & (a >= rem[0]) & (a - rem[0] < 48), F.slice(rem, 2, 10000)).otherwise(rem))
+        (F.size(rem) > 0) & (a >= rem[0]) & (a - rem[0] < 48), F.slice(rem, F.lit(2), F.size(rem))).otherwise(rem))
     x = x.withColumn("_left", consumed)
     due = ((F.year(t) >= F.col("first_year")) & (F.size("ages") < F.size("at_months"))
            & (F.size(remaining) > 0) & (F.size("_left") > 0) & (F.col("age_months") >= F.get("_left", 0)))

@@ -1,5 +1,6 @@
 """Streams over inputs split into arrival files, stopped and restarted."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -80,6 +81,22 @@ def test_board_out_of_order(spark, sf_dir):
     assert all(g.census == census[(g["class"], g.status)] for g in got.values())
 
 
+def test_board_counts_versions_however_late(spark):
+    # Made-up encounters: version 2 of "a" comes after news from 90 days later,
+    # and so does an old version of "b", which has long finished.
+    def row(name, version, day, status):
+        return (name, version, "Encounter", name, f'{{"status":"{status}"}}',
+                dt.datetime(2026, 1, 1) + dt.timedelta(day))
+    landing, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_run_dir(spark, "test_late_board")
+    for batch in ([row("a", 1, 0, "finished"), row("b", 2, 1, "finished")], [row("c", 1, 200, "arrived")],
+                  [row("a", 2, 110, "arrived"), row("b", 1, 0, "arrived")]):
+        spark.createDataFrame(batch, "name string, version_id long, resource_type string, resource_id string, "
+                                     "resource string, last_updated timestamp").coalesce(1).write.mode(
+            "append").parquet(landing)
+        board.run_board(board.store_stream(spark, landing), root).awaitTermination()
+    assert {r.resource_id for r in board.board_view(spark, root).collect()} == {"a", "c"}
+
+
 def test_vital_trends_keeps_late_rows(spark, sf_dir):
     obs = read_table(spark, sf_dir, "observations")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")

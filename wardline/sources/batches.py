@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.sources.snapshots import publish_snapshot, read_snapshot
+from wardline.sources.snapshots import path_exists, publish_snapshot, read_snapshot
 
 
 def new_batch_id() -> str:
@@ -36,9 +36,8 @@ def commit(spark: SparkSession, root: str, name: str, schema: str, entries: Data
 
 def committed_rows(spark: SparkSession, folder: str, batches: DataFrame) -> DataFrame | None:
     """Rows under ``folder/batch=<id>`` for the committed batch ids only."""
-    try:
-        data = spark.read.parquet(folder)
-    except Exception:  # the folder does not exist before the first commit
+    if not path_exists(spark, folder):  # nothing was staged yet
         return None
+    data = spark.read.parquet(folder)
     ids = batches.select(F.col("batch_id").alias("batch")).distinct()
     return data.join(ids, "batch", "left_semi")

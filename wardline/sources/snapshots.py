@@ -32,10 +32,19 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not publish pointer {path}")
+    # One step replaces the old pointer: a stop before it leaves the old table.
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; errors of the store surface."""
+    fs, target, _ = _fs(spark, path)
+    return fs.exists(target)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:

@@ -2,11 +2,10 @@
 
 Encounter versions arrive out of order; per encounter name the state keeps
 the highest version seen, so a lower version arriving later never wins.
-Finished or completed encounters leave the board; their state shrinks to a
-tombstone (the version number) that expires once the event-time watermark
-passes its time plus ``lateness``. Versions later than ``lateness`` behind
-the newest seen are not applied; the bound must cover the feed's delays. Each micro-batch merges its updates into a board snapshot,
-so a restart from the checkpoint ends with the same board.
+Finished or completed encounters leave the board; of their state only the
+version number stays, so that an old version cannot bring them back however
+late it arrives. Each micro-batch merges its updates into a board snapshot, so
+a restart from the checkpoint ends with the same board.
 """
 
 from __future__ import annotations
@@ -41,40 +40,27 @@ def encounter_versions(store: DataFrame) -> DataFrame:
         F.col("last_updated").alias("since"))
 
 
-def _track(ttl_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = state.get if state.exists else None
-        changed = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.loc[pdf["version_id"].idxmax()]
-            if best is None or int(top["version_id"]) > int(best[0]):
-                best = (int(top["version_id"]), top["resource_id"], top["patient_ref"], top["class"],
-                        top["status"], top["since"])
-                changed = True
-        if best is None:
-            return
-        if best[4] in ACTIVE:
-            state.update(best)
-        else:
-            state.update((best[0], None, None, None, best[4], None))
-            since = pd.Timestamp(best[5]).value // 1_000_000 if best[5] is not None else 0
-            state.setTimeoutTimestamp(max(since + ttl_ms, state.getCurrentWatermarkMs() + 1))
-        if changed:
-            yield pd.DataFrame([(key[0], *best)], columns=["name", "version_id", "resource_id", "patient_ref",
-                                                           "class", "status", "since"])
-    return update
-
-
-def board_updates(versions: DataFrame, lateness_days: int = 60) -> DataFrame:
+def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    best = state.get if state.exists else None
+    changed = False
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.loc[pdf["version_id"].idxmax()]
+        if best is None or int(top["version_id"]) > int(best[0]):
+            best = (int(top["version_id"]), top["resource_id"], top["patient_ref"], top["class"],
+                    top["status"], top["since"])
+            changed = True
+    if changed:
+        state.update(best if best[4] in ACTIVE else (best[0], None, None, None, best[4], None))
+        yield pd.DataFrame([(key[0], *best)], columns=["name", "version_id", "resource_id", "patient_ref",
+                                                       "class", "status", "since"])
+
+
+def board_updates(versions: DataFrame) -> DataFrame:
     """Per-encounter current versions as they change (streaming or batch)."""
-    return (versions.withWatermark("since", f"{lateness_days} days").groupBy("name")
-            .applyInPandasWithState(_track(lateness_days * 86_400_000), OUT_SCHEMA, STATE_SCHEMA,
-                                    "update", GroupStateTimeout.EventTimeTimeout))
+    return versions.groupBy("name").applyInPandasWithState(
+        _track, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def merge_board(root: str):

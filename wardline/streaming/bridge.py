@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wardline.operators.events import (DEAD_LETTER_AFTER, DEAD_LETTER_TOPIC, dedupe_envelopes,
                                        delivered_envelopes, latest_versions, routed_deliveries)
 from wardline.session import new_run_dir
-from wardline.sources.snapshots import publish_snapshot
+from wardline.sources.snapshots import path_exists, publish_snapshot
 from wardline.sources.tables import SCHEMAS, read_table
 
 ENVELOPE_KEY = ["event_id", "topic", "resource_sha"]
@@ -42,11 +42,9 @@ def _batch_folder(root: str, table: str, batch_id: int) -> str:
 
 
 def _published_keys(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    try:
-        env = spark.read.parquet(f"{root}/envelopes")
-    except Exception:  # nothing published yet
+    if not path_exists(spark, f"{root}/envelopes"):
         return None
-    return env.where(F.col("batch_id") < before).select(*ENVELOPE_KEY)
+    return spark.read.parquet(f"{root}/envelopes").where(F.col("batch_id") < before).select(*ENVELOPE_KEY)
 
 
 def process_batch(store: DataFrame, root: str):

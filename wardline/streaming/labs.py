@@ -2,9 +2,8 @@
 
 Preliminary and final versions of each Observation arrive as two event
 streams (filtered from the store's change feed) and are paired per resource
-name in keyed state holding the earliest time of each. Pairs are merged into
-a snapshot table each micro-batch; state expires once the event-time
-watermark passes the later of the two times by ``lateness_days``. The batch
+name in keyed state holding the earliest time of each, however late a version
+arrives. Pairs are merged into a snapshot table each micro-batch. The batch
 equivalent is :func:`wardline.operators.events.lab_turnaround`.
 """
 
@@ -35,35 +34,26 @@ def lab_version_streams(store: DataFrame) -> tuple[DataFrame, DataFrame]:
             obs.where(F.col("status") == "final").select(*cols, F.lit("final").alias("kind")))
 
 
-def _pair(ttl_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rid, prelim, final = state.get if state.exists else (None, None, None)
-        before = (prelim, final)
-        for pdf in batches:
-            for kind, when, r in zip(pdf["kind"], pdf["last_updated"], pdf["resource_id"]):
-                rid = min(rid, r) if rid is not None else r
-                if kind == "preliminary" and (prelim is None or when < prelim):
-                    prelim = when
-                if kind == "final" and (final is None or when < final):
-                    final = when
+def _pair(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rid, prelim, final = state.get if state.exists else (None, None, None)
+    before = (prelim, final)
+    for pdf in batches:
+        for kind, when, r in zip(pdf["kind"], pdf["last_updated"], pdf["resource_id"]):
+            rid = min(rid, r) if rid is not None else r
+            if kind == "preliminary" and (prelim is None or when < prelim):
+                prelim = when
+            if kind == "final" and (final is None or when < final):
+                final = when
+    if (prelim, final) != before:
         state.update((rid, prelim, final))
-        latest = max(t for t in (prelim, final) if t is not None)
-        state.setTimeoutTimestamp(max(pd.Timestamp(latest).value // 1_000_000 + ttl_ms,
-                                      state.getCurrentWatermarkMs() + 1))
-        if (prelim, final) != before:
-            yield pd.DataFrame([(key[0], rid, prelim, final)],
-                               columns=["name", "resource_id", "prelim_at", "final_at"])
-    return update
+        yield pd.DataFrame([(key[0], rid, prelim, final)],
+                           columns=["name", "resource_id", "prelim_at", "final_at"])
 
 
-def paired_versions(prelim: DataFrame, final: DataFrame, lateness_days: int = 30) -> DataFrame:
+def paired_versions(prelim: DataFrame, final: DataFrame) -> DataFrame:
     """Earliest preliminary and final time per name, updated as versions arrive."""
-    both = prelim.unionByName(final).withWatermark("last_updated", f"{lateness_days} days")
-    return both.groupBy("name").applyInPandasWithState(
-        _pair(lateness_days * 86_400_000), OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    return prelim.unionByName(final).groupBy("name").applyInPandasWithState(
+        _pair, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def merge_pairs(root: str):

@@ -98,6 +98,13 @@ def file_lines(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(_split_files, LINE_SCHEMA)
 
 
+def string_at(text: str, path: str) -> Column:
+    """The JSON string at ``path`` of the JSON column ``text``; null where there
+    is none or where another type stands."""
+    found = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    return F.when(F.coalesce(F.schema_of_variant(found) == "STRING", F.lit(True)), F.get_json_object(text, path))
+
+
 def _localize(resource: str | None, city: str | None, state: str | None, country: str | None,
               postal_code: str | None, stamp: str | None) -> str | None:
     if resource is None:
@@ -108,7 +115,9 @@ def _localize(resource: str | None, city: str | None, state: str | None, country
         return resource
     if not isinstance(obj, dict):
         return resource
-    meta = obj.setdefault("meta", {})
+    if obj.get("meta") is None:
+        obj["meta"] = {}
+    meta = obj["meta"]
     if isinstance(meta, dict) and "generated" not in meta and stamp is not None:
         meta["generated"] = stamp
     address = obj.get("address")

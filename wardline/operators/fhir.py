@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import strip_reference, utc_timestamp
-from wardline.functions.json import file_lines, json_kind
+from wardline.functions.json import file_lines, json_kind, string_at
 from wardline.sources.tables import read_table
 
 SKIPPED_BUNDLE_PREFIXES = ("practitioner", "hospital")
@@ -125,15 +125,16 @@ def _first_code(concept: str) -> tuple[Column, Column, Column]:
 
 
 def flatten_patients(resources: DataFrame) -> DataFrame:
-    """Patient demographics next to the raw resource."""
+    """Patient demographics next to the raw resource; fields that are no JSON
+    strings are null."""
     def addr(field: str) -> Column:
-        return F.coalesce(_j("resource", f"$.address[0].{field}"), _j("resource", f"$.address.{field}"))
+        return F.coalesce(string_at("resource", f"$.address[0].{field}"), string_at("resource", f"$.address.{field}"))
     return (resources.where(F.col("resource_type") == "Patient")
-            .select("source_file", "line_no", _j("resource", "$.id").alias("id"),
-                    _j("resource", "$.gender").alias("gender"),
-                    _j("resource", "$.birthDate").alias("birth_date"),
-                    _j("resource", "$.name[0].family").alias("family_name"),
-                    _j("resource", "$.name[0].given[0]").alias("given_name"),
+            .select("source_file", "line_no", string_at("resource", "$.id").alias("id"),
+                    string_at("resource", "$.gender").alias("gender"),
+                    string_at("resource", "$.birthDate").alias("birth_date"),
+                    string_at("resource", "$.name[0].family").alias("family_name"),
+                    string_at("resource", "$.name[0].given[0]").alias("given_name"),
                     addr("city").alias("city"), addr("state").alias("state"),
                     addr("postalCode").alias("postal_code"), F.col("resource").alias("raw")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import utc_timestamp
-from wardline.functions.json import file_lines, json_kind, localize_resource
+from wardline.functions.json import file_lines, json_kind, localize_resource, string_at
 from wardline.functions.ranking import sequence_within
 from wardline.operators.fhir import bundle_files, explode_resources, ndjson_files
 from wardline.session import new_run_dir
@@ -182,7 +182,7 @@ def staged_patients(staged: DataFrame) -> DataFrame:
     res = explode_resources(lines).where(F.col("resource_type") == "Patient")
 
     def j(path: str) -> Column:
-        return F.get_json_object("resource", path)
+        return string_at("resource", path)
     return res.select(
         j("$.id").alias("patient_id"), j("$.gender").alias("gender"), j("$.birthDate").alias("birth_date"),
         j("$.name[0].family").alias("family_name"),

@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from wardline.operators import billing as bl
@@ -52,6 +54,16 @@ def test_return_model_laws(spark, sf_dir):
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
 
 
+def test_forecast_follows_trend_and_weekdays(spark):
+    # Made-up series of 20 weeks: slow growth, and six more arrivals on Mondays.
+    start = dt.date(2026, 1, 5)
+    series = [(start + dt.timedelta(i), 10 + i // 14 + 6 * (i % 7 == 0)) for i in range(154)]
+    known = spark.createDataFrame(series[:140], "day date, arrivals long")
+    got = {r.day: r.forecast for r in md.daily_forecast(known).collect()}
+    assert len(got) == 14
+    assert all(abs(got[day] - arrivals) < 1 for day, arrivals in series[140:])
+
+
 def test_forecast_and_anomalies(spark, sf_dir):
     fc = md.ed_arrival_forecast_job(spark, sf_dir).collect()
     assert len(fc) == 14 and all(r.forecast >= 0 for r in fc)

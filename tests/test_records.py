@@ -29,13 +29,14 @@ def test_measurement_errors(spark, sf_dir):
 
 def test_immunizations_due_hand_worked(spark):
     pats = spark.createDataFrame([("kid", dt.date(2026, 4, 1), None)], "Id string, BIRTHDATE date, DEATHDATE date")
-    # Made-up history: first two hepatitis B doses given on time.
-    given = spark.createDataFrame([("kid", "08", dt.datetime(2026, 4, 1)), ("kid", "08", dt.datetime(2026, 5, 2))],
+    # Made-up history: first two hepatitis B doses given on time, one recorded twice.
+    given = spark.createDataFrame([("kid", "08", dt.datetime(2026, 4, 1)), ("kid", "08", dt.datetime(2026, 5, 2)),
+                                   ("kid", "08", dt.datetime(2026, 5, 2))],
                                   "PATIENT string, code string, start timestamp")
-    due = {r.vaccine: r for r in rc.immunizations_due(pats, given).collect()}
-    assert due["hepb"].series == 3 and due["hepb"].due_at_months == 6
-    assert due["dtap"].series == 1 and due["flu"].series == 1
-    assert "mmr" not in due
+    due = {r.vaccine: r for r in rc.immunizations_due(pats, given, rc.routine_schedule(spark)).collect()}
+    assert due["hepatitis B"].series == 3 and due["hepatitis B"].due_at_months == 6
+    assert due["polio"].series == 1 and due["influenza"].series == 1
+    assert "varicella" not in due
 
 
 def test_immunizations_job(spark, sf_dir):

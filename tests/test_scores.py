@@ -30,17 +30,19 @@ def test_chd_points_hand_worked(spark):
     assert r.points == 14 and r.risk_10y == 0.16
 
 
-def test_chd_cholesterol_truncation(spark):
-    # Made-up patient and readings.
-    # 121-159 falls in the 160-199 band because the band index truncates toward zero.
-    pats = _patients(spark, [("w", dt.date(1981, 6, 1), None, "F", None, None)])
-    obs = _obs(spark, [((2026, 1, 1), "w", sc.SYSTOLIC, "118"), ((2026, 1, 1), "w", sc.DIASTOLIC, "70"),
-                       ((2026, 1, 1), "w", sc.CHOLESTEROL, "130"), ((2026, 1, 1), "w", sc.HDL, "65")])
+def test_chd_low_cholesterol_and_unknown_sex(spark):
+    # Made-up patients and readings.
+    pats = _patients(spark, [(p, dt.date(1971, 1, 1), None, sex, None, None) for p, sex in (("m", "M"), ("u", None))])
+    obs = _obs(spark, [((2026, 1, 1), p, code, value) for p in "mu" for code, value in (
+        (sc.SYSTOLIC, "118"), (sc.DIASTOLIC, "70"), (sc.CHOLESTEROL, "150"), (sc.HDL, "65"))])
     empty_c = spark.createDataFrame([], "START date, STOP date, PATIENT string, CODE string")
     empty_m = spark.createDataFrame([], "START timestamp, STOP timestamp, PATIENT string, CODE string")
-    r = sc.chd_risk(pats, empty_c, obs, empty_m).collect()[0]
-    # age 45 -> 3, chol band 1 at 40-49 -> 3, hdl -1, bp 0 => 5, bounded to 8
-    assert r.points == 8 and r.risk_10y == 0.005
+    got = {r.Id: (r.points, r.risk_10y) for r in sc.chd_risk(pats, empty_c, obs, empty_m).collect()}
+    # A man of 55 has 8 points, cholesterol below 160 none, HDL from 60 on -1.
+    assert got == {"m": (7, 0.03), "u": (None, None)}
+    stroke = {r.Id: r.risk_10y for r in sc.stroke_risk(pats, empty_c, obs, empty_m).collect()}
+    # Age band 0 and pressure band 2 (116-126) make 2 points.
+    assert stroke == {"m": 0.03, "u": None}
 
 
 def test_stroke_boundaries_fall_low(spark):
@@ -58,9 +60,9 @@ def test_jobs_run(spark, sf_dir):
 def test_ses_bands(spark):
     # Made-up incomes.
     pats = _patients(spark, [("a", None, None, None, None, 5000), ("b", None, None, None, None, 40000),
-                             ("c", None, None, None, None, 90000)])
+                             ("c", None, None, None, None, 90000), ("d", None, None, None, None, None)])
     got = {r.Id: r.category for r in sc.socioeconomic_status(pats).collect()}
-    assert got == {"a": "Low", "b": "Middle", "c": "High"}
+    assert got == {"a": "Low", "b": "Middle", "c": "High", "d": None}
 
 
 def test_cohort_combinators(spark):

@@ -86,24 +86,33 @@ def ed_return_risk_model(spark: SparkSession, encounters: DataFrame, observation
     return scored
 
 
-def ed_arrival_forecast(encounters: DataFrame, horizon_days: int = 14, weeks: int = 8) -> DataFrame:
-    """Daily emergency arrivals for the ``horizon_days`` after the last day
-    seen: the mean of the same weekday over the last ``weeks`` weeks (days
-    without arrivals count as 0), with a normal 95% band."""
-    daily = ed_encounters(encounters).groupBy(F.to_date("START").alias("day")).agg(
-        F.count(F.lit(1)).alias("arrivals"))
-    last = daily.agg(F.max("day").alias("last")).select("last")
-    days = last.select(F.explode(F.sequence(F.date_sub("last", 7 * weeks - 1), F.col("last"))).alias("day"),
-                       "last")
-    history = days.join(daily, "day", "left").fillna({"arrivals": 0}).withColumn("dow", F.dayofweek("day"))
-    stats = history.groupBy("dow").agg(F.avg("arrivals").alias("mean"), F.stddev_samp("arrivals").alias("sd"))
-    future = last.select(F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days)))
-                         .alias("day")).withColumn("dow", F.dayofweek("day"))
-    sd = F.coalesce(F.col("sd"), F.lit(0.0))
-    return (future.join(stats, "dow", "left")
-            .select("day", F.col("mean").alias("forecast"),
-                    F.greatest(F.col("mean") - 1.96 * sd, F.lit(0.0)).alias("lower"),
-                    (F.col("mean") + 1.96 * sd).alias("upper")))
+def daily_forecast(daily: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Forecast ``arrivals`` of the ``horizon_days`` after the last ``day`` of a
+    daily series (days without a row count as 0): a straight trend through the
+    whole series plus the mean distance of each weekday from it, with a normal
+    95% band. The series has one row per day, so it is small at any scale."""
+    ends = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("last is not null")
+    history = (ends.select("first", F.explode(F.sequence("first", "last")).alias("day")).join(daily, "day", "left")
+               .fillna({"arrivals": 0}).withColumn("t", F.datediff("day", "first")))
+    trend = history.agg(F.coalesce(F.regr_slope("arrivals", "t"), F.lit(0.0)).alias("slope"),
+                        F.avg("t").alias("mid"), F.avg("arrivals").alias("level"))
+    line = F.col("level") + F.col("slope") * (F.col("t") - F.col("mid"))
+    by_weekday = history.join(trend).withColumn("off", F.col("arrivals") - line).groupBy(
+        F.dayofweek("day").alias("weekday")).agg(F.avg("off").alias("shift"), F.stddev_samp("off").alias("sd"))
+    future = ends.select("first", F.explode(F.sequence(
+        F.date_add("last", 1), F.date_add("last", horizon_days))).alias("day")).withColumns(
+        {"t": F.datediff("day", "first"), "weekday": F.dayofweek("day")})
+    forecast = F.greatest(line + F.coalesce("shift", F.lit(0.0)), F.lit(0.0))
+    band = 1.96 * F.coalesce("sd", F.lit(0.0))
+    return future.join(trend).join(by_weekday, "weekday", "left").select(
+        "day", forecast.alias("forecast"), F.greatest(forecast - band, F.lit(0.0)).alias("lower"),
+        (forecast + band).alias("upper"))
+
+
+def ed_arrival_forecast(encounters: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Daily emergency arrivals expected after the last day seen."""
+    return daily_forecast(ed_encounters(encounters).where("START is not null").groupBy(
+        F.to_date("START").alias("day")).agg(F.count(F.lit(1)).alias("arrivals")), horizon_days)
 
 
 MONITORED_CODES = ("8867-4", "59408-5")

@@ -167,63 +167,66 @@ def inject_measurement_errors(observations: DataFrame, patients: DataFrame, rate
     return rows.unionByName(dup)
 
 
-# Immunization schedule: vaccine, CVX code, first year available, doses at
-# these ages in months. Influenza is yearly from 6 months to 100 years and
-# Td every ten years from 21 to 91.
-IMMUNIZATION_SCHEDULE = (
-    ("hepb", "08", 1981, (0, 1, 6)),
-    ("hepb_adult", "43", 1981, (240, 241, 246)),
-    ("rv_mono", "119", 2006, (2, 4)),
-    ("dtap", "20", 1997, (2, 4, 6, 15, 48)),
-    ("hib", "49", 1977, (2, 4, 12)),
-    ("pcv13", "133", 2010, (2, 4, 6, 12, 780)),
-    ("ipv", "10", 1955, (2, 4, 6, 48)),
-    ("flu", "140", 1945, tuple(range(6, 1207, 12))),
-    ("mmr", "03", 1971, (12, 48)),
-    ("var", "21", 1984, (12, 48)),
-    ("hepa", "83", 1995, (12, 24)),
-    ("hepa_adult", "52", 1996, (480, 486)),
-    ("men", "114", 2005, (132, 192, 252)),
-    ("tdap", "115", 2005, (132,)),
-    ("hpv", "62", 2006, (132, 134, 138)),
-    ("td", "113", 1992, tuple(range(252, 1093, 120))),
-    ("zoster", "121", 2006, (600, 606)),
-    ("ppsv23", "33", 1983, (792,)),
+# An example schedule after the public routine recommendations for the United
+# States: vaccine, CVX codes of the products that count, doses at these ages in
+# months. Pass another where other recommendations hold.
+ROUTINE_SCHEDULE = (
+    ("hepatitis B", ("08", "43", "45"), (0, 1, 6)),
+    ("rotavirus", ("116", "119", "122"), (2, 4)),
+    ("diphtheria, tetanus, pertussis", ("20", "106", "107"), (2, 4, 6, 15, 48)),
+    ("Haemophilus influenzae b", ("17", "48", "49"), (2, 4, 12)),
+    ("polio", ("10", "89"), (2, 4, 6, 48)),
+    ("pneumococcal, child", ("133", "152", "215", "216"), (2, 4, 6, 12)),
+    ("influenza", ("88", "140", "141", "150", "158"), tuple(range(6, 1200, 12))),
+    ("measles, mumps, rubella", ("03",), (12, 48)),
+    ("varicella", ("21",), (12, 48)),
+    ("hepatitis A", ("52", "83", "85"), (12, 18)),
+    ("tetanus booster", ("09", "113", "115", "139"), tuple(range(132, 1200, 120))),
+    ("papillomavirus", ("62", "137", "165"), (132, 138)),
+    ("meningococcal", ("114", "136", "203"), (132, 192)),
+    ("zoster", ("121", "187"), (600, 602)),
+    ("pneumococcal, adult", ("33",), (780,)),
 )
+OVERDUE_MONTHS = 48     # a dose is given up when so many months late
 
 
-def immunizations_due(patients: DataFrame, given: DataFrame, as_of: str = AS_OF,
-                      schedule=IMMUNIZATION_SCHEDULE) -> DataFrame:
+def immunizations_due(patients: DataFrame, given: DataFrame, schedule: DataFrame,
+                      as_of: str = AS_OF) -> DataFrame:
     """Vaccine doses due per living patient at ``as_of``.
 
-    Doses 48 or more months overdue are dropped; past doses (``given``:
-    ``PATIENT``, ``code``, ``start``) consume the remaining ones in order
-    when given 0-47 months after the due age; a dose is due when the patient
-    has reached the next age. ``series`` is the number given plus one.
+    ``schedule`` has one row per vaccine: ``vaccine``, ``codes`` (of the
+    products that count) and ``at_months`` (the ages of its doses). Doses 48 or
+    more months overdue are dropped; past doses (``given``: ``PATIENT``,
+    ``code``, ``start``; repeated rows count once) use up the remaining ones in
+    order when given 0-47 months after the due age; a dose is due when the
+    patient has reached the next age. ``series`` is the number given plus one.
     """
-    spark = patients.sparkSession
     t = F.lit(as_of).cast("timestamp")
-    sched = spark.createDataFrame([(v, c, y, list(m)) for v, c, y, m in schedule],
-                                  "vaccine string, cvx string, first_year int, at_months array<int>")
     alive = F.col("DEATHDATE").isNull() | (F.col("DEATHDATE") > F.to_date(t))
     people = patients.where(alive & F.col("BIRTHDATE").isNotNull()).select(
         F.col("Id").alias("PATIENT"), "BIRTHDATE",
         F.expr(f"timestampdiff(MONTH, BIRTHDATE, timestamp'{as_of}')").alias("age_months"))
-    history = (given.where(F.col("start") <= t).join(people.select("PATIENT", "BIRTHDATE"), "PATIENT")
-               .groupBy("PATIENT", F.col("code").alias("cvx"))
+    products = schedule.select("vaccine", F.explode("codes").alias("code"))
+    history = (given.where(F.col("start") <= t).join(products, "code").select("PATIENT", "vaccine", "start").distinct()
+               .join(people.select("PATIENT", "BIRTHDATE"), "PATIENT").groupBy("PATIENT", "vaccine")
                .agg(F.sort_array(F.collect_list(F.expr("timestampdiff(MONTH, BIRTHDATE, start)"))).alias("ages")))
-    pairs = people.withColumn("vaccine", F.explode(F.array(*[F.lit(v) for v, _, _, _ in schedule]))).join(
-        F.broadcast(sched), "vaccine")
-    x = pairs.join(history, ["PATIENT", "cvx"], "left").withColumn(
-        "ages", F.coalesce("ages", F.array().cast("array<int>")))
-    remaining = F.filter("at_months", lambda m: F.col("age_months") - m < 48)
-    consumed = F.aggregate("ages", remaining, lambda rem, a: F.when(
-        (F.size(rem) > 0) & (a >= rem[0]) & (a - rem[0] < 48), F.slice(rem, F.lit(2), F.size(rem))).otherwise(rem))
-    x = x.withColumn("_left", consumed)
-    due = ((F.year(t) >= F.col("first_year")) & (F.size("ages") < F.size("at_months"))
-           & (F.size(remaining) > 0) & (F.size("_left") > 0) & (F.col("age_months") >= F.get("_left", 0)))
-    return x.where(due).select(F.col("PATIENT").alias("Id"), "vaccine", "cvx", "age_months",
-                               (F.size("ages") + 1).alias("series"), F.get("_left", 0).alias("due_at_months"))
+    # A dose can only be due to patients who have reached the vaccine's first age.
+    x = (people.join(schedule, F.col("age_months") >= F.array_min("at_months"))
+         .join(history, ["PATIENT", "vaccine"], "left")
+         .withColumn("ages", F.coalesce("ages", F.array().cast("array<int>"))))
+    open_doses = F.filter("at_months", lambda m: F.col("age_months") - m < OVERDUE_MONTHS)
+    left = F.aggregate("ages", open_doses, lambda doses, age: F.when(
+        (F.size(doses) > 0) & age.between(F.get(doses, F.lit(0)), F.get(doses, F.lit(0)) + OVERDUE_MONTHS - 1),
+        F.slice(doses, F.lit(2), F.size(doses))).otherwise(doses))
+    x = x.withColumn("due_at_months", F.get(left, F.lit(0)))
+    return x.where((F.col("age_months") >= F.col("due_at_months")) & (F.size("ages") < F.size("at_months"))).select(
+        F.col("PATIENT").alias("Id"), "vaccine", "age_months", (F.size("ages") + 1).alias("series"), "due_at_months")
+
+
+def routine_schedule(spark: SparkSession) -> DataFrame:
+    """The example schedule as a table."""
+    return spark.createDataFrame([(v, list(codes), list(months)) for v, codes, months in ROUTINE_SCHEDULE],
+                                 "vaccine string, codes array<string>, at_months array<int>")
 
 
 # Jobs over a folder of tables --------------------------------------------
@@ -248,7 +251,7 @@ def immunizations_due_job(spark: SparkSession, folder: str) -> DataFrame:
     given = (flatten_clinical(file_resources(read_table(spark, folder, "raw_files")))
              .where(F.col("resource_type") == "Immunization")
              .select(F.col("patient").alias("PATIENT"), "code", "start"))
-    return immunizations_due(read_table(spark, folder, "patients"), given)
+    return immunizations_due(read_table(spark, folder, "patients"), given, routine_schedule(spark))
 
 
 # Symptoms and value sets -----------------------------------------------------

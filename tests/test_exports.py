@@ -1,11 +1,12 @@
 import json
+from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from wardline.functions.json import json_kind
 from wardline.operators import exports as ex
-from wardline.operators import fhir
 from wardline.session import new_run_dir
+from wardline.sources.snapshots import read_snapshot
 from wardline.sources.tables import read_tables
 
 
@@ -14,28 +15,43 @@ def _tables(spark, folder):
                        "medications")
 
 
-def test_bundles_round_trip(spark, sf_dir):
+def _documents(lines, by):
+    """The JSON documents that ordered lines spell."""
+    found = {}
+    for r in sorted(lines.collect(), key=lambda r: (r[by] or "", r.seq)):
+        found.setdefault(r[by], []).append(r.line)
+    return {key: json.loads("".join(parts)) for key, parts in found.items()}
+
+
+def test_bundles_hold_every_resource_once(spark, sf_dir):
     pat, enc, cond, obs, proc, med = _tables(spark, sf_dir)
     res = ex.fhir_resources(pat, enc, cond, obs, proc, med)
-    bundles = ex.build_patient_bundles(res, max_entries=200)
-    assert bundles.where(F.col("entries") > 200).count() == 0
-    # Bundles read back as NDJSON lines (one bundle per line) give every resource once.
-    lines = bundles.select(F.concat_ws("-", "PATIENT", F.col("part").cast("string")).alias("path"),
-                           F.monotonically_increasing_id().alias("line_no"), F.col("bundle").alias("text"),
-                           json_kind(F.col("bundle")).alias("kind"))
-    back = fhir.explode_resources(lines).groupBy("resource_type").count()
-    got = {r.resource_type: r["count"] for r in back.collect()}
-    assert got["Patient"] == pat.count()
-    assert got["Encounter"] == enc.count()
-    assert got["Observation"] == obs.count()
-    assert got["MedicationRequest"] == med.count()
-    one = json.loads(bundles.first().bundle)
-    assert one["resourceType"] == "Bundle" and one["entry"][0]["request"]["method"] == "PUT"
+    bundles = _documents(ex.build_patient_bundles(res), "PATIENT")
+    assert len(bundles) == pat.count()
+    urls = Counter(e["request"]["url"] for b in bundles.values() for e in b["entry"])
+    assert set(urls.values()) == {1}
+    assert set(urls) == {f"{r.resource_type}/{r.resource_id}" for r in res.collect()}
+    assert all(b["entry"][0]["resource"]["resourceType"] == "Patient" for b in bundles.values())
+    sent = [json.loads(r.bundle) for r in ex.upload_requests(res, 200).collect()]
+    assert max(len(b["entry"]) for b in sent) == 200
+    assert Counter(e["request"]["url"] for b in sent for e in b["entry"]) == urls
+
+
+def test_a_long_history_is_one_bundle(spark):
+    # Made-up resources of one patient.
+    rows = [("p", "Observation", f"o{i}", None, f'{{"id":"o{i}"}}') for i in range(2500)]
+    res = spark.createDataFrame(rows, "PATIENT string, resource_type string, resource_id string, time timestamp, "
+                                      "resource string")
+    out = new_run_dir(spark, "test_bundles")
+    ex.write_bundles(ex.build_patient_bundles(res.repartition(7)), out)
+    files = sorted(Path(out.removeprefix("file:")).rglob("part-*.txt"))
+    text = "".join(f.read_text() for f in files)
+    assert len(json.loads(text)["entry"]) == 2500
 
 
 def test_sharded_write_and_delivery(spark, sf_dir):
     out = ex.write_bundles_sharded_job(spark, sf_dir)
-    assert out.select("shard2").distinct().count() > 1
+    assert out.agg(F.sum("bundles")).first()[0] == spark.read.parquet(f"{sf_dir}/patients.parquet").count()
     st = ex.deliver_bundles_job(spark, sf_dir)
     summary = ex.delivery_summary(st).first()
     assert summary.delivered + summary.failed == st.count() and summary.failed > 0
@@ -53,20 +69,33 @@ def test_delivery_retries(spark):
     assert r.status == "ok" and r.attempts == 2
 
 
-def test_directories_star_extract_charts_facts(spark, sf_dir):
-    d = ex.build_directories_job(spark, sf_dir)
-    assert d.where(F.col("kind") == "group").count() >= 1
-    star = {r.table: r.rows for r in ex.star_schema_job(spark, sf_dir).collect()}
-    assert star["fact_visit"] == spark.read.parquet(f"{sf_dir}/encounters.parquet").count()
-    lines = ex.payer_claims_extract_job(spark, sf_dir)
-    assert lines.where(F.col("claim_patient_owes") < 0).count() == 0
+def test_directories(spark, sf_dir):
+    found = _documents(ex.build_directories_job(spark, sf_dir), "kind")
+    assert set(found) == {"organization", "practitioner", "group"}
+    members = {m["entity"]["reference"] for m in found["group"]["member"]}
+    assert members == {f"Patient/{r.Id}" for r in spark.read.parquet(f"{sf_dir}/patients.parquet").collect()}
+
+
+def test_star_schema_extract_and_marts(spark, sf_dir):
+    star = {r.table: r for r in ex.star_schema_job(spark, sf_dir).collect()}
+    assert star["fact_visit"].rows == spark.read.parquet(f"{sf_dir}/encounters.parquet").count()
+    root = star["dim_patient"].path.rsplit("/", 1)[0]
+    ids = sorted(r.patient_id for r in read_snapshot(spark, root, "dim_patient").collect())
+    assert ids == list(range(1, len(ids) + 1))
+    files = {r.table: r for r in ex.payer_claims_extract_job(spark, sf_dir).collect()}
+    assert set(files) == {"members", "coverages", "claim_lines", "hospitals", "practitioners"}
+    lines = read_snapshot(spark, files["members"].path.rsplit("/", 1)[0], "claim_lines")
+    assert lines.count() > 0 and lines.where(F.col("claim_patient_owes") < 0).count() == 0
+    marts = {r.table: r.rows for r in ex.clinical_facts_job(spark, sf_dir).collect()}
+    assert len(marts) == 6 and all(marts.values())
+
+
+def test_charts_hold_every_entry(spark, sf_dir):
     charts = ex.chart_summaries_job(spark, sf_dir)
-    assert charts.where("page = 1").count() == spark.read.parquet(f"{sf_dir}/encounters.parquet").count()
-    pages = ex.chart_summaries(*[spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in
-                                 ("encounters", "conditions", "medications", "observations", "procedures",
-                                  "patients")], page_lines=3)
-    assert pages.where("page > 1").count() > 0
-    assert ex.clinical_facts_job(spark, sf_dir).count() > 0
+    pat, *facts = _tables(spark, sf_dir)
+    assert charts.where("line like '  %'").count() == sum(t.count() for t in facts)
+    first = charts.where("seq = 1")
+    assert first.count() == pat.count() and first.where("section <> 'PATIENT'").count() == 0
 
 
 def test_export_and_upload(spark, sf_dir):

@@ -2,11 +2,11 @@
 directories, a warehouse star schema, a payer claims extract, chart
 summaries and clinical fact marts.
 
-Per-patient documents are cut into bundles of at most ``max_entries``
-entries (entries are numbered with the skew-safe sequence helper), and
-references use ``Type/id`` with idempotent ``PUT`` requests, so a patient
-with a very long history becomes several bundles rather than one unbounded
-document, and bundles can be loaded in any order.
+Documents that grow with the data (a patient's bundle or chart, the group of
+all patients) are published as ordered lines, never collected into one value:
+read in order of ``seq``, the lines of a document are its text. References use
+``Type/id`` with idempotent ``PUT`` requests, so bundles can be loaded in any
+order and more than once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +79,7 @@ def fhir_resources(patients: DataFrame, encounters: DataFrame, conditions: DataF
         F.array(_concept(SNOMED, F.col("CODE"), F.col("DESCRIPTION"))).alias("type"),
         _ref("Patient", F.col("PATIENT")).alias("subject"),
         F.struct(_iso(F.col("START")).alias("start"), _iso(F.col("STOP")).alias("end")).alias("period"),
-        _ref("Practitioner", F.col("PROVIDER")).alias("participant_ref")))
+        F.array(F.struct(_ref("Practitioner", F.col("PROVIDER")).alias("individual"))).alias("participant")))
     c = rows(conditions, "Condition", fact_id("c", "PATIENT", "ENCOUNTER", "CODE", "START"),
              midnight_utc("START"), F.struct(
                  F.lit("Condition").alias("resourceType"),
@@ -126,39 +127,64 @@ def fhir_resources(patients: DataFrame, encounters: DataFrame, conditions: DataF
     return p.unionByName(e).unionByName(c).unionByName(o).unionByName(pr).unionByName(m)
 
 
-def build_patient_bundles(resources: DataFrame, bundle_type: str = "transaction",
-                          max_entries: int = 1000) -> DataFrame:
-    """Bundles per patient: ``PATIENT``, ``part`` (0-based), ``entries`` and
-    ``bundle`` (JSON). The Patient resource opens part 0; the rest follow in
-    time order."""
-    kind_rank = F.when(F.col("resource_type") == "Patient", 0).otherwise(1)
-    numbered = sequence_within(resources.withColumn("_kr", kind_rank), ["PATIENT"],
-                               ["_kr", "time", "resource_type", "resource_id"], name="_n")
-    numbered = numbered.withColumn("part", F.floor((F.col("_n") - 1) / max_entries).cast("int"))
-    request = (f',"request":{{"method":"PUT","url":"' if bundle_type == "transaction" else None)
-    url = F.concat(F.col("resource_type"), F.lit("/"), F.col("resource_id"))
-    entry = F.concat(F.lit('{"fullUrl":"'), url, F.lit('","resource":'), F.col("resource"),
-                     F.concat(F.lit(request), url, F.lit('"}')) if request else F.lit(""), F.lit("}"))
-    entries = numbered.select("PATIENT", "part", "_n", entry.alias("_entry"))
-    grouped = entries.groupBy("PATIENT", "part").agg(
-        F.sort_array(F.collect_list(F.struct("_n", "_entry"))).alias("_e"))
-    bundle = F.concat(F.lit(f'{{"resourceType":"Bundle","type":"{bundle_type}","entry":['),
-                      F.array_join(F.transform("_e", lambda x: x["_entry"]), ","), F.lit("]}"))
-    return grouped.select("PATIENT", "part", F.size("_e").alias("entries"), bundle.alias("bundle"))
-
-
-def write_bundles(bundles: DataFrame, folder: str, sharded: bool = True) -> None:
-    """One bundle document per line; with ``sharded`` in folders named by
-    the first two and three characters of the patient id."""
-    out = bundles
-    if sharded:
-        out = (out.withColumn("shard2", F.substring("PATIENT", 1, 2))
-               .withColumn("shard3", F.substring("PATIENT", 1, 3))
-               .repartition("shard2").sortWithinPartitions("shard3", "PATIENT", "part"))
-        out.select("shard2", "shard3", "bundle").write.mode("errorifexists") \
-            .partitionBy("shard2", "shard3").text(folder)
-    else:
-        out.select("bundle").write.mode("errorifexists").text(folder)
+def _document_lines(items: DataFrame, by: str, order: list[str | Column], header: Column) -> DataFrame:
+    """JSON documents as ordered lines: per value of ``by`` a header that opens
+    an array, the ``item`` of every row and the closing line."""
+    numbered = sequence_within(items, [by], order, name="seq")
+    ends = numbered.groupBy(by).agg(F.max("seq").alias("_last"))
+    return (numbered.select(by, "seq", F.concat(F.when(F.col("seq") > 1, ",").otherwise(""), "item").alias("line"))
+            .unionByName(ends.select(by, F.lit(0).cast("long").alias("seq"), header.alias("line")))
+            .unionByName(ends.select(by, (F.col("_last") + 1).alias("seq"), F.lit("]}").alias("line"))))
+
+
+def _bundle_header(bundle_type: str) -> Column:
+    return F.lit(f'{{"resourceType":"Bundle","type":"{bundle_type}","entry":[')
+
+
+def _bundle_entry(resource_type: Column, resource_id: Column, resource: Column, request: bool) -> Column:
+    url = F.concat(resource_type, F.lit("/"), resource_id)
+    put = F.concat(F.lit(',"request":{"method":"PUT","url":"'), url, F.lit('"}')) if request else F.lit("")
+    return F.concat(F.lit('{"fullUrl":"'), url, F.lit('","resource":'), resource, put, F.lit("}"))
+
+
+def patient_entries(resources: DataFrame, request: bool = True) -> DataFrame:
+    """Bundle entries: the columns of ``resources``, ``item`` (JSON) and ``rank``
+    (the Patient resource comes first). Repeated resources give one entry."""
+    return resources.dropDuplicates(["resource_type", "resource_id"]).withColumns({
+        "item": _bundle_entry(F.col("resource_type"), F.col("resource_id"), F.col("resource"), request),
+        "rank": F.when(F.col("resource_type") == "Patient", 0).otherwise(1)})
+
+
+ENTRY_ORDER = ["rank", "time", "resource_type", "resource_id"]
+
+
+def build_patient_bundles(resources: DataFrame, bundle_type: str = "transaction") -> DataFrame:
+    """One bundle per patient as ordered lines (``PATIENT``, ``seq``, ``line``):
+    the Patient resource, then everything else in time order."""
+    return _document_lines(patient_entries(resources, bundle_type == "transaction"), "PATIENT", ENTRY_ORDER,
+                           _bundle_header(bundle_type))
+
+
+def write_bundles(lines: DataFrame, folder: str, sharded: bool = True) -> None:
+    """Write bundle lines as text; with ``sharded`` in folders named by the first
+    two and three characters of the patient id. The files of a folder, read in
+    the order of their names, hold its bundles one after another; a long bundle
+    goes on in the next file, so no task has to write a whole patient."""
+    shards = ["shard2", "shard3"] if sharded else []
+    rows = lines.withColumns({"shard2": F.substring("PATIENT", 1, 2), "shard3": F.substring("PATIENT", 1, 3)})
+    rows = rows.repartitionByRange(*shards, "PATIENT", "seq").sortWithinPartitions(*shards, "PATIENT", "seq")
+    rows.select("line", *shards).write.mode("errorifexists").partitionBy(*shards).text(folder)
+
+
+def upload_requests(resources: DataFrame, entries: int = 500) -> DataFrame:
+    """Transaction bundles to send (``bundle_id``, ``bundle``). Servers bound the
+    size of a request, so a patient's entries go in as many as it takes."""
+    placed = sequence_within(patient_entries(resources), ["PATIENT"], ENTRY_ORDER, name="seq").withColumn(
+        "part", F.floor((F.col("seq") - 1) / entries))
+    body = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", "item"))), lambda e: e["item"]), ",")
+    return placed.groupBy("PATIENT", "part").agg(F.concat(_bundle_header("transaction"), body, F.lit("]}"))
+                                                 .alias("bundle")).select(
+        F.concat_ws("-", "PATIENT", F.col("part").cast("string")).alias("bundle_id"), "bundle")
 
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -166,18 +192,36 @@ DELIVERY_SCHEMA = "bundle_id string, status string, http_status int, attempts in
 
 
 def deliver_bundles(bundles: DataFrame, send: Callable[[str], int] | None = None, max_qps: float = 3.0,
-                    dry_run: bool = True, max_attempts: int = 4) -> DataFrame:
+                    dry_run: bool = True, max_attempts: int = 4, senders: int = 4) -> DataFrame:
     """Upload bundles (``bundle_id``, ``bundle``) with ``send`` (a callable
     returning an HTTP status), at most ``max_qps`` requests per second over
     all tasks, retrying throttling and server errors with ``2^n`` second
-    backoff. A dry run only checks that each bundle parses. One status row
-    per bundle; exhausted retries count as failed.
+    backoff. A few ``senders`` share the rate, as more could not go faster. A dry
+    run only checks that each bundle parses. One status row per bundle; exhausted
+    retries count as failed.
     """
-    tasks = max(bundles.rdd.getNumPartitions(), 1)
-    per_task_interval = tasks / max_qps
+    live = send is not None and not dry_run
+
+    def attempt(text: str, pause: Callable[[], None]) -> tuple[int, int, str | None]:
+        for n in range(1, max_attempts + 1):
+            pause()
+            try:
+                status, error = int(send(text)), None
+            except Exception as exc:  # transport failure: retried like a server error
+                status, error = 503, str(exc)[:200]
+            if status not in RETRY_STATUSES or n == max_attempts:
+                return status, n, error
+            time.sleep(2 ** n)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = 0.0
+        # Senders begin one after another, then each keeps its own interval.
+        due = time.monotonic() + (TaskContext.get().partitionId() % senders + 1) / max_qps
+
+        def pause() -> None:
+            nonlocal due
+            time.sleep(max(due - time.monotonic(), 0))
+            due = time.monotonic() + senders / max_qps
+
         for pdf in batches:
             out = []
             for bid, text in zip(pdf["bundle_id"], pdf["bundle"]):
@@ -186,28 +230,14 @@ def deliver_bundles(bundles: DataFrame, send: Callable[[str], int] | None = None
                 except (TypeError, ValueError) as exc:
                     out.append((bid, "failed", None, 0, f"invalid json: {exc}"[:200]))
                     continue
-                if dry_run or send is None:
+                if not live:
                     out.append((bid, "parsed", None, 0, None))
                     continue
-                status, attempts, error = None, 0, None
-                while attempts < max_attempts:
-                    wait = last + per_task_interval - time.monotonic()
-                    if wait > 0:
-                        time.sleep(wait)
-                    last = time.monotonic()
-                    attempts += 1
-                    try:
-                        status = int(send(text))
-                        error = None
-                    except Exception as exc:  # transport failure: retried like a server error
-                        status, error = 503, str(exc)[:200]
-                    if status not in RETRY_STATUSES:
-                        break
-                    time.sleep(2 ** attempts)
-                ok = status is not None and 200 <= status < 300
-                out.append((bid, "ok" if ok else "failed", status, attempts, error))
+                status, attempts, error = attempt(text, pause)
+                out.append((bid, "ok" if 200 <= status < 300 else "failed", status, attempts, error))
             yield pd.DataFrame(out, columns=["bundle_id", "status", "http_status", "attempts", "error"])
-    return bundles.select("bundle_id", "bundle").mapInPandas(run, DELIVERY_SCHEMA)
+    rows = bundles.select("bundle_id", "bundle")
+    return (rows.repartition(senders) if live else rows).mapInPandas(run, DELIVERY_SCHEMA)
 
 
 def delivery_summary(statuses: DataFrame) -> DataFrame:
@@ -216,11 +246,10 @@ def delivery_summary(statuses: DataFrame) -> DataFrame:
                         F.count_if(F.col("status") == "failed").alias("failed"))
 
 
-def build_directories(providers: DataFrame, encounters: DataFrame, patients: DataFrame,
-                      group_size: int = 1000) -> DataFrame:
-    """Organization and practitioner directory entries with encounter counts,
-    and Group resources listing all patients in chunks of ``group_size``.
-    Rows: ``kind``, ``id``, ``document`` (JSON)."""
+def build_directories(providers: DataFrame, encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """Three documents as ordered lines (``kind``, ``seq``, ``line``): bundles of
+    the organizations and of the practitioners that had encounters, with their
+    counts, and one Group resource that lists all patients."""
     used = encounters.groupBy(F.col("PROVIDER").alias("provider_id")).agg(
         F.count(F.lit(1)).alias("encounters"), F.countDistinct("PATIENT").alias("patients"))
     prov = providers.join(used, "provider_id", "inner")
@@ -237,20 +266,17 @@ def build_directories(providers: DataFrame, encounters: DataFrame, patients: Dat
         F.array(F.struct(F.col("name").alias("text"))).alias("name"),
         F.array(F.struct(F.lit("encounters").alias("url"), F.col("encounters").alias("valueInteger")))
         .alias("extension")))
-    members = sequence_within(patients.select("Id"), [], ["Id"], name="_n").withColumn(
-        "_g", F.floor((F.col("_n") - 1) / group_size).cast("int"))
-    groups = members.groupBy("_g").agg(F.sort_array(F.collect_list(F.struct("_n", "Id"))).alias("_m"))
-    group_doc = F.to_json(F.struct(
-        F.lit("Group").alias("resourceType"), F.concat(F.lit("patients-"), F.col("_g")).alias("id"),
-        F.lit("person").alias("type"), F.lit(True).alias("actual"),
-        F.transform("_m", lambda m: F.struct(F.struct(F.concat(F.lit("Patient/"), m["Id"]).alias("reference"))
-                                             .alias("entity"))).alias("member")))
-    return (orgs.select(F.lit("organization").alias("kind"), F.col("organization_id").alias("id"),
-                        org_doc.alias("document"))
-            .unionByName(prov.select(F.lit("practitioner").alias("kind"), F.col("provider_id").alias("id"),
-                                     prac_doc.alias("document")))
-            .unionByName(groups.select(F.lit("group").alias("kind"), F.concat(F.lit("patients-"), F.col("_g"))
-                                       .alias("id"), group_doc.alias("document"))))
+    member = F.concat(F.lit('{"entity":{"reference":"Patient/'), F.col("Id"), F.lit('"}}'))
+    items = (orgs.select(F.lit("organization").alias("kind"), F.col("organization_id").alias("id"),
+                         _bundle_entry(F.lit("Organization"), F.col("organization_id"), org_doc, False).alias("item"))
+             .unionByName(prov.select(F.lit("practitioner").alias("kind"), F.col("provider_id").alias("id"),
+                                      _bundle_entry(F.lit("Practitioner"), F.col("provider_id"), prac_doc, False)
+                                      .alias("item")))
+             .unionByName(patients.where("Id is not null").select(F.lit("group").alias("kind"), F.col("Id").alias("id"),
+                                                                  member.alias("item")).distinct()))
+    group = F.lit('{"resourceType":"Group","id":"patients","type":"person","actual":true,"member":[')
+    return _document_lines(items, "kind", ["id"],
+                           F.when(F.col("kind") == "group", group).otherwise(_bundle_header("collection")))
 
 
 def _dimension(df: DataFrame, code: str, desc: str, time: str, name: str) -> DataFrame:
@@ -270,8 +296,8 @@ def star_schema(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     labs = obs.where(F.lower("CATEGORY") == "laboratory")
     vitals = obs.where(F.lower("CATEGORY") == "vital-signs")
     dims = {
-        "dim_patient": pat.select(F.xxhash64("Id").alias("patient_id"), "Id", "BIRTHDATE", "GENDER", "RACE",
-                                  "CITY", "REGION"),
+        "dim_patient": sequence_within(pat.dropDuplicates(["Id"]).select(
+            "Id", "BIRTHDATE", "GENDER", "RACE", "CITY", "REGION"), [], ["Id"], name="patient_id"),
         "dim_provider": sequence_within(prov.select("provider_id", "name", "organization_name", "kind"), [],
                                         ["provider_id"], name="provider_key"),
         "dim_visit_type": _dimension(enc, "CODE", "DESCRIPTION", "START", "visit_type"),
@@ -282,15 +308,16 @@ def star_schema(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "dim_procedure": _dimension(proc, "CODE", "DESCRIPTION", "START", "procedure"),
     }
 
+    people = dims["dim_patient"].select(F.col("Id").alias("PATIENT"), "patient_id")
+
     def fact(df, dim, cols):
         d = dims[dim].select(F.col("code").alias("CODE"), F.col(f"{dim[4:]}_id"))
-        return df.join(d, "CODE", "left").select(F.xxhash64("PATIENT").alias("patient_id"), *cols,
-                                                 f"{dim[4:]}_id")
+        return df.join(d, "CODE", "left").join(people, "PATIENT", "left").select("patient_id", *cols, f"{dim[4:]}_id")
     facts = {
         "fact_visit": enc.join(dims["dim_provider"].select(F.col("provider_id").alias("PROVIDER"),
                                                            "provider_key"), "PROVIDER", "left")
         .join(dims["dim_visit_type"].select(F.col("code").alias("CODE"), "visit_type_id"), "CODE", "left")
-        .select(F.col("Id").alias("visit_id"), F.xxhash64("PATIENT").alias("patient_id"), "provider_key",
+        .join(people, "PATIENT", "left").select(F.col("Id").alias("visit_id"), "patient_id", "provider_key",
                 "visit_type_id", "START", "STOP", norm_lower("ENCOUNTERCLASS").alias("class"),
                 "BASE_ENCOUNTER_COST"),
         "fact_problem": fact(cond, "dim_condition", [F.col("ENCOUNTER").alias("visit_id"), "START", "STOP"]),
@@ -344,47 +371,35 @@ def payer_claims_extract(run: ClaimsRun, encounters: DataFrame, patients: DataFr
 
 
 def chart_summaries(encounters: DataFrame, conditions: DataFrame, medications: DataFrame,
-                    observations: DataFrame, procedures: DataFrame, patients: DataFrame,
-                    page_lines: int = 500) -> DataFrame:
-    """Sectioned text charts per encounter: medications, conditions,
-    observations and procedures recorded at the visit, newest first within a
-    section. A chart longer than ``page_lines`` lines continues on further
-    pages (``page`` 1, 2, ...), so a long monitoring encounter never becomes
-    one unbounded document."""
-    def section(df, name, rank, time_col, text):
-        return df.select(F.col("ENCOUNTER").alias("Id"), F.lit(name).alias("section"), F.lit(rank).alias("_r"),
-                         F.col(time_col).cast("timestamp").alias("_t"), text.alias("_line"))
-    day = "yyyy-MM-dd"
-    parts = (section(medications, "MEDICATIONS", 1, "START",
-                     F.format_string("%s %s", F.date_format("START", day), F.col("DESCRIPTION")))
-             .unionByName(section(conditions, "CONDITIONS", 2, "START",
-                                  F.format_string("%s %s", F.date_format("START", day), F.col("DESCRIPTION"))))
-             .unionByName(section(observations, "OBSERVATIONS", 3, "DATE",
-                                  F.format_string("%s %s %s %s", F.date_format("DATE", "yyyy-MM-dd HH:mm"),
-                                                  F.col("DESCRIPTION"), F.col("VALUE"),
-                                                  F.coalesce("UNITS", F.lit("")))))
-             .unionByName(section(procedures, "PROCEDURES", 4, "START",
-                                  F.format_string("%s %s", F.date_format("START", day), F.col("DESCRIPTION")))))
-    lines = sequence_within(parts.where(F.col("Id").isNotNull()), ["Id"],
-                            ["_r", F.col("_t").desc(), "_line"], name="_n")
-    lines = lines.withColumn("page", (F.floor((F.col("_n") - 1) / page_lines) + 1).cast("int"))
-    pages = lines.groupBy("Id", "page").agg(F.sort_array(F.collect_list(F.struct("_n", "section", "_line")))
-                                            .alias("_l"))
-    # A section heading is printed where a section starts on the page.
-    body = F.array_join(F.transform("_l", lambda x, i: F.concat(
-        F.when((i == 0) | (F.get(F.col("_l"), i - 1)["section"] != x["section"]),
-               F.concat(x["section"], F.lit(":\n"))).otherwise(F.lit("")),
-        F.lit("  "), x["_line"])), "\n")
-    people = patients.select(F.col("Id").alias("PATIENT"), "FIRST", "LAST", "GENDER", "BIRTHDATE")
-    header = F.format_string("%s %s (%s), born %s\n%s %s at %s\n", F.col("FIRST"), F.col("LAST"),
-                             F.coalesce("GENDER", F.lit("?")), F.date_format("BIRTHDATE", "yyyy-MM-dd"),
-                             F.col("ENCOUNTERCLASS"), F.col("DESCRIPTION"),
-                             F.date_format("START", "yyyy-MM-dd HH:mm"))
-    first_pages = encounters.select("Id").withColumn("page", F.lit(1))
-    all_pages = first_pages.unionByName(pages.select("Id", "page")).distinct()
-    return (all_pages.join(pages, ["Id", "page"], "left").join(encounters, "Id").join(people, "PATIENT", "left")
-            .select("Id", "page", "PATIENT", "START",
-                    F.concat(header, F.coalesce(body, F.lit("(nothing recorded)"))).alias("chart")))
+                    observations: DataFrame, procedures: DataFrame, patients: DataFrame) -> DataFrame:
+    """A sectioned text chart per patient as ordered lines: ``PATIENT``, ``seq``,
+    ``section``, ``encounter`` (null where an entry belongs to none) and ``line``.
+    A line about the person comes first, then visits, medications, conditions,
+    observations and procedures, newest first."""
+    day, minute = "yyyy-MM-dd", "yyyy-MM-dd HH:mm"
+
+    def section(df: DataFrame, rank: int, name: str, encounter: str, when: str, pattern: str, *texts: str) -> DataFrame:
+        words = [F.date_format(when, pattern), *texts]
+        return df.select("PATIENT", F.lit(rank).alias("_rank"), F.lit(name).alias("section"),
+                         F.col(encounter).alias("encounter"), F.col(when).cast("timestamp").alias("_time"),
+                         F.concat(F.lit("  "), F.concat_ws(" ", *words)).alias("line"))
+    entries = (section(encounters, 1, "VISITS", "Id", "START", minute, "ENCOUNTERCLASS", "DESCRIPTION")
+               .unionByName(section(medications, 2, "MEDICATIONS", "ENCOUNTER", "START", day, "DESCRIPTION"))
+               .unionByName(section(conditions, 3, "CONDITIONS", "ENCOUNTER", "START", day, "DESCRIPTION"))
+               .unionByName(section(observations, 4, "OBSERVATIONS", "ENCOUNTER", "DATE", minute, "DESCRIPTION",
+                                    "VALUE", "UNITS"))
+               .unionByName(section(procedures, 5, "PROCEDURES", "ENCOUNTER", "START", day, "DESCRIPTION")))
+    no_text, no_time = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+    headings = entries.select("PATIENT", "_rank", "section").distinct().select(
+        "*", no_text.alias("encounter"), no_time.alias("_time"), F.concat("section", F.lit(":")).alias("line"))
+    people = patients.select(
+        F.col("Id").alias("PATIENT"), F.lit(0).alias("_rank"), F.lit("PATIENT").alias("section"),
+        no_text.alias("encounter"), no_time.alias("_time"),
+        F.concat_ws(" ", "FIRST", "LAST", "GENDER", F.date_format("BIRTHDATE", day)).alias("line"))
+    rows = (people.unionByName(headings).withColumn("_entry", F.lit(0))
+            .unionByName(entries.withColumn("_entry", F.lit(1))))
+    return sequence_within(rows, ["PATIENT"], ["_rank", "_entry", F.desc("_time"), "line"]).select(
+        "PATIENT", "seq", "section", "encounter", "line")
 
 
 VITAL_COLUMNS = {"8480-6": "systolic", "8462-4": "diastolic", "8867-4": "heart_rate", "9279-1": "resp_rate",
@@ -434,9 +449,12 @@ def build_patient_bundles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_bundles_sharded_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all patient bundles; returns the bundles and lines of each folder."""
     out = new_run_dir(spark, "bundles")
     write_bundles(build_patient_bundles(_resources(spark, folder)), out, sharded=True)
-    return spark.read.text(out).select("shard2", "shard3", F.length("value").alias("bytes"))
+    written = spark.read.schema("value string, shard2 string, shard3 string").text(out)
+    return written.groupBy("shard2", "shard3").agg(
+        F.count_if(F.col("value") == "]}").alias("bundles"), F.count(F.lit(1)).alias("lines"))
 
 
 def deliver_bundles_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,22 +469,28 @@ def build_directories_job(spark: SparkSession, folder: str) -> DataFrame:
     return build_directories(*read_tables(spark, folder, "providers", "encounters", "patients"))
 
 
-def star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
-    names = ["encounters", "conditions", "medications", "observations", "procedures", "patients", "providers"]
-    tables = star_schema(dict(zip(names, read_tables(spark, folder, *names))))
-    root = new_run_dir(spark, "star_schema")
+def _publish_all(spark: SparkSession, tables: dict[str, DataFrame], job: str) -> DataFrame:
+    """Write every table under a run folder; one row each: ``table``, ``path``, ``rows``."""
+    root = new_run_dir(spark, job)
     out = None
     for name, df in tables.items():
         written = publish_snapshot(df, root, name)
-        row = written.select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"))
+        row = written.select(F.lit(name).alias("table"), F.lit(f"{root}/{name}").alias("path"),
+                             F.count(F.lit(1)).alias("rows"))
         out = row if out is None else out.unionByName(row)
     return out
 
 
+def star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    names = ["encounters", "conditions", "medications", "observations", "procedures", "patients", "providers"]
+    return _publish_all(spark, star_schema(dict(zip(names, read_tables(spark, folder, *names)))), "star_schema")
+
+
 def payer_claims_extract_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five files of the payer extract."""
     run = ClaimsRun.from_folder(spark, folder)
     files = payer_claims_extract(run, *read_tables(spark, folder, "encounters", "patients", "providers"))
-    return files["claim_lines"]
+    return _publish_all(spark, files, "payer_extract")
 
 
 def chart_summaries_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,8 +499,9 @@ def chart_summaries_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clinical_facts_job(spark: SparkSession, folder: str) -> DataFrame:
-    marts = clinical_facts(*read_tables(spark, folder, "observations", "encounters", "medications", "procedures"))
-    return marts["vitals"]
+    """Write the six marts."""
+    return _publish_all(spark, clinical_facts(*read_tables(
+        spark, folder, "observations", "encounters", "medications", "procedures")), "clinical_facts")
 
 
 def export_and_upload(spark: SparkSession, folder: str, out_dir: str, send=None, dry_run: bool = True) -> DataFrame:
@@ -499,12 +524,10 @@ def export_and_upload(spark: SparkSession, folder: str, out_dir: str, send=None,
                                                    t["medications"], providers),
                  "patients": patients, **t}
     write_csv_tables(summaries, f"{out_dir}/csv", mode="overwrite")
-    bundles = build_patient_bundles(fhir_resources(patients, t["encounters"], t["conditions"], t["observations"],
-                                                   t["procedures"], t["medications"]))
-    bundles = publish_snapshot(bundles, out_dir, "bundles")
-    write_bundles(bundles, f"{out_dir}/fhir", sharded=True)
-    ids = bundles.select(F.concat_ws("-", "PATIENT", F.col("part").cast("string")).alias("bundle_id"), "bundle")
-    return deliver_bundles(ids, send=send, dry_run=dry_run)
+    resources = fhir_resources(patients, t["encounters"], t["conditions"], t["observations"], t["procedures"],
+                               t["medications"])
+    write_bundles(build_patient_bundles(resources), f"{out_dir}/fhir", sharded=True)
+    return deliver_bundles(upload_requests(resources), send=send, dry_run=dry_run)
 
 
 def export_and_upload_job(spark: SparkSession, folder: str) -> DataFrame:

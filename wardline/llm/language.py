@@ -27,6 +27,7 @@ from wardline.sources.tables import read_table
 ORDERS = (2, 3, 4)
 BUCKETS = 1 << 15
 TRAIN_DOCS = 2000       # most training documents per language
+PARTS = 64              # tasks that choose them, per language
 MOST_ODDS = 1.5         # bound on one n-gram's log-odds, so that a foreign passage
                         # with telling letters doesn't outweigh a longer text around it
 EVIDENCE = 15           # a long text counts as so many independent n-grams
@@ -105,9 +106,13 @@ def train(docs: DataFrame, most: int = TRAIN_DOCS) -> Model:
     least hash, so it is the same in every run. Executors count n-grams; the
     driver gets one count per language and bucket.
     """
-    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang").withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))).where(
-        F.col("place") <= most).select("doc_id").distinct()
+    chosen = docs.where("lang is not null and text is not null").select(
+        "doc_id", "lang", F.xxhash64("doc_id").alias("rank")).withColumn("part", F.col("rank") % PARTS)
+    # A language may hold most documents: choose within parts of it first.
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("rank", "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= most)
+    chosen = chosen.select("doc_id").distinct()
     # Broadcast: at most ``most`` ids per language.
     sample = docs.where("lang is not null and text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
     rows = (sample.select("text", "lang").mapInArrow(_count, "lang string, bucket int, n long")

@@ -55,6 +55,19 @@ def test_groups_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_sketches_never_rule_out_a_link(spark):
+    rng = random.Random(3)
+    base = sentence(rng, 150)
+    texts = [edited(rng, base, k % 9) for k in range(60)] + [sentence(rng, 900), "one two", "one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = neardup.describe_documents(docs).collect()
+    sketch = {r.doc_id: sum((x % 2**64) << 64 * i for i, x in enumerate(r.parity)) for r in rows}
+    sets = [shingles(t) for t in texts]
+    for a in range(len(texts)):
+        for b in range(a):
+            assert (sketch[a] ^ sketch[b]).bit_count() <= len(sets[a] ^ sets[b])
+
+
 def test_odd_tables(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, None), (None, "x")]

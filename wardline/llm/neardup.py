@@ -7,6 +7,12 @@ differ. Signatures are cut into 16 chunks of 5 parts. If two signatures
 differ in at most 31 parts, some chunk differs in at most one, so both
 documents meet under a key made of that chunk without that part. Every
 candidate is confirmed on the full sets.
+
+Many candidates fall just short. To tell them apart before their sets are
+read, each set also has a parity sketch: 1024 bits, each flipped once for every
+member that hashes to it. Members that two sets share cancel out in the XOR of
+their sketches, so its ones never outnumber the members that only one of them
+has. Pairs with too many ones are no near copies, whatever their sets hold.
 """
 
 from __future__ import annotations
@@ -28,6 +34,7 @@ CHUNKS = 16
 CHUNK_PARTS = 5
 PARTS = CHUNKS * CHUNK_PARTS
 MOST_DIFFERENT = 2 * CHUNKS - 1
+PARITY_LONGS = 16
 
 _random = np.random.default_rng(11)
 SHIFTS = _random.integers(0, 2**63, PARTS, dtype=np.uint64)
@@ -49,25 +56,31 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = (np.cumsum(sizes) - sizes)[some]
             marks = np.zeros((2, len(sizes)), np.uint64)
             parts = np.zeros((len(sizes), PARTS), np.uint64)
+            parity = np.zeros((len(sizes), PARITY_LONGS), np.uint64)
             if len(some):
                 marks[0, some] = np.add.reduceat(values, first)
                 marks[1, some] = np.add.reduceat(mixed(values), first)
                 for k in range(PARTS):
                     parts[some, k] = np.minimum.reduceat((values ^ SHIFTS[k]) * FACTORS[k], first)
+                bit = np.uint64(1) << (values & np.uint64(63))
+                place = (values >> np.uint64(6)) % np.uint64(PARITY_LONGS)
+                for k in range(PARITY_LONGS):
+                    parity[some, k] = np.bitwise_xor.reduceat(np.where(place == k, bit, np.uint64(0)), first)
             short = (mixed(parts) & np.uint64(0xFFFF)).astype(np.uint16).astype(np.int16)
-            signature = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, short.size + 1, PARTS, dtype=np.int32)), pa.array(short.ravel()))
+            signature, sketch = (pa.ListArray.from_arrays(
+                pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)), pa.array(x.ravel()))
+                for x in (short, parity.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes), pa.array(marks[0].view(np.int64)),
-                 pa.array(marks[1].view(np.int64)), signature],
-                ["doc_id", "n_shingles", "mark1", "mark2", "signature"])
+                 pa.array(marks[1].view(np.int64)), signature, sketch],
+                ["doc_id", "n_shingles", "mark1", "mark2", "signature", "parity"])
 
 
 def describe_documents(docs: DataFrame) -> DataFrame:
     """Per document the size of its set, a 128-bit mark that equal sets share,
-    and its signature. Texts are read whole; null texts have empty sets."""
+    its signature and its parity sketch. Texts are read whole; null texts have empty sets."""
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _describe, "doc_id long, n_shingles long, mark1 long, mark2 long, signature array<short>")
+        _describe, "doc_id long, n_shingles long, mark1 long, mark2 long, signature array<short>, parity array<long>")
 
 
 def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,16 +102,25 @@ def _keys(signature: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), key)
 
 
+def _may_link(n_a: Column, n_b: Column, parity_a: Column, parity_b: Column) -> Column:
+    """Whether the sketches allow a similarity of 0.75: then at most a seventh
+    of both sizes together are members of one set only."""
+    ones = sum((F.bit_count(parity_a[i].bitwiseXOR(parity_b[i])) for i in range(PARITY_LONGS)), F.lit(0))
+    return ones * 7 <= n_a + n_b
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) with similarity 0.75 or more, decided on full sets.
-    Pairs whose signatures differ too much are left out before."""
+    Pairs whose signatures or sketches differ too much are left out before."""
     near = pairs
     for side in "ab":
         near = near.join(classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                        F.col("signature").alias(f"s_{side}")), side)
+                                        F.col("signature").alias(f"s_{side}"),
+                                        F.col("parity").alias(f"p_{side}")), side)
     different = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x != y), lambda x: x))
     near = near.where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * 75)
-                      & (different <= MOST_DIFFERENT)).drop("s_a", "s_b")
+                      & _may_link(*map(F.col, ("n_a", "n_b", "p_a", "p_b")))
+                      & (different <= MOST_DIFFERENT)).drop("s_a", "s_b", "p_a", "p_b")
     for side in "ab":
         near = near.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"s_{side}")), side)
     shared = F.size(F.array_intersect("s_a", "s_b"))
@@ -113,7 +135,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first compared with one pivot of each bucket it lies in; that ties large
     groups together with work in proportion to their size. What is left are
     pairs of one bucket in different components. Of these, a pair is compared
-    only if enough of its shingles occur in other such documents at all.
+    only if enough of its shingles occur in other such documents at all and
+    the parity sketches allow a link.
 
     Documents without words link with nothing. Rows that repeat a doc_id count
     as one document. Rows without doc_id come back with their own set size,
@@ -122,7 +145,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = saved(describe_documents(docs), "near_described")
     same = ["n_shingles", "mark1", "mark2"]
     classes = saved(described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min(F.struct("doc_id", "signature")).alias("first")).select("first.*", *same), "near_classes")
+        F.min(F.struct("doc_id", "signature", "parity")).alias("first")).select("first.*", *same), "near_classes")
 
     keyed = classes.select("doc_id", F.explode(_keys(F.col("signature"))).alias("key")).repartition("key")
     pivots = keyed.groupBy("key").agg(
@@ -147,30 +170,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
+def _in_mixed_buckets(placed: DataFrame) -> DataFrame:
+    """The rows (key, component) of the keys under which components differ."""
+    mixed_keys = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    return placed.join(mixed_keys, "key", "left_semi")
+
+
 def _links_between(buckets: DataFrame, components: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between documents of one bucket that lie in different components."""
     placed = buckets.select("key", "doc_id").join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    mixed_keys = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_rows = saved(placed.join(mixed_keys, "key", "left_semi"), "near_open")
+    open_rows = saved(_in_mixed_buckets(placed), "near_open")
     open_sets = sets.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi")
     listed = open_sets.select("doc_id", F.explode("shingles").alias("shingle"))
     # A shingle that no other open document has cannot be shared. min and max
     # of the owners tell that, and name the owner of such a shingle.
     alone = (listed.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
              .where("doc_id = last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone")))
-    able = classes.select("doc_id", "n_shingles").join(alone, "doc_id", "left").select(
-        "doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common")).where(
+    able = classes.select("doc_id", "n_shingles", "parity").join(alone, "doc_id", "left").select(
+        "doc_id", "n_shingles", "parity", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common")).where(
         "common * 100 >= n_shingles * 75")
-    rows = open_rows.join(able, "doc_id")
+    able = saved(able, "near_able")
+    rows = _in_mixed_buckets(open_rows.join(able.select("doc_id"), "doc_id", "left_semi")).join(able, "doc_id")
     a, b = rows.alias("a"), rows.alias("b")
     most = F.least("a.common", "b.common")
     return _confirmed(
         a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
                & (F.col("a.component") != F.col("b.component"))
-               & (most * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - most) * 75))
+               & (most * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - most) * 75)
+               & _may_link(*map(F.col, ("a.n_shingles", "b.n_shingles", "a.parity", "b.parity"))))
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), classes, sets)
 
 

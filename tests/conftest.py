@@ -13,7 +13,7 @@ from wardline.session import RECOMMENDED_CONF
 
 TABLES = ["patients", "encounters", "observations", "procedures", "conditions",
           "medications", "enrolments", "payers", "providers", "raw_files",
-          "fhir_resources", "push_messages"]
+          "fhir_resources", "push_messages", "symptoms", "cost_ranges", "region_factors"]
 
 
 def data_root() -> str:

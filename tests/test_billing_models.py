@@ -21,6 +21,18 @@ def test_price_entries(spark, sf_dir):
         again.select("kind", "entry_id", "price").collect())
 
 
+def test_prices_follow_ranges_and_regions(spark):
+    entries = spark.createDataFrame(
+        [("procedure", "a", "p", "fixed", 1.0, "north"), ("procedure", "b", "p", "fixed", 1.0, "elsewhere"),
+         ("procedure", "c", "p", "unlisted", 1.0, "north")],
+        "kind string, entry_id string, PATIENT string, code string, base_cost double, region string")
+    ranges = spark.createDataFrame([("fixed", "procedure", 80.0, 80.0, 80.0)],
+                                   "code string, kind string, low double, mode double, high double")
+    factors = spark.createDataFrame([("north", 1.5)], "region string, factor double")
+    got = {r.entry_id: float(r.price) for r in bl.price_entries(entries, ranges, factors).collect()}
+    assert got == {"a": 120.0, "b": 80.0, "c": 750.0}
+
+
 def test_triangular_bounds(spark):
     x = spark.range(1000).select(bl.uniform(1, F.col("id")).alias("u"))
     t = x.select(bl.triangular(F.col("u"), F.lit(10.0), F.lit(20.0), F.lit(40.0)).alias("v"))

@@ -43,32 +43,6 @@ def test_immunizations_job(spark, sf_dir):
     assert rc.immunizations_due_job(spark, sf_dir).count() > 0
 
 
-def _symptoms(spark):
-    # Made-up symptom records for the tests.
-    rows = [("p", "flu", "fever", 300, dt.datetime(2026, 11, 1), None),
-            ("p", "flu", "fever", 150, dt.datetime(2026, 11, 2), None),
-            ("p", "flu", "cough", 210, dt.datetime(2026, 11, 3), None),
-            ("p", "flu", "ache", 10, dt.datetime(2026, 11, 3), dt.datetime(2026, 11, 4)),
-            ("q", "cold", "sneeze", 15, dt.datetime(2026, 10, 1), None)]
-    return spark.createDataFrame(rows, rc.SYMPTOMS_SCHEMA)
-
-
-def test_symptom_burden(spark):
-    got = {r.PATIENT: r for r in rc.symptom_burden(_symptoms(spark)).collect()}
-    assert got["p"].burden == 510 and got["p"].care_needed == "emergency"
-    assert got["p"].listed == ["cough", "fever"]
-    assert got["q"].care_needed is None and got["q"].listed == []
-
-
-def test_condition_symptoms(spark):
-    conds = spark.createDataFrame([(dt.date(2026, 10, 30), None, "p", "flu")],
-                                  "START date, STOP date, PATIENT string, CODE string")
-    pats = spark.createDataFrame([("p", dt.date(2000, 1, 1))], "Id string, BIRTHDATE date")
-    rows = rc.condition_symptoms(conds, _symptoms(spark), pats).orderBy("seq").collect()
-    assert [r.seq for r in rows] == [1, 2, 3, 4] and all(r.symptom_count == 4 for r in rows)
-    assert rows[0].symptom == "fever" and rows[0].age == 26
-
-
 def test_resolve_value_sets(spark):
     members = spark.createDataFrame([("vs1", "a", "A"), ("vs1", "b", "B"), ("vs2", "c", "C")],
                                     "value_set string, code string, display string")

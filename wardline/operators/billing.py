@@ -70,22 +70,15 @@ def triangular(u: Column, low: Column, mode: Column, high: Column) -> Column:
     return F.when(span <= 0, mode).when(u < split, left).otherwise(right)
 
 
-def cost_ranges(entries: DataFrame) -> DataFrame:
-    """Per (kind, code): the lowest, middle and highest base cost seen."""
-    return entries.groupBy("kind", "code").agg(
-        F.min("base_cost").cast("double").alias("low"),
-        F.percentile_approx(F.col("base_cost").cast("double"), 0.5, 1000).alias("mode"),
-        F.max("base_cost").cast("double").alias("high"))
-
-
 def price_entries(entries: DataFrame, ranges: DataFrame, factors: DataFrame | None = None,
                   seed: int = 42) -> DataFrame:
     """Draw a price per entry from its code's triangular cost range, scaled by
     the patient's regional factor (1 when unknown); codes without a range
     take the default of their kind, other kinds cost 0."""
-    x = entries.join(ranges, ["kind", "code"], "left")
+    bounds = [F.col(c).cast("double").alias(c) for c in ("low", "mode", "high")]
+    x = entries.join(ranges.select("kind", "code", *bounds), ["kind", "code"], "left")
     if factors is not None:
-        x = x.join(F.broadcast(factors.select("region", "factor")), "region", "left")
+        x = x.join(factors.select("region", "factor"), "region", "left")
     else:
         x = x.withColumn("factor", F.lit(None).cast("double"))
     default = F.lit(0.0)
@@ -226,7 +219,7 @@ def claim_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
 def price_entries_job(spark: SparkSession, folder: str) -> DataFrame:
     entries = clinical_entries(*read_tables(spark, folder, "encounters", "procedures", "medications",
                                             "patients"))
-    return price_entries(entries, cost_ranges(entries))
+    return price_entries(entries, *read_tables(spark, folder, "cost_ranges", "region_factors"))
 
 
 def assign_payer_job(spark: SparkSession, folder: str) -> DataFrame:

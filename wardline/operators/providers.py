@@ -1,4 +1,4 @@
-"""Provider assignment by distance with a doubling search radius."""
+"""Provider assignment by distance or quality with a doubling search radius."""
 
 from __future__ import annotations
 
@@ -12,10 +12,9 @@ from wardline.sources.tables import read_tables
 RADII = tuple(0.125 * 2 ** k for k in range(9))
 
 
-def assign_nearest_provider(patients: DataFrame, providers: DataFrame,
-                            service: str = "emergency") -> DataFrame:
-    """The nearest eligible provider of ``service`` per patient and the
-    smallest search radius that contains it.
+def eligible_in_reach(patients: DataFrame, providers: DataFrame, service: str) -> DataFrame:
+    """The eligible providers of ``service`` within each search radius of each
+    patient: Id, level, radius, provider_id, quality and distance.
 
     Veterans' sites serve veterans only and indigenous health sites serve
     indigenous patients only. Distances are planar in degrees. For each
@@ -23,18 +22,17 @@ def assign_nearest_provider(patients: DataFrame, providers: DataFrame,
     3 x 3 cells around its own, which cover every point within ``r``, so the
     search is an equi-join on (radius, cell) against the provider directory
     (a fixed-size reference table, broadcast) instead of a pairing of every
-    patient with every provider. The nearest candidate of the smallest radius
-    with any candidate is the answer.
+    patient with every provider.
     """
     levels = F.sequence(F.lit(0), F.lit(len(RADII) - 1))
     prov = (providers.where(F.array_contains("services", service))
-            .select("provider_id", "kind", F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
+            .select("provider_id", "kind", "quality", F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
             .withColumn("level", F.explode(levels))
             .withColumn("radius", F.lit(RADII[0]) * F.pow(F.lit(2.0), F.col("level"))))
     prov_cells = F.broadcast(
-        prov.select("provider_id", "kind", "_plat", "_plon", "level", "radius",
-                F.floor(F.col("_plat") / F.col("radius")).alias("_cx"),
-                F.floor(F.col("_plon") / F.col("radius")).alias("_cy")))
+        prov.select("provider_id", "kind", "quality", "_plat", "_plon", "level", "radius",
+                    F.floor(F.col("_plat") / F.col("radius")).alias("_cx"),
+                    F.floor(F.col("_plon") / F.col("radius")).alias("_cy")))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     probes = (patients.select("Id", "LAT", "LON", "VETERAN", norm_lower("RACE").alias("_race"))
@@ -47,10 +45,17 @@ def assign_nearest_provider(patients: DataFrame, providers: DataFrame,
     dist = F.sqrt((F.col("_plat") - F.col("LAT")) ** 2 + (F.col("_plon") - F.col("LON")) ** 2)
     eligible = ((F.col("kind") != "veterans") | F.coalesce(F.col("VETERAN"), F.lit(False))) & (
         (F.col("kind") != "indigenous") | F.coalesce(F.col("_race") == "indigenous", F.lit(False)))
-    hits = (probes.join(prov_cells, ["level", "_cx", "_cy"], "inner")
+    return (probes.join(prov_cells, ["level", "_cx", "_cy"], "inner")
             .where(eligible).withColumn("distance", dist)
-            .where(F.col("distance") <= F.col("radius")))
-    best = hits.groupBy("Id").agg(F.min_by(
+            .where(F.col("distance") <= F.col("radius"))
+            .select("Id", "level", "radius", "provider_id", "quality", "distance"))
+
+
+def assign_nearest_provider(patients: DataFrame, providers: DataFrame,
+                            service: str = "emergency") -> DataFrame:
+    """The nearest eligible provider of ``service`` per patient and the
+    smallest search radius that contains it."""
+    best = eligible_in_reach(patients, providers, service).groupBy("Id").agg(F.min_by(
         F.struct("provider_id", "distance", "radius"),
         F.struct("level", "distance", "provider_id")).alias("_b"))
     return (patients.select("Id").join(best, "Id", "left")
@@ -73,5 +78,38 @@ FROM patients p LEFT JOIN b ON b.Id = p.Id AND b.rn = 1
 """
 
 
+def assign_best_provider(patients: DataFrame, providers: DataFrame, service: str = "wellness") -> DataFrame:
+    """The best-rated eligible provider of ``service`` within the smallest
+    search radius that has any; unrated ones come last, the nearer one wins a tie."""
+    unrated_last = F.coalesce(-F.col("quality"), F.lit(1.0)).alias("rank")
+    best = eligible_in_reach(patients, providers, service).groupBy("Id").agg(F.min_by(
+        F.struct("provider_id", "quality", "distance", "radius"),
+        F.struct("level", unrated_last, "distance", "provider_id")).alias("_b"))
+    return patients.select("Id").join(best, "Id", "left").select("Id", "_b.*")
+
+
+ASSIGN_BEST_PROVIDER_SQL = """
+WITH c AS (
+  SELECT p.Id, v.provider_id, v.quality, sqrt((v.lat - p.LAT) ^ 2 + (v.lon - p.LON) ^ 2) AS distance
+  FROM patients p, providers v
+  WHERE list_contains(v.services, 'wellness')
+    AND (v.kind <> 'veterans' OR coalesce(p.VETERAN, false))
+    AND (v.kind <> 'indigenous' OR coalesce(lower(trim(p.RACE)) = 'indigenous', false))),
+reach AS (
+  SELECT Id, min(radius) AS radius
+  FROM (SELECT Id, min(distance) AS nearest FROM c GROUP BY Id),
+       (SELECT 0.125 * pow(2, k) AS radius FROM range(9) t(k)) WHERE radius >= nearest GROUP BY Id),
+b AS (
+  SELECT c.*, reach.radius,
+         row_number() OVER (PARTITION BY c.Id ORDER BY quality DESC NULLS LAST, distance, provider_id) AS place
+  FROM c JOIN reach ON reach.Id = c.Id AND c.distance <= reach.radius)
+SELECT p.Id, b.provider_id, b.quality, b.distance, b.radius FROM patients p LEFT JOIN b ON b.Id = p.Id AND b.place = 1
+"""
+
+
 def assign_nearest_provider_job(spark: SparkSession, folder: str) -> DataFrame:
     return assign_nearest_provider(*read_tables(spark, folder, "patients", "providers"))
+
+
+def assign_best_provider_job(spark: SparkSession, folder: str) -> DataFrame:
+    return assign_best_provider(*read_tables(spark, folder, "patients", "providers"))

@@ -37,6 +37,13 @@ SCHEMAS: dict[str, str] = {
     "enrolments": (
         "enrol_id bigint, PATIENT string, PAYER string, SECONDARY_PAYER string, "
         "START timestamp, OWNERSHIP string, MEMBERID string"),
+    "symptoms": (
+        "PATIENT string, CONDITION string, SYMPTOM string, SEVERITY int, "
+        "ONSET timestamp, RESOLVED timestamp"),
+    "cost_ranges": (
+        "code string, kind string, low decimal(18,2), mode decimal(18,2), "
+        "high decimal(18,2)"),
+    "region_factors": "region string, factor double",
     "payers": (
         "payer_id string, name string, ownership string, deductible decimal(18,2), "
         "default_coinsurance double, default_copay decimal(18,2), "
@@ -58,7 +65,7 @@ SCHEMAS: dict[str, str] = {
 
 # Tables whose size is fixed by configuration rather than by the population;
 # joins may broadcast them.
-SMALL_TABLES = frozenset({"payers", "providers"})
+SMALL_TABLES = frozenset({"payers", "providers", "cost_ranges", "region_factors"})
 
 
 def table_path(folder: str, name: str) -> str:

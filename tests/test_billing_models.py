@@ -51,6 +51,27 @@ def test_trim_history(spark, sf_dir):
     assert counts["encounters"] > 0
 
 
+def test_trimmed_records_keep_deaths_and_reopen_stops(spark):
+    # Made-up records for the test: all starts lie before the last ten years.
+    old, later = dt.datetime(2010, 1, 1), dt.datetime(2027, 6, 1)
+    visits = spark.createDataFrame(
+        [("death", old, old, "308646001"), ("gone", old, old, "1"), ("long", old, later, "1")],
+        "Id string, START timestamp, STOP timestamp, CODE string")
+    spans = "ENCOUNTER string, START timestamp, STOP timestamp"
+    got = bl.trim_history({
+        "encounters": visits,
+        "conditions": spark.createDataFrame([("long", old.date(), later.date()), ("gone", old.date(), old.date())],
+                                            "ENCOUNTER string, START date, STOP date"),
+        "medications": spark.createDataFrame([("long", old, later)], spans),
+        "procedures": spark.createDataFrame([("gone", old, None)], spans),
+        "observations": spark.createDataFrame([("death", old), ("gone", old)], "ENCOUNTER string, DATE timestamp")})
+    assert {(r.Id, r.STOP) for r in got["encounters"].collect()} == {("death", old), ("long", None)}
+    for name in ("conditions", "medications"):
+        assert [(r.ENCOUNTER, r.STOP) for r in got[name].collect()] == [("long", None)]
+    assert [r.ENCOUNTER for r in got["observations"].collect()] == ["death"]
+    assert got["procedures"].isEmpty()
+
+
 def test_return_model_laws(spark, sf_dir):
     enc = spark.read.parquet(f"{sf_dir}/encounters.parquet")
     obs = spark.read.parquet(f"{sf_dir}/observations.parquet")

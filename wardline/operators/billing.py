@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import completed_years, midnight_utc, norm_lower
 from wardline.operators.claims import MONEY, ClaimsRun
+from wardline.operators.selections import DEATH_CERTIFICATION_CODE
 from wardline.sources.tables import read_tables
 
 AS_OF = "2026-12-01 00:00:00"
@@ -171,40 +174,41 @@ def assign_payer(patients: DataFrame, payers: DataFrame, encounters: DataFrame,
 def trim_history(tables: dict[str, DataFrame], years: int = 10, end: str = AS_OF) -> dict[str, DataFrame]:
     """Keep the last ``years`` of each record plus what is still active.
 
-    An entry survives when it started in ``(cutoff, end]`` or stops after
-    the cutoff; open conditions and medications always survive. An
-    encounter also survives when one of its entries does. Procedures and
-    medications of removed encounters are dropped with them. Stops after
-    ``end`` are reopened (set to null) unless the entry started in range.
+    An entry survives when it started in ``(cutoff, end]`` or stopped after
+    the cutoff; open conditions and medications always survive, and so do
+    death certifications up to ``end`` with their observations. An encounter
+    also survives when one of its entries does. Procedures and medications of
+    removed encounters are dropped with them. An entry from outside the range
+    that stops after ``end`` is still active then, so its stop becomes null.
     """
     t = F.lit(end).cast("timestamp")
     cutoff = t - F.make_dt_interval(F.lit(365 * years))
 
-    def keep(df, start, stop=None, open_ok=False, dates=False):
-        def ts(c):
-            return midnight_utc(c) if dates else F.col(c)
-        s = ts(start)
-        cond = (s > cutoff) & (s <= t)
-        if stop:
-            cond = cond | F.coalesce(ts(stop) > cutoff, F.lit(False))
-            if open_ok:
-                cond = cond | F.col(stop).isNull()
-        return df.where(cond)
-
-    conds = keep(tables["conditions"], "START", "STOP", open_ok=True, dates=True)
-    meds = keep(tables["medications"], "START", "STOP", open_ok=True)
-    procs = keep(tables["procedures"], "START", "STOP")
-    obs = keep(tables["observations"], "DATE")
-    enc = tables["encounters"]
-    children = (conds.select(F.col("ENCOUNTER").alias("Id")).unionByName(meds.select(F.col("ENCOUNTER").alias("Id")))
-                .unionByName(procs.select(F.col("ENCOUNTER").alias("Id")))
-                .unionByName(obs.select(F.col("ENCOUNTER").alias("Id"))).distinct())
-    kept_enc = keep(enc, "START", "STOP").unionByName(enc.join(children, "Id", "left_semi")).distinct()
-    ids = kept_enc.select(F.col("Id").alias("ENCOUNTER"))
-    reopen = F.when((F.col("STOP") > t) & (F.col("START") <= cutoff), F.lit(None)).otherwise(F.col("STOP"))
-    return {"encounters": kept_enc,
+    def keep(df: DataFrame, start: str, always: Column) -> DataFrame:
+        began = F.col(start).cast("timestamp")
+        recent = (began > cutoff) & (began <= t)
+        if "STOP" not in df.columns:
+            return df.where(recent | always)
+        stopped = F.col("STOP").cast("timestamp")
+        active = F.coalesce((stopped > t) & ~recent, F.lit(False))
+        return df.where(recent | always | F.coalesce(stopped > cutoff, F.lit(False))).withColumn(
+            "STOP", F.when(~active, F.col("STOP")))
+
+    enc, obs = tables["encounters"], tables["observations"]
+    certifies = F.coalesce(F.col("CODE") == DEATH_CERTIFICATION_CODE, F.lit(False)) & (F.col("START") <= t)
+    certified = enc.where(certifies).select(F.col("Id").alias("ENCOUNTER"), F.lit(True).alias("_death")).distinct()
+    no_stop = F.col("STOP").isNull()
+    conds = keep(tables["conditions"], "START", no_stop)
+    meds = keep(tables["medications"], "START", no_stop)
+    procs = keep(tables["procedures"], "START", F.lit(False))
+    obs = keep(obs.join(certified, "ENCOUNTER", "left"), "DATE", F.col("_death").isNotNull()).select(*obs.columns)
+    used = reduce(DataFrame.union, [df.select("ENCOUNTER") for df in (conds, meds, procs, obs)]).distinct().select(
+        F.col("ENCOUNTER").alias("Id"), F.lit(True).alias("_used"))
+    kept = keep(enc.join(used, "Id", "left"), "START", F.col("_used").isNotNull() | certifies).select(*enc.columns)
+    ids = kept.select(F.col("Id").alias("ENCOUNTER"))
+    return {"encounters": kept,
             "conditions": conds,
-            "medications": meds.join(ids, "ENCOUNTER", "left_semi").withColumn("STOP", reopen),
+            "medications": meds.join(ids, "ENCOUNTER", "left_semi"),
             "procedures": procs.join(ids, "ENCOUNTER", "left_semi"),
             "observations": obs}
 

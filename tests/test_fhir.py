@@ -101,6 +101,15 @@ def test_validate_ndjson(spark, sf_dir):
     assert got == sorted(want)
 
 
+def test_ndjson_summary_names_every_file(spark):
+    # Made-up files for the test: one clean, one with a bad line, one blank.
+    files = spark.createDataFrame(
+        [("a", "a.ndjson", bytearray(b'{"id": 1}\n')), ("b", "b.ndjson", bytearray(b'{"id": 1}\nnot json\n')),
+         ("c", "c.ndjson", bytearray(b"\n\n"))], "path string, file_name string, content binary")
+    got = fhir.ndjson_file_summary(files, fhir.ndjson_lines(files)).collect()
+    assert sorted((r.path, r.bad_lines, r.checked_lines) for r in got) == [("a", 0, 1), ("b", 1, 2), ("c", 0, 0)]
+
+
 def test_flatten_observation_values(spark, sf_dir):
     df = fhir.flatten_observations_job(spark, sf_dir)
     numeric = df.where(F.col("type") == "numeric").select("value").collect()

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import strip_reference, utc_timestamp
 from wardline.functions.json import file_lines, json_kind, string_at
+from wardline.session import new_run_dir
+from wardline.sources.snapshots import publish_snapshot
 from wardline.sources.tables import read_table
 
 SKIPPED_BUNDLE_PREFIXES = ("practitioner", "hospital")
@@ -346,12 +348,11 @@ def normalize_codes(pairs: DataFrame) -> DataFrame:
                     .alias("system_uri"))
 
 
-def validate_ndjson(lines: DataFrame, report: int = 5) -> DataFrame:
+def validate_ndjson(lines: DataFrame, totals: DataFrame, report: int = 5) -> DataFrame:
     """The first ``report`` bad lines per file (not UTF-8, or not exactly one
-    strict JSON value) with per-file totals of bad and checked lines."""
+    strict JSON value) with the file's ``totals`` of bad and checked lines."""
     flagged = lines.withColumn(
         "error", F.when(~F.col("utf8_ok"), "utf8").when(F.col("kind").isNull(), "json"))
-    totals = ndjson_file_summary(flagged)
     bad = flagged.where(F.col("error").isNotNull())
     from wardline.functions.ranking import sequence_within
     firsts = sequence_within(bad.select("path", "line_no", "error", "head"), ["path"], ["line_no"],
@@ -360,14 +361,12 @@ def validate_ndjson(lines: DataFrame, report: int = 5) -> DataFrame:
         "path", "line_no", "error", "head", "bad_lines", "checked_lines")
 
 
-def ndjson_file_summary(flagged: DataFrame) -> DataFrame:
-    """Per NDJSON file: checked (non-blank) lines and bad lines, files
-    without bad lines included."""
-    if "error" not in flagged.columns:
-        flagged = flagged.withColumn(
-            "error", F.when(~F.col("utf8_ok"), "utf8").when(F.col("kind").isNull(), "json"))
-    return flagged.groupBy("path").agg(F.count_if(F.col("error").isNotNull()).alias("bad_lines"),
-                                       F.count(F.lit(1)).alias("checked_lines"))
+def ndjson_file_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per NDJSON file: bad lines and checked (non-blank) lines, both 0 for a
+    file without lines."""
+    bad = ~F.col("utf8_ok") | F.col("kind").isNull()
+    counted = lines.groupBy("path").agg(F.count_if(bad).alias("bad_lines"), F.count(F.lit(1)).alias("checked_lines"))
+    return files.select("path").join(counted, "path", "left").fillna(0)
 
 
 # Jobs over a folder of tables --------------------------------------------
@@ -416,4 +415,9 @@ def normalize_codes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_ndjson_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return validate_ndjson(ndjson_lines(_raw(spark, folder)))
+    """List bad lines and publish the totals of every file as ``file_summary``."""
+    files = ndjson_files(_raw(spark, folder))
+    lines = file_lines(files)
+    totals = publish_snapshot(ndjson_file_summary(files, lines), new_run_dir(spark, "ndjson_validation"),
+                              "file_summary")
+    return validate_ndjson(lines, totals)

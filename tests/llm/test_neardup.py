@@ -55,6 +55,15 @@ def test_groups_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_links_hold_when_signatures_differ_much(spark):
+    rng = random.Random(1831)       # gives a pair that differs in 32 of 80 parts
+    text = sentence(rng, 150)
+    docs = spark.createDataFrame([(1, text), (2, edited(rng, text, 5))], "doc_id long, text string")
+    one, two = (r.signature for r in neardup.describe_documents(docs).orderBy("doc_id").collect())
+    assert sum(x != y for x, y in zip(one, two)) == 32
+    assert {r.doc_id: r.component_id for r in neardup.near_duplicates(docs).collect()} == {1: 1, 2: 1}
+
+
 def test_sketches_never_rule_out_a_link(spark):
     rng = random.Random(3)
     base = sentence(rng, 150)

@@ -5,8 +5,9 @@ of 16 bits, each taken from the smallest value of the set under one hash
 function; two documents differ in a part with the chance that their sets
 differ. Signatures are cut into 16 chunks of 5 parts. If two signatures
 differ in at most 31 parts, some chunk differs in at most one, so both
-documents meet under a key made of that chunk without that part. Every
-candidate is confirmed on the full sets.
+documents meet under a key made of that chunk without that part; most pairs
+that differ in a few more parts meet as well. Signatures only bring pairs
+together: every candidate is confirmed on the full sets.
 
 Many candidates fall just short. To tell them apart before their sets are
 read, each set also has a parity sketch: 1024 bits, each flipped once for every
@@ -33,7 +34,6 @@ RUN = 5
 CHUNKS = 16
 CHUNK_PARTS = 5
 PARTS = CHUNKS * CHUNK_PARTS
-MOST_DIFFERENT = 2 * CHUNKS - 1
 PARITY_LONGS = 16
 
 _random = np.random.default_rng(11)
@@ -111,16 +111,13 @@ def _may_link(n_a: Column, n_b: Column, parity_a: Column, parity_b: Column) -> C
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) with similarity 0.75 or more, decided on full sets.
-    Pairs whose signatures or sketches differ too much are left out before."""
+    Pairs whose sizes or sketches rule that out are left out before."""
     near = pairs
     for side in "ab":
         near = near.join(classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                        F.col("signature").alias(f"s_{side}"),
                                         F.col("parity").alias(f"p_{side}")), side)
-    different = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x != y), lambda x: x))
     near = near.where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * 75)
-                      & _may_link(*map(F.col, ("n_a", "n_b", "p_a", "p_b")))
-                      & (different <= MOST_DIFFERENT)).drop("s_a", "s_b", "p_a", "p_b")
+                      & _may_link(*map(F.col, ("n_a", "n_b", "p_a", "p_b")))).drop("p_a", "p_b")
     for side in "ab":
         near = near.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"s_{side}")), side)
     shared = F.size(F.array_intersect("s_a", "s_b"))

@@ -29,6 +29,31 @@ def test_pages_without_marks_are_told_by_words_and_links():
     assert html_text.main_text(PLAIN).split("\n") == ["A quiet morning", LONG, LONG, "So it goes.", LONG]
 
 
+def test_text_survives_frames_with_names_of_side_parts():
+    body = PLAIN.partition("<body>")[2].partition("</body>")[0]
+    want = html_text.main_text(PLAIN)
+    side = f'<div class="comments"><p>{LONG}</p></div>'
+    for start, end in (('<div class="layout has-sidebar">', "</div>"), ("<form action=/>", "</form>"),
+                       ('<form><div class="search-page">', "</div></form>")):
+        assert html_text.main_text(f"<body>{start}{body}{side}{end}</body>") == want
+    framed = f'<main class="has-sidebar"><article><h1>Boats</h1><p>{LONG}</p></article></main>'
+    assert html_text.main_text(framed) == f"Boats\n{LONG}"
+
+
+def test_long_text_survives_a_side_part_unless_there_is_an_article():
+    text = " ".join([LONG] * 4)
+    parts = "".join(f'<div class="notice"><p>{text}</p><p>{LONG}</p></div>' for _ in range(3))
+    assert html_text.main_text(parts) == "\n".join([text] * 3)
+    assert html_text.main_text(f"<article>{LONG}</article>{parts}") == LONG
+    assert html_text.main_text(f"<div hidden>{text}</div>") == ""
+
+
+def test_articles_keep_linked_headings_but_no_lists_of_links():
+    links = "".join(f"<li><a href=/{i}>More about boats</a></li>" for i in range(4))
+    page = f"<nav>{links}</nav><article><h1><a href=/>Boats</a></h1><p>{LONG}</p><ul>{links}</ul><p>{LONG}</p></article>"
+    assert html_text.main_text(page).split("\n") == ["Boats", LONG, LONG]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, None, "<article><p>a < b<p>c"), (5, "u", "<!-- x"),
             (6, "u", "<article>" + f"<p>{LONG}</p>" * 3000), (None, None, "<main>x</main>"), (2, "u", "")]

@@ -1,10 +1,10 @@
 """Main text of web pages from flat text blocks.
 
 A page is read as a flat row of text blocks. Each block is described by its
-word count and link density, those of the blocks before and after it, and by
-whether the page marks its surroundings as article or as something else. A
-decision tree, grown from a small labelled table, tells main text from the
-rest.
+word count and link density and those of the blocks before and after it.
+Decision trees, grown from small labelled tables, tell main text from the
+rest: one for blocks that the page marks as article, one for blocks that it
+marks as something else, and one for those without a mark.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ OUTSIDE_NAMES = frozenset(
     "cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
     "notification pager pagination popup promo promotion recommended related replies reply respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
-MARKED, PLAIN, OTHER = 1, 0, -1
+MARKED, PLAIN, OTHER, UNSEEN = 1, 0, -1, -2
 
 # Labelled blocks of pages without marks: words and link density of the
 # previous, the own and the next block, and whether it is main text. 0 words
@@ -77,6 +77,46 @@ LABELLED = """
 5 1.0  35 0.1   5 1.0  1
 """
 
+# Within an article short lines count too, and so do linked headings; lists of
+# links do not.
+LABELLED_MARKED = """
+0 0.0   1 0.0   0 0.0  1
+3 1.0   1 0.0   3 1.0  1
+5 1.0  30 0.1   5 1.0  1
+45 0.0  3 0.0  18 0.0  1
+18 0.0 20 0.5  18 0.0  1
+4 1.0  12 0.4   4 1.0  1
+30 0.0  6 0.5   0 0.0  1
+0 0.0   1 1.0  45 0.0  1
+0 0.0  12 1.0   3 1.0  1
+0 0.0   4 1.0   4 1.0  1
+45 0.0  1 1.0  45 0.0  1
+4 0.0   4 1.0   4 0.0  1
+20 0.0 12 1.0   0 0.0  1
+3 1.0   1 1.0   3 1.0  0
+4 1.0  12 1.0   0 0.0  0
+20 1.0  4 1.0  45 0.0  0
+45 0.0  1 1.0   4 1.0  0
+4 0.0  12 1.0  45 1.0  0
+20 0.0  4 0.9   3 1.0  0
+"""
+
+# Names such as "notice" or "share" may also stand around real text, which is
+# longer than what such places hold otherwise.
+LABELLED_OTHER = """
+0 0.0   4 1.0   3 1.0  0
+3 1.0   6 0.0   3 1.0  0
+4 0.0  21 0.0   4 0.0  0
+21 0.0 35 0.0  21 0.0  0
+60 0.0  8 0.0  60 0.0  0
+5 0.0  70 0.8   5 0.0  0
+60 0.0 90 0.6  60 0.0  0
+4 0.0  50 0.0   4 0.0  1
+60 0.0 60 0.1  60 0.0  1
+0 0.0  90 0.0   0 0.0  1
+5 1.0  70 0.2   5 1.0  1
+"""
+
 
 class Node(NamedTuple):
     feature: int
@@ -103,14 +143,12 @@ def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> Node | bool:
     return Node(feature, limit, grow(rows[low], labels[low], depth - 1), grow(rows[~low], labels[~low], depth - 1))
 
 
-@lru_cache(maxsize=1)
-def block_tree() -> Node | bool:
-    """The tree of the labelled table. Blocks like those are main text wherever a
-    page marks its article, and never where it marks something else."""
-    plain = np.array([line.split() for line in LABELLED.strip().splitlines()], float)
-    sizes, labels = plain[:, :-1], plain[:, -1]
-    rows = np.vstack([np.column_stack([sizes, np.full(len(sizes), mark)]) for mark in (PLAIN, MARKED, OTHER)])
-    return grow(rows, np.concatenate([labels, np.ones(len(labels)), np.zeros(len(labels))]))
+@lru_cache(maxsize=3)
+def block_tree(mark: int) -> Node | bool:
+    """The tree for blocks whose surroundings have this mark."""
+    table = {MARKED: LABELLED_MARKED, PLAIN: LABELLED, OTHER: LABELLED_OTHER}[mark]
+    rows = np.array([line.split() for line in table.strip().splitlines()], float)
+    return grow(rows[:, :-1], rows[:, -1])
 
 
 def decide(tree: Node | bool, row: tuple) -> bool:
@@ -119,36 +157,44 @@ def decide(tree: Node | bool, row: tuple) -> bool:
     return tree
 
 
-def _marking(tag: str, attributes: str, around: int, seen_article: bool) -> int:
-    """How a tag marks what it holds: the surroundings' mark if it says nothing."""
+def _marking(tag: str, attributes: str, around: int, seen_article: bool, frame: bool) -> int:
+    """How a tag marks what it holds: the surroundings' mark if it says nothing.
+    A frame of the whole page is never a mere side part of it."""
     names = {w for found in NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(found).lower())}
     if tag in ("html", "body"):
         return around
     if HIDDEN.search(attributes):
-        return OTHER
+        return UNSEEN
     outside = names & OUTSIDE_NAMES
     if around == MARKED:            # an article has headers of its own
         outside = outside - {"header"}
         tag = "" if tag == "header" else tag
-    if outside or tag in OUTSIDE:
-        return OTHER
-    if tag == "main" or "main" in names or (tag == "article" and not (seen_article and around == OTHER)):
+    if (outside or tag in OUTSIDE) and not frame:
+        return min(around, OTHER)
+    if tag == "main" or "main" in names or (tag == "article" and not (seen_article and around <= OTHER)):
         return MARKED
     return around
 
 
-def text_blocks(html: str) -> Iterator[tuple[str, float, int]]:
-    """The text, link density and surroundings of each block of a page."""
-    stack: list[tuple[str, int]] = []
+def text_blocks(html: str, parents: list[int], frames: frozenset[int] = frozenset()
+                ) -> Iterator[tuple[str, float, int, int]]:
+    """The text, link density, surroundings' mark and element of each block.
+
+    Elements are numbered from 1 in page order, 0 is the page. The empty list
+    ``parents`` is filled with the parent of each. ``frames`` names elements
+    that hold the page as a whole.
+    """
+    stack: list[tuple[str, int, int]] = []
+    parents.append(0)
     parts: list[str] = []
     linked: list[str] = []
     links, seen_article = 0, False
 
-    def block() -> Iterator[tuple[str, float, int]]:
+    def block() -> Iterator[tuple[str, float, int, int]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             link_words = len(unescape("".join(linked)).split())
-            yield text, min(1.0, link_words / len(text.split())), stack[-1][1] if stack else PLAIN
+            yield text, min(1.0, link_words / len(text.split())), *(stack[-1][1:] if stack else (PLAIN, 0))
         parts.clear()
         linked.clear()
 
@@ -168,23 +214,49 @@ def text_blocks(html: str) -> Iterator[tuple[str, float, int]]:
             yield from block()
             if not closing:
                 if tag not in EMPTY:
-                    around = stack[-1][1] if stack else PLAIN
-                    stack.append((tag, _marking(tag, attributes, around, seen_article)))
+                    around, parent = stack[-1][1:] if stack else (PLAIN, 0)
+                    number = len(parents)
+                    parents.append(parent)
+                    stack.append((tag, _marking(tag, attributes, around, seen_article, number in frames), number))
                     seen_article |= tag in ("article", "main")
-            elif any(open_tag == tag for open_tag, _ in stack):
+            elif any(entry[0] == tag for entry in stack):
                 while stack.pop()[0] != tag:
                     pass
             links = 0
     yield from block()
 
 
+def _frames(blocks: list[tuple[str, float, int, int]], parents: list[int]) -> frozenset[int]:
+    """The elements that hold more than half of the page's words outside links."""
+    words = [0.0] * len(parents)
+    for text, density, _, element in blocks:
+        words[element] += len(text.split()) * (1 - density)
+    for element in range(len(parents) - 1, 0, -1):
+        words[parents[element]] += words[element]
+    return frozenset(i for i, held in enumerate(words) if 2 * held > words[0])
+
+
 def main_text(html: str) -> str:
-    """The main text of a page, one line per block."""
-    blocks = list(text_blocks(html))
-    sizes = [(0, 0.0), *[(len(text.split()), density) for text, density, _ in blocks], (0, 0.0)]
-    tree = block_tree()
-    return "\n".join(text for i, (text, _, mark) in enumerate(blocks)
-                     if decide(tree, (*sizes[i], *sizes[i + 1], *sizes[i + 2], mark)))
+    """The main text of a page, one line per block.
+
+    If a page marks an article, nothing that it marks as something else counts.
+    Otherwise such marks are ignored on elements that frame the whole page.
+    """
+    parents: list[int] = []
+    blocks = list(text_blocks(html, parents))
+    marks = {mark for _, _, mark, _ in blocks}
+    if MARKED not in marks and OTHER in marks:
+        blocks = list(text_blocks(html, [], _frames(blocks, parents)))
+        marks = {mark for _, _, mark, _ in blocks}
+    left_out = {UNSEEN, OTHER} if MARKED in marks else {UNSEEN}
+    sizes = [(len(text.split()), density) for text, density, _, _ in blocks]
+
+    def near(i: int, mark: int) -> tuple[int, float]:
+        """The size of a neighbour. What surrounds an article is no neighbour of its text."""
+        inside = 0 <= i < len(blocks) and (mark != MARKED or blocks[i][2] == MARKED)
+        return sizes[i] if inside else (0, 0.0)
+    return "\n".join(text for i, (text, _, mark, _) in enumerate(blocks) if mark not in left_out
+                     and decide(block_tree(mark), (*near(i - 1, mark), *sizes[i], *near(i + 1, mark))))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

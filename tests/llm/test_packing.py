@@ -39,6 +39,30 @@ def test_pieces_hold_all_ids_in_few_sequences(spark, monkeypatch):
     assert len(sequences) <= 1.05 * sum(r.length for r in out) / 1024 + 1
 
 
+def test_no_group_outgrows_its_limit_when_little_fits_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_ITEMS", 40)
+    rounds, saved = [], packing.saved
+
+    def counted(df, job):
+        out = saved(df, job)
+        rounds.append(out.count())
+        return out
+    monkeypatch.setattr(packing, "saved", counted)
+    sizes = [520 + i % 480 for i in range(400)] + [30] * 20
+    items = spark.createDataFrame(list(enumerate(sizes)), "id long, size long")
+    places = packing.pack(items).collect()
+    assert len(places) == 420 and len({r.sequence_id for r in places}) == 400
+    assert rounds[0] == 420 and all(n <= 40 for n in rounds[1:])
+
+
+def test_leftovers_of_groups_are_combined(spark):
+    sizes = [1000] * 3000 + [700] * 5000 + [600, 650] + [300] * 3 + [500]
+    left, most = packing.still_open(spark.createDataFrame(list(enumerate(sizes)), "id long, size long"), 1024)
+    assert sorted(r.size for r in left.collect()) == [300, 300, 300, 500, 600, 650, 700, 700] and most == 8
+    full = spark.createDataFrame([(1, 600), (2, 513)], "id long, size long")
+    assert packing.still_open(full, 1024)[1] == 0
+
+
 def test_best_fit_takes_the_tightest_room():
     assert packing.best_fit([6, 5, 4, 3, 2], 10) == ([0, 1, 0, 1, 1], [0, 0, 6, 5, 8])
 

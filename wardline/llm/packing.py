@@ -1,9 +1,10 @@
 """Best-fit packing of tokenised documents into sequences of fixed length.
 
 Pieces are dealt to groups that one task can hold. Each group packs its
-pieces by best fit, largest first. Nearly full sequences are done; the others
-go on as items of their own into fewer groups, which pack them together by
-the same rule, until one group is left.
+pieces by best fit, largest first. That leaves at most one sequence per group
+that is no more than half full, and two fuller ones never fit together. So
+only these few and as many of the emptiest others can still gain: they go on
+as items of their own into new groups, until one group holds them all.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from wardline.sources.tables import read_table
 LENGTH = 1024
 END_ID = 2
 GROUP_ITEMS = 50_000        # items that one task packs at a time
-MERGED_GROUPS = 8           # groups whose open sequences meet in the next round
-NEARLY_FULL = 0.99
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -100,6 +99,31 @@ def best_fit(sizes: list[int], length: int) -> tuple[list[int], list[int]]:
     return owner, place
 
 
+def still_open(sequences: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """The sequences (id, size) that can still be combined, and their number at most.
+
+    Every combination needs one that is at most half full. Fuller ones take part
+    if the smallest sequence fits in, and no more of them than there are half
+    full ones: the emptiest, since what fits into another fits into these.
+    """
+    counts = dict(sequences.groupBy("size").count().collect())      # at most ``length`` rows
+    half_full = sum(n for size, n in counts.items() if 2 * size <= length)
+    if not half_full:
+        return sequences.where("false"), 0
+    missing, last, share = half_full, length, 1.0
+    for size in sorted(s for s in counts if length < 2 * s <= 2 * (length - min(counts))):
+        if counts[size] >= missing:
+            last, share = size, (2 * missing + 1000) / counts[size]
+            break
+        missing -= counts[size]
+    # Of many equally full ones, a part chosen by hash is enough to take from.
+    some = F.pmod(F.xxhash64("id", F.lit("share")), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
+    fuller = sequences.where((F.col("size") * 2 > length) & (F.col("size") <= length - min(counts))
+                             & ((F.col("size") < last) | ((F.col("size") == last) & some)))
+    return sequences.where(F.col("size") * 2 <= length).union(
+        fuller.orderBy("size", "id").limit(half_full)), 2 * half_full
+
+
 def pack(items: DataFrame, length: int = LENGTH) -> DataFrame:
     """Pack items (id unique, size at most ``length``) into sequences: adds
     sequence_id and offset, gapless from 0 in every sequence."""
@@ -113,17 +137,17 @@ def pack(items: DataFrame, length: int = LENGTH) -> DataFrame:
 
     placed = items.withColumns({"sequence_id": F.col("id"), "offset": F.lit(0).cast("long")})
     level = items.where(F.col("size") < length).select("id", F.col("size").cast("long"))
-    groups = -(-level.count() // GROUP_ITEMS)
-    turn = 0
-    while groups:
+    count, turn = level.count(), 0
+    while count:
+        groups = -(-count // GROUP_ITEMS)
         grouped = level.groupBy(F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(groups)).alias("group"))
         moves = saved(grouped.applyInArrow(fit, "id long, into long, shift long, total long"), "packing")
         placed = placed.join(moves.select(F.col("id").alias("sequence_id"), "into", "shift"), "sequence_id", "left").withColumns(
             {"sequence_id": F.coalesce("into", "sequence_id"),
              "offset": F.col("offset") + F.coalesce("shift", F.lit(0))}).drop("into", "shift")
-        level = moves.where((F.col("id") == F.col("into")) & (F.col("total") < NEARLY_FULL * length)).select(
-            "id", F.col("total").alias("size"))
-        groups, turn = (-(-groups // MERGED_GROUPS) if groups > 1 else 0), turn + 1
+        level, count = still_open(moves.where("id = into").select("id", F.col("total").alias("size")),
+                                  length) if groups > 1 else (level, 0)
+        turn += 1
     return placed
 
 

@@ -106,3 +106,13 @@ def test_fhir_batch_load_rerun(spark, sf_dir):
     b = sorted(st.fhir_batch_load(spark, raw, root).collect())
     assert a == b and len(a) > 0
     assert all(r.patient_id for r in a)
+
+
+def test_one_resource_type_is_spread_over_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(st, "NDJSON_FILE_BYTES", 2000)
+    rows = [(f"b{i % 3}.json", i, "Observation", json.dumps({"id": str(i), "note": "x" * 80})) for i in range(300)]
+    resources = spark.createDataFrame(rows, "path string, entry_index int, resource_type string, resource string")
+    st.write_ndjson(resources, str(tmp_path / "out"))
+    files = list((tmp_path / "out/by_type/resource_type=Observation").glob("*.txt"))
+    assert len(files) > 5 and max(f.stat().st_size for f in files) < 3 * 2000
+    assert sorted(line for f in files for line in f.read_text().splitlines()) == sorted(r[3] for r in rows)

@@ -27,6 +27,8 @@ DEFAULT_STATE = "British Columbia"
 DEFAULT_COUNTRY = "CA"
 POSTAL_PREFIX = "V5"
 
+NDJSON_FILE_BYTES = 16 << 20     # files by type hold about so much at most, since staging reads each as one row
+
 LOADED_SCHEMA = "path string, batch_id string, lines bigint, loaded_at timestamp"
 CONVERTED_SCHEMA = "path string, batch_id string, converted_at timestamp"
 
@@ -95,9 +97,12 @@ def bundle_ingest(raw_files: DataFrame, stamp: str | None = None, places=DEFAULT
 def write_ndjson(resources: DataFrame, folder: str) -> None:
     """Write resources as NDJSON twice: grouped by resource type
     (``by_type/resource_type=<T>/``) and grouped by patient file
-    (``by_patient/``, one file's resources contiguous and in entry order)."""
+    (``by_patient/``, one file's resources contiguous and in entry order).
+    A type is spread over as many files as its size needs."""
+    size = resources.agg(F.sum(F.octet_length("resource").cast("long"))).first()[0] or 0
+    tasks = size // NDJSON_FILE_BYTES + 1
     typed = resources.withColumn("_type", F.coalesce("resource_type", F.lit("Unknown")))
-    (typed.select(F.col("_type").alias("resource_type"), "resource").repartition("resource_type")
+    (typed.repartition(tasks, "path", "entry_index").select(F.col("_type").alias("resource_type"), "resource")
      .write.mode("errorifexists").partitionBy("resource_type").text(f"{folder}/by_type"))
     (resources.repartitionByRange("path", "entry_index").sortWithinPartitions("path", "entry_index")
      .select("resource").write.mode("errorifexists").text(f"{folder}/by_patient"))

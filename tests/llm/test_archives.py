@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 
-from tests.llm.rows import documents
+from tests.llm.rows import documents, sentence
 from wardline.llm import archives
 
 
@@ -37,3 +38,10 @@ def test_short_pages_can_all_be_stored(spark, tmp_path):
     assert {r.page_id: r.record_type for r in got} == {1: "response", 2: "response", 3: "response", 4: "revisit"}
     empty = archives.read_archives(archives.write_archives(pages.where("false"), str(tmp_path / "none")))
     assert empty.count() == 0
+
+
+def test_long_pages_count_for_the_dictionary(spark):
+    rng = random.Random(5)
+    pages = spark.createDataFrame([(sentence(rng, 12000),) for _ in range(40)], "html string")
+    assert pages.where(f"octet_length(html) <= {archives.SAMPLE_PAGE_BYTES}").count() == 0
+    assert archives.build_dictionary(pages)

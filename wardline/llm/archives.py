@@ -29,7 +29,7 @@ from wardline.sources.tables import read_table
 DICTIONARY_FRAME = 0x184D2A5D       # skippable frame that holds the dictionary
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES = 400                  # pages the dictionary is built from
-SAMPLE_PAGE_BYTES = 64 << 10        # longer pages aren't sampled
+SAMPLE_PAGE_BYTES = 64 << 10        # longer pages give their start
 READ_BYTES = 16 << 10
 PAGE_URN = "urn:page:"
 
@@ -40,8 +40,9 @@ def _digest(payload: bytes) -> str:
 
 def build_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from a bounded sample of pages, those of least hash."""
-    html = pages.where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES)).select("html")
-    sample = [r.html.encode() for r in html.orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()]
+    starts = pages.where(F.octet_length("html") > 0).select(
+        F.xxhash64("html").alias("rank"), F.substring(F.encode("html", "UTF-8"), 1, SAMPLE_PAGE_BYTES).alias("start"))
+    sample = [bytes(r.start) for r in starts.orderBy("rank").limit(SAMPLE_PAGES).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes() if len(sample) > 7 else b""
     except zstandard.ZstdError:     # too few or too uniform pages to learn from

@@ -17,7 +17,6 @@ def test_pieces_hold_all_ids_in_few_sequences(spark, monkeypatch):
     rows = documents(300) + documents(300)[:4] + [(9001, "<|endoftext|> 's x", None, None, None)]
     out = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), packing.tokenizer_file()).collect()
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     want = defaultdict(int)
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]

@@ -9,47 +9,22 @@ as items of their own into new groups, until one group holds them all.
 
 from __future__ import annotations
 
-import json
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.columns import saved
+from wardline.llm.tokens import encode_text, tokenizer_file
 from wardline.sources.tables import read_table
 
 LENGTH = 1024
 END_ID = 2
 GROUP_ITEMS = 50_000        # items that one task packs at a time
 
-# How byte-level BPE vocabularies split a text before merging.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-@lru_cache(maxsize=4)
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """Read a byte-level BPE vocabulary in the tokenizers library's JSON form.
-
-    tiktoken gives the same ids several times faster. In the file, printable
-    characters stand for their own byte and code points from 256 on for the
-    other bytes in order; ids follow the order of merges.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    special = {t["content"] for t in content["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i
-             for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
     """Tokenise every whole text and end it with ``end_id``.
@@ -57,13 +32,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_i
     Gives doc_id, piece (from 0), start (ids before it), length and
     ids_crc32. A document longer than ``length`` is cut into full pieces after
     a shorter first one. A null text counts as empty and has the end id alone.
+    Markers such as ``<|endoftext|>`` in a text become their own id.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encode_text(tokenizer, text.as_py() or ""), end_id], "<u4")
                 ends = [*range(len(ids), 0, -length)][::-1]
                 for piece, (start, end) in enumerate(zip([0, *ends], ends)):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
@@ -159,11 +134,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> Dat
     return pieces.join(places, "id").drop("id")
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
-    """A vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all ``documents`` into sequences of at most 1024 tokens."""
     return pack_documents(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file())

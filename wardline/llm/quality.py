@@ -19,6 +19,9 @@ from wardline.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+# Every text is credited with so many stop words, because clean short texts may
+# have none by chance.
+FREE_STOP_WORDS = 2
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -62,7 +65,7 @@ def measure_text(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` counts the words that lie in an 8-word window found
     twice or more in the text. Windows are compared by 64-bit hashes, built by
     doubling: words to pairs, pairs to fours, fours to eights. A null or empty
-    text counts as no words and no lines; its ratios are 0.
+    text counts as no words and no lines; its other ratios are 0.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, WHITE_SPACE_CHARS, "")) > 0)
@@ -101,7 +104,7 @@ def measure_text(docs: DataFrame) -> DataFrame:
     return counted.withColumns({
         "mean_word_chars": F.col("word_chars") / per_word,
         "symbol_ratio": F.col("n_symbols") / per_word,
-        "stop_word_ratio": F.col("_stops") / per_word,
+        "stop_word_ratio": (F.col("_stops") + FREE_STOP_WORDS) / per_word,
         "echo_ratio": F.col("_echoes") / per_word,
         "dup_line_ratio": F.col("n_dup_lines") / per_line,
         "bullet_line_ratio": F.col("_bullets") / per_line,

@@ -14,7 +14,8 @@ from wardline.llm import packing
 
 def test_pieces_hold_all_ids_in_few_sequences(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_ITEMS", 40)     # several groups and rounds
-    rows = documents(300) + documents(300)[:4] + [(9001, "<|endoftext|> 's x", None, None, None)]
+    rows = documents(300) + documents(300)[:4] + [
+        (9001, "<|endoftext|> 's x", None, None, None), (9002, "a" + " " * 1_000_000, None, None, None)]
     out = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), packing.tokenizer_file()).collect()
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
     want = defaultdict(int)

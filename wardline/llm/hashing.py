@@ -37,15 +37,16 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
         start = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, A-Z lower-cased, and for each text the
-    number of words before it (one more entry than texts). Null is empty."""
+    number of words before it (one more entry than texts). Null is empty.
+    ``gaps`` tells for each byte value whether it parts words."""
     texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[ends[0]:ends[-1]] if raw else np.zeros(0, np.uint8)
     bounds = ends - ends[0]
-    inside = ~IS_SPACE[data]
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = bounds[(bounds > 0) & (bounds < len(data))]
@@ -62,6 +63,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed(np.add.reduceat(BYTE_CODES[kept] * powers[place], first)), words_before
 
 
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the ``width`` words from each word on. The last ones reach past
+    the end; those that reach into the next text are the caller's to leave out."""
+    places = mixed(np.arange(1, width + 1, dtype=np.uint64) * STEP) | np.uint64(1)
+    padded = np.concatenate([words, np.zeros(width, np.uint64)])
+    total = np.zeros(len(words), np.uint64)
+    for k in range(width):
+        total += padded[k:k + len(words)] * places[k]
+    return mixed(total)
+
+
 def run_hashes(texts: pa.Array, run: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``run`` words of each text, and the number of runs
     before each text. A shorter text with words is one run."""

@@ -28,8 +28,9 @@ def test_cuts_of_random_rows():
         a, b = ([e for e in range(1, n) if rng.random() < share] + [n] for _ in range(2))
         if rng.random() < 0.5:
             b = sorted(set(a) ^ {rng.randint(1, n)} | {n})
-        both = sorted(set(a) & set(b))
-        assert alignment.shared_cuts(a, b) == ([a.index(e) + 1 for e in both], [b.index(e) + 1 for e in both])
+        cuts = [(0, 0)] + [(a.index(e) + 1, b.index(e) + 1) for e in sorted(set(a) & set(b))]
+        assert alignment.odd_groups(a, b) == [(i, i2, j, j2) for (i, j), (i2, j2) in zip(cuts, cuts[1:])
+                                              if (i2 - i, j2 - j) != (1, 1)]
 
 
 ODD_TEXTS = ["</s> <|endoftext|> <0x41>", "a▁b", "你好 \U0001f600\U0001f600 é́", " " * 300 + "x", "  two", "\t\n\r\n",
@@ -40,12 +41,13 @@ ODD_TEXTS = ["</s> <|endoftext|> <0x41>", "a▁b", "你好 \U0001f600\U0001f600
 def test_links_match_a_plain_count(spark, monkeypatch, held_pairs):
     monkeypatch.setattr(alignment, "HELD_PAIRS", held_pairs)
     monkeypatch.setattr(alignment, "LARGE_GROUP", 8)
+    monkeypatch.setattr(alignment, "SLICE_BYTES", 3000)
     rows = [(r[0], r[1]) for r in documents(40)] + [(800 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(0, "again"), (None, "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as a")
     aligned = alignment.align_documents(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
     aligned = alignment.saved(aligned.selectExpr("*", "monotonically_increasing_id() as row"), "test")
     scored = alignment.score_links(aligned, held_pairs)
-    out = aligned.withColumn("groups", alignment.groups_text()).join(scored, "row").collect()
+    out = aligned.join(scored, "row").collect()
 
     tokenizer = Tokenizer.from_file(tokenizer_file())
     tokenizer.encode_special_tokens = True

@@ -68,14 +68,14 @@ def test_payer_summary(spark, sf_dir, duck):
 
 def test_claims_settlement_publishes_consistent_tables(spark, sf_dir):
     from wardline.session import new_run_dir
-    from wardline.sources.snapshots import read_snapshot
+    from wardline.sources.snapshots import current_version
 
     out = new_run_dir(spark, "test_settlement")
     first = cl.claims_settlement(spark, sf_dir, out)
     rows = sorted(first.collect())
     again = sorted(cl.claims_settlement(spark, sf_dir, out).collect())
     assert rows == again
-    payer = read_snapshot(spark, out, "payer_summary")
+    payer = spark.read.parquet(current_version(spark, out, "settlement") + "/payer_summary")
     by_payer = {r.payer: r.s for r in first.groupBy("payer").agg(F.sum("payer_paid").alias("s")).collect()}
     for r in payer.collect():
         assert float(r.amount_covered) == float(by_payer.get(r.payer_id, 0) or 0)

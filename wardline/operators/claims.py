@@ -15,7 +15,7 @@ from wardline.functions.ranking import running_sum_within, sequence_within, with
 from wardline.functions.temporal import facts_before
 from wardline.operators.selections import drop_after_death
 from wardline.session import new_run_dir
-from wardline.sources.snapshots import publish_snapshot
+from wardline.sources.snapshots import one_release
 from wardline.sources.tables import read_table, read_tables
 
 MONEY = "decimal(18,2)"
@@ -529,21 +529,22 @@ class ClaimsRun:
 def claims_settlement(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Batch job: drop visits after death, price and adjudicate every claim
     line, and publish claim headers, claim lines, patient financials and the
-    payer summary as snapshots under ``out_dir``. Returns the published lines.
+    payer summary under ``out_dir``. Returns the published lines.
 
-    Each table is written to a new snapshot folder and then made current by
-    replacing a small pointer file, so readers never see a half-written table
-    and a rerun replaces the outputs as a whole.
+    All four tables are written to a new folder and made current together by
+    replacing one small pointer file (``settlement``), so readers never see
+    tables of different runs and a rerun replaces the outputs as a whole.
     """
     encounters = read_table(spark, folder, "encounters")
     patients = read_table(spark, folder, "patients")
     kept = drop_after_death(encounters, patients)
     run = ClaimsRun.from_folder(spark, folder, encounters=kept)
-    lines = publish_snapshot(run.settled_lines(), out_dir, "claim_lines")
-    publish_snapshot(run.headers(), out_dir, "claim_headers")
-    publish_snapshot(run.patient_totals(), out_dir, "patient_financials")
-    publish_snapshot(run.payer_totals(), out_dir, "payer_summary")
-    return lines
+    with one_release(spark, out_dir, "settlement") as target:
+        run.settled_lines().write.parquet(f"{target}/claim_lines")
+        run.headers().write.parquet(f"{target}/claim_headers")
+        run.patient_totals().write.parquet(f"{target}/patient_financials")
+        run.payer_totals().write.parquet(f"{target}/payer_summary")
+    return spark.read.parquet(f"{target}/claim_lines")
 
 
 # Jobs over a folder of tables --------------------------------------------

@@ -39,8 +39,11 @@ def ndjson_files(raw_files: DataFrame, include_wrapped: bool = True) -> DataFram
     return files
 
 
-def bundle_files(raw_files: DataFrame) -> DataFrame:
-    """Patient bundle files: ``*.json`` not starting with a directory prefix."""
+def bundle_files(raw_files: DataFrame, directories: bool = False) -> DataFrame:
+    """Patient bundle files: ``*.json`` not starting with a directory prefix.
+    With ``directories``, practitioner and hospital files too."""
+    if directories:
+        return raw_files.where(F.col("file_name").endswith(".json"))
     starts = None
     for p in SKIPPED_BUNDLE_PREFIXES:
         c = F.col("file_name").startswith(p)
@@ -86,9 +89,9 @@ def explode_resources(lines: DataFrame) -> DataFrame:
                     _j("resource", "$.id").alias("resource_id"), "resource"))
 
 
-def readable_bundles(raw_files: DataFrame) -> DataFrame:
+def readable_bundles(raw_files: DataFrame, directories: bool = False) -> DataFrame:
     """Bundle files with ``readable``: valid UTF-8 holding exactly one JSON value."""
-    files = bundle_files(raw_files).select("path", "content")
+    files = bundle_files(raw_files, directories).select("path", "content")
     text = F.col("content").cast("string")
     return files.select(
         "path", text.alias("text"),
@@ -96,9 +99,14 @@ def readable_bundles(raw_files: DataFrame) -> DataFrame:
 
 
 def bundle_entries(raw_files: DataFrame) -> DataFrame:
-    """Entry resources of readable bundle files: ``path``, ``entry_index``,
+    """Entry resources of readable patient bundles: ``path``, ``entry_index``,
     ``resource_type``, ``resource_id``, ``resource``."""
-    ok = readable_bundles(raw_files).where("readable")
+    return entry_resources(readable_bundles(raw_files))
+
+
+def entry_resources(bundles: DataFrame) -> DataFrame:
+    """Entry resources of the readable ones among ``readable_bundles``."""
+    ok = bundles.where("readable")
     entries = ok.select("path", F.posexplode(
         F.from_json("text", "struct<entry: array<string>>")["entry"]).alias("entry_index", "_entry"))
     return (entries

@@ -11,6 +11,8 @@ never a partial one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,20 +67,30 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return f"{root}/{name}/{version}" if version else None
 
 
+@contextmanager
+def one_release(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    """A new folder for tables that belong together.
+
+    They become current as a whole when the block ends. If it stops before,
+    ``current_version`` keeps naming the folder of the last complete release.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"v-{stamp}-{uuid.uuid4().hex[:8]}"
+    yield f"{root}/{name}/{version}"
+    _write_text(spark, f"{root}/{name}/{POINTER}", version)
+
+
 def publish_snapshot(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
                      sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of ``root/name``, make it current, and
     return the published table read back."""
     spark = df.sparkSession
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"v-{stamp}-{uuid.uuid4().hex[:8]}"
-    target = f"{root}/{name}/{version}"
     writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = writer_df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    _write_text(spark, f"{root}/{name}/{POINTER}", version)
+    with one_release(spark, root, name) as target:
+        writer.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import days_between, hours_between, midnight_utc, norm_lower, parse_number
+from wardline.functions.intervals import spans_at
 from wardline.functions.ranking import sequence_within
 from wardline.functions.temporal import count_in_lookback, count_in_window, facts_before, number_facts
 from wardline.operators.selections import ed_encounters
@@ -103,24 +104,27 @@ FROM encounters e LEFT JOIN best b ON b.Id = e.Id AND b.rn = 1
 """
 
 
-def active_at_encounter(encounters: DataFrame, conditions: DataFrame,
-                        medications: DataFrame) -> DataFrame:
-    """Distinct codes of conditions and medications active at each encounter's
-    start (``start <= t`` and no stop or ``stop > t``)."""
-    enc = encounters.select("Id", "PATIENT", "START")
-
-    def active(facts: DataFrame, start, stop, name: str) -> DataFrame:
-        spans = facts.select("PATIENT", "CODE", start.alias("_s"), stop.alias("_e")).distinct()
-        hits = (enc.join(spans, "PATIENT")
-                .where((F.col("_s") <= F.col("START"))
-                       & (F.col("_e").isNull() | (F.col("_e") > F.col("START"))))
-                .groupBy("Id").agg(F.array_sort(F.collect_set("CODE")).alias(name)))
-        return hits
+def active_entries(encounters: DataFrame, conditions: DataFrame, medications: DataFrame, column: str) -> DataFrame:
+    """Distinct values of ``column`` of the conditions and of the medications
+    active at each encounter's start (``start <= t`` and no stop or ``stop > t``);
+    null where there are none."""
+    starts = encounters.select("Id", "PATIENT", "START")
 
+    def active(facts: DataFrame, start: Column, stop: Column, name: str) -> DataFrame:
+        spans = facts.select("PATIENT", column, start.alias("_s"), stop.alias("_e")).distinct()
+        return spans_at(starts, spans, ["PATIENT"], "START", "_s", "_e").groupBy("Id").agg(
+            F.array_sort(F.collect_set(column)).alias(name))
     conds = active(conditions, midnight_utc("START"), midnight_utc("STOP"), "active_conditions")
     meds = active(medications, F.col("START"), F.col("STOP"), "active_medications")
+    return conds.join(meds, "Id", "full")
+
+
+def active_at_encounter(encounters: DataFrame, conditions: DataFrame,
+                        medications: DataFrame) -> DataFrame:
+    """Codes of conditions and medications active at each encounter's start."""
+    active = active_entries(encounters, conditions, medications, "CODE")
     empty = F.array().cast("array<string>")
-    return (enc.join(conds, "Id", "left").join(meds, "Id", "left")
+    return (encounters.select("Id", "PATIENT").join(active, "Id", "left")
             .select("Id", "PATIENT",
                     F.coalesce("active_conditions", empty).alias("active_conditions"),
                     F.coalesce("active_medications", empty).alias("active_medications"))

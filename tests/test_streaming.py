@@ -132,3 +132,41 @@ def test_lab_turnaround_stream_equals_batch(spark, sf_dir):
     got = sorted(labs.lab_turnaround_view(spark, root).collect())
     want = sorted(ev.lab_turnaround(store).collect())
     assert got == want and len(got) > 0
+
+
+def test_pending_results_equal_one_batch_however_late_versions_come(spark, sf_dir):
+    from wardline.streaming import labs
+    store = read_table(spark, sf_dir, "fhir_resources")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = _arrivals(store, F.xxhash64("version_id", "name"), 3, f"{work}/chunks")
+    landing = f"{work}/landing"
+    __import__("os").makedirs(landing)
+    root = new_run_dir(spark, "test_pending")
+    for upto in (1, 3):                             # the second run starts from the first one's checkpoint
+        _stage(paths, landing, upto)
+        labs.run_labs_pending(board.store_stream(spark, landing, files_per_batch=1), root).awaitTermination()
+    got = {r.resource_id: r for r in labs.labs_pending_view(spark, root).collect()}
+    versions = labs.result_versions(store).groupBy("name").agg(
+        F.max_by(F.struct("resource_id", "patient_ref", "code", "pending"), "version_id").alias("v"),
+        F.min("since").alias("since")).where("v.pending").select("v.*", "since").collect()
+    assert versions and set(got) == {r.resource_id for r in versions}
+    patients = [r.patient_ref for r in versions]
+    for r in versions:
+        want = (r.patient_ref, r.code, r.since, patients.count(r.patient_ref) if r.patient_ref else None)
+        assert tuple(got[r.resource_id])[1:] == want
+
+
+def test_bridge_survives_a_first_batch_without_envelopes(spark, sf_dir):
+    push = read_table(spark, sf_dir, "push_messages").limit(200).collect()
+    store = read_table(spark, sf_dir, "fhir_resources")
+    # A made-up delivery that cannot be decoded comes first, alone.
+    broken = push[0].asDict() | {"push_id": "broken", "body": "no JSON"}
+    landing, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_run_dir(spark, "test_broken_start")
+    schema = read_table(spark, sf_dir, "push_messages").schema
+    for rows in ([tuple(broken.values())], [tuple(r) for r in push]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        bridge.run_bridge(spark, bridge.push_stream(spark, landing), store, root).awaitTermination()
+        got = bridge.bridge_envelopes(spark, root).select("event_id", "topic", "resource")
+        want = ev.bridge_batch(spark.createDataFrame(rows, schema), store).select("event_id", "topic", "resource")
+        assert sorted(got.collect()) == sorted(want.collect())
+    assert got.count() > 0

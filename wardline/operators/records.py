@@ -91,12 +91,12 @@ ARRIVAL_MODES = (
 )
 
 
-# Error rates of children's growth measurements (per reading), by kind.
-GROWTH_ERROR_RATES = {
-    "weight": {"unit": 0.0014, "transpose": 0.001, "switch": 0.0004, "extreme": 0.0014,
-               "duplicate": 0.1385, "carried_forward": 0.1324},
-    "height": {"unit": 0.0007, "transpose": 0.001, "switch": 0.0005, "extreme": 0.0034,
-               "absolute": 0.0233, "duplicate": 0.1248, "carried_forward": 0.1616},
+# Example shares of readings with each kind of error. Pass the shares that the
+# cleaning rules under test should face.
+EXAMPLE_ERROR_RATES = {
+    "weight": {"unit": 0.01, "transpose": 0.01, "switch": 0.01, "extreme": 0.01, "duplicate": 0.1, "carried_forward": 0.1},
+    "height": {"unit": 0.01, "transpose": 0.01, "switch": 0.01, "extreme": 0.01, "absolute": 0.02, "duplicate": 0.1,
+               "carried_forward": 0.1},
 }
 HEIGHT, WEIGHT, BMI = "8302-2", "29463-7", "39156-5"
 
@@ -117,7 +117,7 @@ def _transpose(v: Column) -> Column:
     return F.when(whole >= 10, whole - tens * 10 - ones + ones * 10 + tens + frac).otherwise(v)
 
 
-def inject_measurement_errors(observations: DataFrame, patients: DataFrame, rates=GROWTH_ERROR_RATES,
+def inject_measurement_errors(observations: DataFrame, patients: DataFrame, rates=EXAMPLE_ERROR_RATES,
                               max_age: int = 20, seed: int = 7) -> DataFrame:
     """Children's height and weight readings with realistic recording errors
     injected, one at most per reading, for testing cleaning rules.

@@ -112,9 +112,11 @@ def convert_new_bundles(spark: SparkSession, raw_files: DataFrame, root: str,
                         stamp: str | None = None) -> DataFrame:
     """Convert bundles not converted before into an NDJSON batch and commit it.
 
-    Returns the rows of :func:`bundle_ingest` for the new bundles."""
+    Returns the rows of :func:`bundle_ingest` for the new bundles. The unreadable
+    ones are listed in ``unreadable_bundles``; their number is its row count."""
     done = manifest(spark, root, "converted_bundles", CONVERTED_SCHEMA)
     fresh = raw_files.join(done.select("path"), "path", "left_anti")
+    publish_snapshot(bundle_report(fresh).where("not readable").select("path"), root, "unreadable_bundles")
     rows = bundle_ingest(fresh, stamp)
     batch = new_batch_id()
     rows = publish_snapshot(rows, f"{root}/bundle_rows", batch)

@@ -26,6 +26,9 @@ from wardline.sources.snapshots import path_exists, publish_snapshot
 from wardline.sources.tables import SCHEMAS, read_table
 
 ENVELOPE_KEY = ["event_id", "topic", "resource_sha"]
+# A batch without envelopes leaves a folder from which no schema can be read.
+ENVELOPES = ("event_id string, topic string, resource_sha string, occurred_at string, patient_ref string, "
+             "resource_type string, resource_id string, resource string, published_at timestamp, batch_id long")
 
 
 def push_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -44,7 +47,7 @@ def _batch_folder(root: str, table: str, batch_id: int) -> str:
 def _published_keys(spark: SparkSession, root: str, before: int) -> DataFrame | None:
     if not path_exists(spark, f"{root}/envelopes"):
         return None
-    return spark.read.parquet(f"{root}/envelopes").where(F.col("batch_id") < before).select(*ENVELOPE_KEY)
+    return spark.read.schema(ENVELOPES).parquet(f"{root}/envelopes").where(F.col("batch_id") < before).select(*ENVELOPE_KEY)
 
 
 def process_batch(store: DataFrame, root: str):
@@ -90,7 +93,7 @@ def run_bridge(spark: SparkSession, source: DataFrame, store: DataFrame, root: s
 
 def bridge_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """The envelopes the bridge has published under ``root``."""
-    env = spark.read.parquet(f"{root}/envelopes")
+    env = spark.read.schema(ENVELOPES).parquet(f"{root}/envelopes")
     return env.select("event_id", "topic", "occurred_at", "patient_ref", "resource_type", "resource_id",
                       "resource", "published_at")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from wardline.llm import html_text
 
 LONG = "The harbour opens at six in the morning and the market follows an hour later, when the boats are in."
@@ -40,7 +42,28 @@ def test_text_survives_frames_with_names_of_side_parts():
     assert html_text.main_text(framed) == f"Boats\n{LONG}"
 
 
-def test_long_text_survives_a_side_part_unless_there_is_an_article():
+def test_only_real_attributes_hide_text():
+    for attributes in ('class="prose hidden lg:block"', 'data-title="The hidden cost"', "data-hidden=1", 'title="display: none"'):
+        assert html_text.main_text(f"<article {attributes}><p>{LONG}</p></article>") == LONG, attributes
+    for attributes in ("hidden", 'HIDDEN=""', "aria-hidden='true'", 'style="color: red; display:none"'):
+        assert html_text.main_text(f"<article {attributes}><p>{LONG}</p></article>") == "", attributes
+
+
+def test_comments_and_notices_stay_out_on_pages_without_an_article():
+    text, want = " ".join([LONG] * 4), html_text.main_text(PLAIN)
+    parts = f'<div class="comments"><p>{text}</p></div><div id="notice"><p>{text}</p></div></body>'
+    body = PLAIN.replace(f"<p>{LONG}</p>", f"<p>{text} {text} {text}</p>")
+    assert html_text.main_text(body.replace("</body>", parts)) == want.replace(LONG, f"{text} {text} {text}")
+
+
+def test_time_grows_with_the_page_alone():
+    for piece in ("<p ", "<a href='", '<p title="x" y="', "<script ", "<!x", "<div></p>", "<b", "</i "):
+        start = time.process_time()
+        html_text.main_text(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - start < 5, piece
+
+
+def test_long_text_survives_a_side_part_if_there_is_nothing_else():
     text = " ".join([LONG] * 4)
     parts = "".join(f'<div class="notice"><p>{text}</p><p>{LONG}</p></div>' for _ in range(3))
     assert html_text.main_text(parts) == "\n".join([text] * 3)

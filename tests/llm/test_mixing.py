@@ -60,7 +60,7 @@ def test_taken_words_follow_the_targets(spark, tmp_path):
 
 def test_drawn_text_has_the_taken_words(spark):
     rows = documents(50) + documents(50)[:3]
-    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 as start", "'x' as epoch", "2 as source_id")
     out = mixing.mixed_documents(docs).collect()
     assert out and out[0].asDict().keys() == docs.first().asDict().keys()
     texts = {i: t for i, t, *_ in rows}

@@ -29,7 +29,7 @@ from wardline.sources.tables import read_table
 DICTIONARY_FRAME = 0x184D2A5D       # skippable frame that holds the dictionary
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES = 400                  # pages the dictionary is built from
-SAMPLE_PAGE_BYTES = 64 << 10        # longer pages give their start
+SAMPLE_PAGE_BYTES = 32 << 10        # longer pages give their start
 READ_BYTES = 16 << 10
 PAGE_URN = "urn:page:"
 
@@ -42,7 +42,10 @@ def build_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from a bounded sample of pages, those of least hash."""
     starts = pages.where(F.octet_length("html") > 0).select(
         F.xxhash64("html").alias("rank"), F.substring(F.encode("html", "UTF-8"), 1, SAMPLE_PAGE_BYTES).alias("start"))
-    sample = [bytes(r.start) for r in starts.orderBy("rank").limit(SAMPLE_PAGES).collect()]
+    # Only the chosen pages leave their tasks.
+    ranks = [r.rank for r in starts.select("rank").distinct().orderBy("rank").limit(SAMPLE_PAGES).collect()]
+    chosen = starts.where(F.col("rank").isin(ranks)).groupBy("rank").agg(F.min("start").alias("start"))
+    sample = [bytes(r.start) for r in chosen.orderBy("rank").collect()] if ranks else []
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes() if len(sample) > 7 else b""
     except zstandard.ZstdError:     # too few or too uniform pages to learn from

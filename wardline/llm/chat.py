@@ -134,9 +134,10 @@ def format_chats(turns: DataFrame) -> DataFrame:
     Null texts are empty. Turns without conv_id form one chat; repeated turns
     stand next to each other.
     """
+    # Turns are sorted by a hash of the text: Spark samples the keys that it sorts by.
     clean = F.lower(F.trim("role"))
     ordered = saved(sequence_within(
-        turns.select("conv_id", "turn", "role", "text"), ["conv_id"], ["turn", "role", "text"], "position").withColumns({
+        turns.select("conv_id", "turn", "role", "text"), ["conv_id"], ["turn", "role", F.xxhash64("text")], "position").withColumns({
             "known": F.when(clean.isin(*ROLES[1:]), clean),
             "segment": F.floor((F.col("position") - 1) / SEGMENT)}), "chat_turns")
     slim = ordered.select("conv_id", "segment", "position", "known")

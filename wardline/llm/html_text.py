@@ -10,6 +10,7 @@ marks as something else, and one for those without a mark.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from wardline.sources.tables import read_table
 
+# An unclosed tag, quote or comment runs to the end of the page, so no part of a
+# page is read twice.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|template|noscript|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+    r"|<(script|style|title|textarea|template|noscript|iframe|svg|select|button)\b[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?|[^>=])*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)|([^<]+|<)", re.S | re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'>/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s>]++)))?")
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
@@ -157,13 +160,22 @@ def decide(tree: Node | bool, row: tuple) -> bool:
     return tree
 
 
+def _attributes(text: str) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
 def _marking(tag: str, attributes: str, around: int, seen_article: bool, frame: bool) -> int:
     """How a tag marks what it holds: the surroundings' mark if it says nothing.
     A frame of the whole page is never a mere side part of it."""
-    names = {w for found in NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(found).lower())}
     if tag in ("html", "body"):
         return around
-    if HIDDEN.search(attributes):
+    given = _attributes(attributes) if attributes else {}
+    names = {w for name in ("class", "id", "role") if name in given for w in re.split(r"[\s_-]+", given[name].lower())}
+    if ("hidden" in given or given.get("aria-hidden", "").lower() == "true"
+            or NO_DISPLAY.search(given.get("style", ""))):
         return UNSEEN
     outside = names & OUTSIDE_NAMES
     if around == MARKED:            # an article has headers of its own
@@ -185,6 +197,7 @@ def text_blocks(html: str, parents: list[int], frames: frozenset[int] = frozense
     that hold the page as a whole.
     """
     stack: list[tuple[str, int, int]] = []
+    is_open: Counter[str] = Counter()
     parents.append(0)
     parts: list[str] = []
     linked: list[str] = []
@@ -217,11 +230,14 @@ def text_blocks(html: str, parents: list[int], frames: frozenset[int] = frozense
                     around, parent = stack[-1][1:] if stack else (PLAIN, 0)
                     number = len(parents)
                     parents.append(parent)
+                    is_open[tag] += 1
                     stack.append((tag, _marking(tag, attributes, around, seen_article, number in frames), number))
                     seen_article |= tag in ("article", "main")
-            elif any(entry[0] == tag for entry in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            elif is_open[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = stack.pop()[0]
+                    is_open[closed] -= 1
             links = 0
     yield from block()
 
@@ -239,8 +255,8 @@ def _frames(blocks: list[tuple[str, float, int, int]], parents: list[int]) -> fr
 def main_text(html: str) -> str:
     """The main text of a page, one line per block.
 
-    If a page marks an article, nothing that it marks as something else counts.
-    Otherwise such marks are ignored on elements that frame the whole page.
+    What a page marks as something else than its article doesn't count, unless the
+    mark is on an element that frames the whole page or nothing else is text.
     """
     parents: list[int] = []
     blocks = list(text_blocks(html, parents))
@@ -248,15 +264,17 @@ def main_text(html: str) -> str:
     if MARKED not in marks and OTHER in marks:
         blocks = list(text_blocks(html, [], _frames(blocks, parents)))
         marks = {mark for _, _, mark, _ in blocks}
-    left_out = {UNSEEN, OTHER} if MARKED in marks else {UNSEEN}
     sizes = [(len(text.split()), density) for text, density, _, _ in blocks]
 
     def near(i: int, mark: int) -> tuple[int, float]:
         """The size of a neighbour. What surrounds an article is no neighbour of its text."""
         inside = 0 <= i < len(blocks) and (mark != MARKED or blocks[i][2] == MARKED)
         return sizes[i] if inside else (0, 0.0)
-    return "\n".join(text for i, (text, _, mark, _) in enumerate(blocks) if mark not in left_out
-                     and decide(block_tree(mark), (*near(i - 1, mark), *sizes[i], *near(i + 1, mark))))
+
+    def chosen(wanted: set[int]) -> str:
+        return "\n".join(text for i, (text, _, mark, _) in enumerate(blocks) if mark in wanted
+                         and decide(block_tree(mark), (*near(i - 1, mark), *sizes[i], *near(i + 1, mark))))
+    return chosen({MARKED, PLAIN}) or (chosen({OTHER}) if MARKED not in marks else "")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

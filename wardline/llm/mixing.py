@@ -135,9 +135,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Each row is an unbroken run of drawn words of one document, with the white
     space between them; a document drawn whole keeps its text as it is, and
-    one drawn twice comes twice. ``n_chars`` follows the text.
+    one drawn twice comes twice. ``n_chars`` follows the text. Other columns may
+    have any names.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    keyed = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_doc"),
+                        F.xxhash64(*docs.columns).alias("_row"))
     placed, sources = place_documents(keyed, ["doc_id", "_row"])
     placed = saved(placed, "mix_places")
     drawn = mix(placed, sources, ["doc_id", "_row"])
@@ -146,17 +148,16 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id", "_row", "start", "epoch", "_run")
             .agg(F.min("from_word").alias("_from"), F.max("to_word").alias("_to")))
     # Equal rows have one key; each of their places draws from the same text.
-    texts = keyed.dropDuplicates(["doc_id", "_row"]).withColumnRenamed("doc_id", "_doc")
+    texts = keyed.select(F.col("doc_id").alias("_id"), "_row", "_doc", "text").dropDuplicates(["_id", "_row"])
     found = runs.withColumnRenamed("_row", "_key").join(
-        texts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_row")))
+        texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_row")))
     whole = (F.col("_from") == 0) & (F.col("_to") == F.size(words_of("text")))
     # Each part is a word with the white space that follows it.
     parts = F.split(F.regexp_replace("text", f"^{WHITE_SPACE}", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     cut = F.array_join(F.slice(parts, (F.col("_from") + 1).cast("int"), (F.col("_to") - F.col("_from")).cast("int")), "")
     out = found.withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return out.select(*[new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:

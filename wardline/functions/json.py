@@ -8,6 +8,7 @@ afterwards stays in Spark's JSON functions.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator
 
@@ -48,6 +49,26 @@ def json_kind(texts: pd.Series) -> pd.Series:
     return texts.map(strict_kind, na_action="ignore")
 
 
+def _number(text: str) -> int | float:
+    value = float(text)
+    return int(value) if value.is_integer() else value
+
+
+def _digest(text: str) -> str | None:
+    try:
+        value = json.loads(text, parse_float=_number)
+    except (ValueError, RecursionError):
+        return None
+    return hashlib.sha256(json.dumps(value, sort_keys=True, separators=(",", ":")).encode()).hexdigest()
+
+
+@F.pandas_udf(T.StringType())
+def json_digest(texts: pd.Series) -> pd.Series:
+    """A digest that equal JSON values share, whatever their white space and order
+    of keys; null for other texts."""
+    return texts.map(_digest, na_action="ignore")
+
+
 def is_json_object(text: str | Column) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     return F.coalesce(json_kind(c) == F.lit("object"), F.lit(False))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import days_between, hours_between, midnight_utc, norm_lower, parse_number
 from wardline.functions.intervals import spans_at
-from wardline.functions.ranking import sequence_within
+from wardline.functions.ranking import running_sum_within, sequence_within
 from wardline.functions.temporal import count_in_lookback, count_in_window, facts_before, number_facts
 from wardline.operators.selections import ed_encounters
 from wardline.sources.tables import read_table, read_tables
@@ -237,25 +237,21 @@ def _interpolated_percentiles(values: DataFrame, by: Sequence[str], value: str,
                               fractions: dict[str, float]) -> DataFrame:
     """Exact percentiles with linear interpolation between order statistics.
 
-    Values are numbered inside their group by a range-partitioned sort; the
-    two order statistics around each target are then fetched by an equi-join
-    on (group, rank), so no group is ever collected into one task.
+    Equal values are counted first, however many there are, and a running count
+    over the distinct values tells which of them hold the two order statistics
+    around each target. No group is ever collected into one task.
     """
     by = list(by)
-    ranked = sequence_within(values.select(*by, value), by, [value], name="_r")
+    counts = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_k"))
+    upto = running_sum_within(counts, by, [value], "_k", name="_upto")
     sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    out = sizes
+    found = []
     for name, f in fractions.items():
-        pos = F.lit(1.0) + (F.col("_n") - 1) * F.lit(f)
-        targets = sizes.select(*by, F.floor(pos).alias("_lo"), F.ceil(pos).alias("_hi"),
-                               (pos - F.floor(pos)).alias("_frac"))
-        lo = ranked.select(*by, F.col("_r").alias("_lo"), F.col(value).alias("_lo_v"))
-        hi = ranked.select(*by, F.col("_r").alias("_hi"), F.col(value).alias("_hi_v"))
-        picked = (targets.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"])
-                  .select(*by, (F.col("_lo_v") + F.col("_frac")
-                                * (F.col("_hi_v") - F.col("_lo_v"))).alias(name)))
-        out = out.join(picked, by, "left")
-    return out.drop("_n")
+        place = F.lit(1.0) + (F.col("_n") - 1) * F.lit(f)
+        holds = lambda rank: F.max(F.when((rank <= F.col("_upto")) & (rank > F.col("_upto") - F.col("_k")), F.col(value)))
+        low, high = holds(F.floor(place)), holds(F.ceil(place))
+        found.append((low + F.max(place - F.floor(place)) * (high - low)).alias(name))
+    return upto.join(sizes, by).groupBy(*by).agg(*found)
 
 
 def length_of_stay(encounters: DataFrame) -> DataFrame:

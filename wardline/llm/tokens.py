@@ -53,4 +53,6 @@ def encode_text(path: str, text: str, markers: bool = True) -> list[int]:
     if len(text) >= 50000 and LONG_BLANK.search(text):
         return _load_tokenizer(path, markers).encode(text, add_special_tokens=False).ids
     encoding = load_encoding(path)
-    return encoding.encode(text, allowed_special="all") if markers else encoding.encode_ordinary(text)
+    if markers and any(marker in text for marker in encoding.special_tokens_set):
+        return encoding.encode(text, allowed_special="all")
+    return encoding.encode_ordinary(text)

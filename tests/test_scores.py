@@ -111,3 +111,8 @@ def test_wellness_due_sql(spark, sf_dir, duck):
 def test_wellness_due_odd(spark, odd_dir, duck_odd):
     from tests.compare import assert_same_rows
     assert_same_rows(sc.wellness_due_job(spark, odd_dir), duck_odd.sql(sc.WELLNESS_DUE_SQL))
+
+
+def test_sex_counts_in_any_case(spark):
+    people = spark.createDataFrame([("M",), ("m",), (" F",), ("f",), ("x",), (None,)], "GENDER string")
+    assert [r.s for r in people.select(sc._pick(F.lit(0), F.lit(1)).alias("s")).collect()] == [0, 0, 1, 1, None, None]

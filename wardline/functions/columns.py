@@ -25,6 +25,17 @@ def strip_reference(ref: str | Column, types: str = "[A-Za-z]+") -> Column:
     return F.regexp_replace(col_(ref), rf"^(urn:uuid:|(?:{types})/)", "")
 
 
+def urn_reference(kind: str, resource_id: Column) -> Column:
+    """A FHIR reference by id alone, whatever the ``kind`` of its target."""
+    return F.struct(F.concat(F.lit("urn:uuid:"), resource_id).alias("reference"))
+
+
+def typed_reference(kind: str, resource_id: Column) -> Column:
+    """A FHIR reference as ``<kind>/<id>``; null, and so left out of JSON,
+    without an id."""
+    return F.when(resource_id.isNotNull(), F.struct(F.concat(F.lit(f"{kind}/"), resource_id).alias("reference")))
+
+
 def utc_timestamp(text: str | Column) -> Column:
     """ISO-8601 text as a UTC timestamp; null when it does not parse. A time of
     day alone is no timestamp, though a cast would take it for today's."""

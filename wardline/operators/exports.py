@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import completed_years, midnight_utc, norm_lower, parse_number
+from wardline.functions.columns import completed_years, midnight_utc, norm_lower, parse_number, typed_reference
 from wardline.functions.ranking import sequence_within
 from wardline.operators.claims import MONEY, ClaimsRun
 from wardline.session import new_run_dir
@@ -40,10 +40,6 @@ def _concept(system: str, code: Column, display: Column) -> Column:
                                      display.alias("display"))).alias("coding"), display.alias("text"))
 
 
-def _ref(kind: str, c: Column) -> Column:
-    return F.struct(F.concat(F.lit(f"{kind}/"), c).alias("reference"))
-
-
 def encounter_class_code(cls: Column) -> Column:
     """FHIR encounter class: IMP for inpatient, EMER for emergency, else AMB."""
     c = norm_lower(cls)
@@ -51,14 +47,19 @@ def encounter_class_code(cls: Column) -> Column:
 
 
 def fhir_resources(patients: DataFrame, encounters: DataFrame, conditions: DataFrame,
-                   observations: DataFrame, procedures: DataFrame, medications: DataFrame) -> DataFrame:
+                   observations: DataFrame, procedures: DataFrame, medications: DataFrame,
+                   row_id: str | None = None) -> DataFrame:
     """Relational rows as FHIR R4 resources: ``PATIENT``, ``resource_type``,
-    ``resource_id``, ``time`` and ``resource`` (compact JSON)."""
+    ``resource_id``, ``time`` and ``resource`` (compact JSON). Clinical entries
+    are identified by column ``row_id``, or else by patient, encounter, code and
+    start, so that an entry keeps its id when its end becomes known."""
     def rows(df, rtype, rid, when, body):
         return df.select(F.col("PATIENT"), F.lit(rtype).alias("resource_type"), rid.alias("resource_id"),
                          when.alias("time"), F.to_json(body).alias("resource"))
 
     def fact_id(df_name: str, *cols: str) -> Column:
+        if row_id:
+            return F.col(row_id)
         return F.sha2(F.concat_ws("|", F.lit(df_name), *[F.col(c).cast("string") for c in cols]), 256)
 
     pat = patients.withColumnRenamed("Id", "PATIENT")
@@ -77,16 +78,18 @@ def fhir_resources(patients: DataFrame, encounters: DataFrame, conditions: DataF
         F.struct(F.lit("http://terminology.hl7.org/CodeSystem/v3-ActCode").alias("system"),
                  encounter_class_code(F.col("ENCOUNTERCLASS")).alias("code")).alias("class"),
         F.array(_concept(SNOMED, F.col("CODE"), F.col("DESCRIPTION"))).alias("type"),
-        _ref("Patient", F.col("PATIENT")).alias("subject"),
+        typed_reference("Patient", F.col("PATIENT")).alias("subject"),
         F.struct(_iso(F.col("START")).alias("start"), _iso(F.col("STOP")).alias("end")).alias("period"),
-        F.array(F.struct(_ref("Practitioner", F.col("PROVIDER")).alias("individual"))).alias("participant")))
+        F.when(F.col("PROVIDER").isNotNull(), F.array(F.struct(
+            typed_reference("Practitioner", F.col("PROVIDER")).alias("individual")))).alias("participant"),
+        typed_reference("Organization", F.col("ORGANIZATION")).alias("serviceProvider")))
     c = rows(conditions, "Condition", fact_id("c", "PATIENT", "ENCOUNTER", "CODE", "START"),
              midnight_utc("START"), F.struct(
                  F.lit("Condition").alias("resourceType"),
                  fact_id("c", "PATIENT", "ENCOUNTER", "CODE", "START").alias("id"),
                  _concept(SNOMED, F.col("CODE"), F.col("DESCRIPTION")).alias("code"),
-                 _ref("Patient", F.col("PATIENT")).alias("subject"),
-                 _ref("Encounter", F.col("ENCOUNTER")).alias("encounter"),
+                 typed_reference("Patient", F.col("PATIENT")).alias("subject"),
+                 typed_reference("Encounter", F.col("ENCOUNTER")).alias("encounter"),
                  F.date_format("START", "yyyy-MM-dd").alias("onsetDateTime"),
                  F.date_format("STOP", "yyyy-MM-dd").alias("abatementDateTime")))
     num = parse_number("VALUE")
@@ -99,8 +102,8 @@ def fhir_resources(patients: DataFrame, encounters: DataFrame, conditions: DataF
                      F.lit("http://terminology.hl7.org/CodeSystem/observation-category").alias("system"),
                      F.lower("CATEGORY").alias("code"))).alias("coding"))).alias("category"),
                  _concept(LOINC, F.col("CODE"), F.col("DESCRIPTION")).alias("code"),
-                 _ref("Patient", F.col("PATIENT")).alias("subject"),
-                 _ref("Encounter", F.col("ENCOUNTER")).alias("encounter"),
+                 typed_reference("Patient", F.col("PATIENT")).alias("subject"),
+                 typed_reference("Encounter", F.col("ENCOUNTER")).alias("encounter"),
                  _iso(F.col("DATE")).alias("effectiveDateTime"),
                  F.when((F.col("TYPE") == "numeric") & num.isNotNull(),
                         F.struct(num.alias("value"), F.col("UNITS").alias("unit"))).alias("valueQuantity"),
@@ -110,8 +113,8 @@ def fhir_resources(patients: DataFrame, encounters: DataFrame, conditions: DataF
                        fact_id("p", "PATIENT", "ENCOUNTER", "CODE", "START").alias("id"),
                        F.lit("completed").alias("status"),
                        _concept(SNOMED, F.col("CODE"), F.col("DESCRIPTION")).alias("code"),
-                       _ref("Patient", F.col("PATIENT")).alias("subject"),
-                       _ref("Encounter", F.col("ENCOUNTER")).alias("encounter"),
+                       typed_reference("Patient", F.col("PATIENT")).alias("subject"),
+                       typed_reference("Encounter", F.col("ENCOUNTER")).alias("encounter"),
                        F.struct(_iso(F.col("START")).alias("start"), _iso(F.col("STOP")).alias("end"))
                        .alias("performedPeriod")))
     m = rows(medications, "MedicationRequest", fact_id("m", "PATIENT", "ENCOUNTER", "CODE", "START"),
@@ -121,8 +124,8 @@ def fhir_resources(patients: DataFrame, encounters: DataFrame, conditions: DataF
                  F.when(F.col("STOP").isNull(), "active").otherwise("stopped").alias("status"),
                  F.lit("order").alias("intent"),
                  _concept(RXNORM, F.col("CODE"), F.col("DESCRIPTION")).alias("medicationCodeableConcept"),
-                 _ref("Patient", F.col("PATIENT")).alias("subject"),
-                 _ref("Encounter", F.col("ENCOUNTER")).alias("encounter"),
+                 typed_reference("Patient", F.col("PATIENT")).alias("subject"),
+                 typed_reference("Encounter", F.col("ENCOUNTER")).alias("encounter"),
                  _iso(F.col("START")).alias("authoredOn")))
     return p.unionByName(e).unionByName(c).unionByName(o).unionByName(pr).unionByName(m)
 
@@ -137,11 +140,11 @@ def _document_lines(items: DataFrame, by: str, order: list[str | Column], header
             .unionByName(ends.select(by, (F.col("_last") + 1).alias("seq"), F.lit("]}").alias("line"))))
 
 
-def _bundle_header(bundle_type: str) -> Column:
+def bundle_header(bundle_type: str) -> Column:
     return F.lit(f'{{"resourceType":"Bundle","type":"{bundle_type}","entry":[')
 
 
-def _bundle_entry(resource_type: Column, resource_id: Column, resource: Column, request: bool) -> Column:
+def bundle_entry(resource_type: Column, resource_id: Column, resource: Column, request: bool) -> Column:
     url = F.concat(resource_type, F.lit("/"), resource_id)
     put = F.concat(F.lit(',"request":{"method":"PUT","url":"'), url, F.lit('"}')) if request else F.lit("")
     return F.concat(F.lit('{"fullUrl":"'), url, F.lit('","resource":'), resource, put, F.lit("}"))
@@ -151,7 +154,7 @@ def patient_entries(resources: DataFrame, request: bool = True) -> DataFrame:
     """Bundle entries: the columns of ``resources``, ``item`` (JSON) and ``rank``
     (the Patient resource comes first). Repeated resources give one entry."""
     return resources.dropDuplicates(["resource_type", "resource_id"]).withColumns({
-        "item": _bundle_entry(F.col("resource_type"), F.col("resource_id"), F.col("resource"), request),
+        "item": bundle_entry(F.col("resource_type"), F.col("resource_id"), F.col("resource"), request),
         "rank": F.when(F.col("resource_type") == "Patient", 0).otherwise(1)})
 
 
@@ -162,7 +165,7 @@ def build_patient_bundles(resources: DataFrame, bundle_type: str = "transaction"
     """One bundle per patient as ordered lines (``PATIENT``, ``seq``, ``line``):
     the Patient resource, then everything else in time order."""
     return _document_lines(patient_entries(resources, bundle_type == "transaction"), "PATIENT", ENTRY_ORDER,
-                           _bundle_header(bundle_type))
+                           bundle_header(bundle_type))
 
 
 def write_bundles(lines: DataFrame, folder: str, sharded: bool = True) -> None:
@@ -182,7 +185,7 @@ def upload_requests(resources: DataFrame, entries: int = 500) -> DataFrame:
     placed = sequence_within(patient_entries(resources), ["PATIENT"], ENTRY_ORDER, name="seq").withColumn(
         "part", F.floor((F.col("seq") - 1) / entries))
     body = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", "item"))), lambda e: e["item"]), ",")
-    return placed.groupBy("PATIENT", "part").agg(F.concat(_bundle_header("transaction"), body, F.lit("]}"))
+    return placed.groupBy("PATIENT", "part").agg(F.concat(bundle_header("transaction"), body, F.lit("]}"))
                                                  .alias("bundle")).select(
         F.concat_ws("-", "PATIENT", F.col("part").cast("string")).alias("bundle_id"), "bundle")
 
@@ -268,15 +271,15 @@ def build_directories(providers: DataFrame, encounters: DataFrame, patients: Dat
         .alias("extension")))
     member = F.concat(F.lit('{"entity":{"reference":"Patient/'), F.col("Id"), F.lit('"}}'))
     items = (orgs.select(F.lit("organization").alias("kind"), F.col("organization_id").alias("id"),
-                         _bundle_entry(F.lit("Organization"), F.col("organization_id"), org_doc, False).alias("item"))
+                         bundle_entry(F.lit("Organization"), F.col("organization_id"), org_doc, False).alias("item"))
              .unionByName(prov.select(F.lit("practitioner").alias("kind"), F.col("provider_id").alias("id"),
-                                      _bundle_entry(F.lit("Practitioner"), F.col("provider_id"), prac_doc, False)
+                                      bundle_entry(F.lit("Practitioner"), F.col("provider_id"), prac_doc, False)
                                       .alias("item")))
              .unionByName(patients.where("Id is not null").select(F.lit("group").alias("kind"), F.col("Id").alias("id"),
                                                                   member.alias("item")).distinct()))
     group = F.lit('{"resourceType":"Group","id":"patients","type":"person","actual":true,"member":[')
     return _document_lines(items, "kind", ["id"],
-                           F.when(F.col("kind") == "group", group).otherwise(_bundle_header("collection")))
+                           F.when(F.col("kind") == "group", group).otherwise(bundle_header("collection")))
 
 
 def _dimension(df: DataFrame, code: str, desc: str, time: str, name: str) -> DataFrame:

@@ -1,8 +1,11 @@
+import json
 import math
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from wardline.operators import cohorts, marts, pathways, places, providers
+from wardline.session import new_run_dir
 
 from tests.compare import assert_same_rows
 
@@ -66,6 +69,27 @@ def test_lab_insights(spark, sf_dir, duck):
     assert df.count() == df.select("insight_id").distinct().count()
 
 
+def test_insights_that_break_their_contract_are_set_aside(spark):
+    # Made-up insights for the test.
+    start, end = datetime(2024, 1, 2, tzinfo=timezone.utc), datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rows = [("p", "718-7", "lab.low", 9.0, 12.0, 17.5, start, None, "v1", "a"),
+            ("p", "718-7", "lab.odd", 9.0, 12.0, 17.5, start, end, "v1", "b"),
+            ("p", "718-7", "lab.low", None, 12.0, 17.5, None, None, None, None)]
+    table = spark.createDataFrame(rows, "PATIENT string, CODE string, insight_type string, value double, low double, "
+                                        "high double, valid_from timestamp, valid_until timestamp, logic_id string, insight_id string")
+    release = marts.publish_insights(marts.insight_documents(table, "2024-02-01T00:00:00Z"), new_run_dir(spark, "test_insights"))
+    good, = spark.read.parquet(f"{release}/insights").collect()
+    assert json.loads(good.document) == {
+        "insight_id": "a", "insight_type": "lab.low", "valid_from": "2024-01-02T00:00:00Z",
+        "provenance": {"logic_id": "v1", "inputs_span": "observations/p/718-7/2024-01-02T00:00:00Z",
+                       "last_refresh_ts": "2024-02-01T00:00:00Z"},
+        "payload": {"PATIENT": "p", "CODE": "718-7", "value": 9.0, "low": 12.0, "high": 17.5}}
+    assert {r.insight_id: set(r.violations) for r in spark.read.parquet(f"{release}/quarantine").collect()} == {
+        "b": {"value:insight_type", "range:valid_until"},
+        None: {"missing:insight_id", "missing:valid_from", "missing:provenance.logic_id",
+               "missing:provenance.inputs_span", "missing:payload"}}
+
+
 def test_run_summary(spark, sf_dir, duck):
     assert_same_rows(marts.run_summary_job(spark, sf_dir), duck.sql(marts.RUN_SUMMARY_SQL))
 

@@ -49,6 +49,9 @@ def test_bridge_restart_equals_batch(spark, sf_dir):
     key = ["event_id", "topic", "resource"]
     assert got.count() == got.select(*key).distinct().count()
     assert sorted(got.select(*key).collect()) == sorted(want.select(*key).collect())
+    day = F.date_format(F.col("occurred_at").cast("timestamp"), "yyyy-MM-dd")
+    some = got.groupBy(day.alias("day")).count().orderBy(F.desc("count")).first()
+    assert bridge.published_keys(spark, root, 99, [some.day]).count() == some["count"] < got.count()
     disp = spark.read.parquet(f"{root}/dispositions")
     assert disp.count() == push.count()
     dead = disp.where("disposition = 'error' AND delivery_attempt >= 5").count()

@@ -9,6 +9,8 @@ exactly-once results:
 
 - ``envelopes/``: new envelopes, partitioned by topic (a key already
   published by an earlier batch is not published again);
+- ``published_keys/``: the keys of those envelopes by day of event, so that a
+  batch only looks at the days its own events fall in;
 - ``dispositions/``: one row per delivery with its outcome;
 - ``dlq.fhir/``: failed deliveries on their fifth attempt or later, when
   the subscription stops redelivering them.
@@ -16,9 +18,10 @@ exactly-once results:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import utc_timestamp
 from wardline.operators.events import (DEAD_LETTER_AFTER, DEAD_LETTER_TOPIC, dedupe_envelopes,
                                        delivered_envelopes, latest_versions, routed_deliveries)
 from wardline.session import new_run_dir
@@ -29,6 +32,7 @@ ENVELOPE_KEY = ["event_id", "topic", "resource_sha"]
 # A batch without envelopes leaves a folder from which no schema can be read.
 ENVELOPES = ("event_id string, topic string, resource_sha string, occurred_at string, patient_ref string, "
              "resource_type string, resource_id string, resource string, published_at timestamp, batch_id long")
+KEYS = "event_id string, topic string, resource_sha string, batch_id long, day string"
 
 
 def push_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -44,10 +48,17 @@ def _batch_folder(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
 
-def _published_keys(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    if not path_exists(spark, f"{root}/envelopes"):
+def _event_day(occurred_at: str) -> Column:
+    """Equal envelopes have equal event times, as their event id is made from it."""
+    return F.coalesce(F.date_format(utc_timestamp(occurred_at), "yyyy-MM-dd"), F.lit("unknown"))
+
+
+def published_keys(spark: SparkSession, root: str, before: int, days: list[str]) -> DataFrame | None:
+    """Keys that batches earlier than ``before`` published for events of ``days``."""
+    if not path_exists(spark, f"{root}/published_keys"):
         return None
-    return spark.read.schema(ENVELOPES).parquet(f"{root}/envelopes").where(F.col("batch_id") < before).select(*ENVELOPE_KEY)
+    keys = spark.read.schema(KEYS).parquet(f"{root}/published_keys")
+    return keys.where(F.col("day").isin(days) & (F.col("batch_id") < before)).select(*ENVELOPE_KEY)
 
 
 def process_batch(store: DataFrame, root: str):
@@ -67,11 +78,16 @@ def process_batch(store: DataFrame, root: str):
             F.col("_k.patient_ref").alias("patient_ref"), F.col("_k.resource_type").alias("resource_type"),
             F.col("_k.resource_id").alias("resource_id"), F.col("_k.resource").alias("resource"),
             F.col("_k.published_at").alias("published_at"))
-        seen = _published_keys(spark, root, batch_id)
+        days = [r.day for r in deliveries.where("disposition = 'ok'").select(
+            _event_day("occurred_at").alias("day")).distinct().collect()]
+        seen = published_keys(spark, root, batch_id, days)
         if seen is not None:
             fresh = fresh.join(seen, ENVELOPE_KEY, "left_anti")
         (fresh.write.mode("overwrite").partitionBy("topic")
          .parquet(_batch_folder(root, "envelopes", batch_id)))
+        written = spark.read.schema(ENVELOPES).parquet(_batch_folder(root, "envelopes", batch_id))
+        (written.select(*ENVELOPE_KEY, _event_day("occurred_at").alias("day")).hint("rebalance", F.col("day"))
+         .write.mode("overwrite").partitionBy("day").parquet(_batch_folder(root, "published_keys", batch_id)))
         deliveries.unpersist()
     return run
 

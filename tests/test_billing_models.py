@@ -13,6 +13,30 @@ def test_ledger_ends_at_zero(spark, sf_dir):
     assert led.where(F.col("type") == "CHARGE").count() > 0
 
 
+def test_ledger_of_single_lines(spark):
+    # Made-up claim lines for the test.
+    lines = spark.createDataFrame(
+        [("a", 0, True, 100.0, 10.0, 20.0, 50.03, 0.0, 19.97), ("b", 0, True, 100.0, 0.0, 0.0, 80.0, 20.0, 0.0),
+         ("c", 0, False, 30.0, 0.0, 0.0, 0.0, 0.0, 30.0)],
+        "claim_id string, line_no int, covered boolean, cost double, copay double, deductible double, payer_paid double, "
+        "secondary_paid double, pocket double")
+    money = [F.col(c).cast("decimal(18,2)").alias(c) for c in lines.columns[3:]]
+    coverage = spark.createDataFrame([("a", "state", None, "current"), ("b", "mutual", "other", "current"), ("c", None, None, "none")],
+                                     "Id string, payer string, secondary_payer string, basis string")
+    payers = spark.createDataFrame([("state", "Government"), ("mutual", "Private")], "payer_id string, ownership string")
+    ledger = {}
+    for r in bl.claim_transactions(lines.select("claim_id", "line_no", "covered", *money), coverage, payers,
+                                   {"Government": 0.1}).orderBy("claim_id", "seq").collect():
+        ledger.setdefault(r.claim_id, []).append((r.type, float(r.amount), r.party, float(r.balance)))
+    assert ledger == {
+        "a": [("CHARGE", 100, "provider", 100), ("PAYMENT", 10, "patient", 90), ("ADJUSTMENT", 5, "state", 85),
+              ("PAYMENT", 45.03, "state", 39.97), ("TRANSFEROUT", 39.97, "state", 39.97),
+              ("TRANSFERIN", 39.97, "patient", 39.97), ("PAYMENT", 39.97, "patient", 0)],
+        "b": [("CHARGE", 100, "provider", 100), ("PAYMENT", 80, "mutual", 20), ("TRANSFEROUT", 20, "mutual", 20),
+              ("TRANSFERIN", 20, "other", 20), ("PAYMENT", 20, "other", 0)],
+        "c": [("CHARGE", 30, "provider", 30), ("PAYMENT", 30, "patient", 0)]}
+
+
 def test_price_entries(spark, sf_dir):
     df = bl.price_entries_job(spark, sf_dir).cache()
     assert df.where(F.col("price").isNull()).count() == 0

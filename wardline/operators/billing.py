@@ -15,18 +15,30 @@ from wardline.sources.tables import read_tables
 AS_OF = "2026-12-01 00:00:00"
 
 
-def claim_transactions(adjudicated: DataFrame, coverage: DataFrame) -> DataFrame:
+# Share of an insurer's part that its contracts with providers waive, by ownership.
+WRITE_OFFS = {"Government": 0.2}
+
+
+def claim_transactions(adjudicated: DataFrame, coverage: DataFrame, payers: DataFrame,
+                       write_offs: dict[str, float] = WRITE_OFFS) -> DataFrame:
     """The billing ledger of each claim line with a running balance.
 
-    Per line: the charge, the copay payment, the payer's payment, then for a
+    Per line: the charge, the copay payment, an adjustment by what the payer's
+    contract waives of its part, the payer's payment of the rest, then for a
     secondary payer a transfer out, a transfer in and its payment, then the
     patient's share (deductible and pocket) as a transfer and a payment.
     Uninsured lines pay the patient's share directly, without a transfer.
     Entries of zero amount are left out; the balance ends at zero.
     """
     basis = coverage.select(F.col("Id").alias("claim_id"), "payer", "secondary_payer", "basis")
-    x = adjudicated.join(basis, "claim_id", "left")
-    cost, copay, paid = F.col("cost"), F.col("copay"), F.col("payer_paid")
+    rate = F.lit(0.0)
+    for ownership, share in write_offs.items():
+        rate = F.when(F.col("ownership") == ownership, share).otherwise(rate)
+    terms = F.broadcast(payers.select(F.col("payer_id").alias("payer"), rate.cast("decimal(5,4)").alias("_rate")))
+    x = adjudicated.join(basis, "claim_id", "left").join(terms, "payer", "left")
+    cost, copay = F.col("cost"), F.col("copay")
+    waived = F.coalesce(F.round(F.col("payer_paid") * F.col("_rate"), 2), F.lit(0)).cast(MONEY)
+    paid = F.col("payer_paid") - waived
     second, patient = F.col("secondary_paid"), F.col("deductible") + F.col("pocket")
     insured = F.col("covered")
 
@@ -36,10 +48,11 @@ def claim_transactions(adjudicated: DataFrame, coverage: DataFrame) -> DataFrame
             balance.cast(MONEY).alias("balance")))
 
     after_copay = cost - copay
-    after_payer = after_copay - paid
+    after_payer = after_copay - F.col("payer_paid")
     entries = F.array(
         entry("CHARGE", cost, F.lit("provider"), cost, F.lit(True)),
         entry("PAYMENT", copay, F.lit("patient"), after_copay, F.lit(True)),
+        entry("ADJUSTMENT", waived, F.col("payer"), after_copay - waived, insured),
         entry("PAYMENT", paid, F.col("payer"), after_payer, insured),
         entry("TRANSFEROUT", second, F.col("payer"), after_payer, second > 0),
         entry("TRANSFERIN", second, F.col("secondary_payer"), after_payer, second > 0),
@@ -217,7 +230,7 @@ def trim_history(tables: dict[str, DataFrame], years: int = 10, end: str = AS_OF
 
 def claim_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
     run = ClaimsRun.from_folder(spark, folder)
-    return claim_transactions(run.adjudicated, run.coverage)
+    return claim_transactions(run.adjudicated, run.coverage, run.payers)
 
 
 def price_entries_job(spark: SparkSession, folder: str) -> DataFrame:

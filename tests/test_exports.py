@@ -90,6 +90,19 @@ def test_star_schema_extract_and_marts(spark, sf_dir):
     assert len(marts) == 6 and all(marts.values())
 
 
+def test_star_schema_keeps_ids_over_runs(spark, small_dir, odd_dir):
+    def ids(run):
+        root = run.first().path.rsplit("/", 1)[0]
+        return root, {d: {r[0]: r[1] for r in read_snapshot(spark, root, d).select(key, name).collect()}
+                      for d, key, name in (("dim_patient", "Id", "patient_id"), ("dim_drug", "code", "drug_id"))}
+    root, before = ids(ex.star_schema_job(spark, small_dir))
+    _, after = ids(ex.star_schema_job(spark, odd_dir, root))
+    for dim, known in before.items():
+        assert known.items() <= after[dim].items()
+        assert sorted(after[dim].values()) == list(range(1, len(after[dim]) + 1))
+    assert len(after["dim_patient"]) > len(before["dim_patient"])
+
+
 def test_charts_hold_every_entry(spark, sf_dir):
     charts = ex.chart_summaries_job(spark, sf_dir)
     pat, *facts = _tables(spark, sf_dir)

@@ -24,7 +24,7 @@ from wardline.functions.columns import completed_years, midnight_utc, norm_lower
 from wardline.functions.ranking import sequence_within
 from wardline.operators.claims import MONEY, ClaimsRun
 from wardline.session import new_run_dir
-from wardline.sources.snapshots import publish_snapshot
+from wardline.sources.snapshots import publish_snapshot, read_snapshot
 from wardline.sources.tables import read_table, read_tables
 
 SNOMED, LOINC, RXNORM = "http://snomed.info/sct", "http://loinc.org", "http://www.nlm.nih.gov/research/umls/rxnorm"
@@ -282,33 +282,49 @@ def build_directories(providers: DataFrame, encounters: DataFrame, patients: Dat
                            F.when(F.col("kind") == "group", group).otherwise(bundle_header("collection")))
 
 
-def _dimension(df: DataFrame, code: str, desc: str, time: str, name: str) -> DataFrame:
-    """Distinct codes with consecutive ids (in code order); the description
-    of the earliest use wins."""
-    first = df.groupBy(F.col(code).alias("code")).agg(
-        F.min_by(desc, F.struct(time, desc)).alias("description"))
-    return sequence_within(first, [], ["code"], name=f"{name}_id")
+DIMENSIONS = ("dim_patient", "dim_provider", "dim_visit_type", "dim_condition", "dim_drug", "dim_lab", "dim_vital",
+              "dim_procedure")
 
 
-def star_schema(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def keep_ids(rows: DataFrame, key: str, name: str, earlier: DataFrame | None) -> DataFrame:
+    """Number ``rows`` in order of their unique ``key``, from 1 without gaps.
+
+    With an ``earlier`` numbering, known keys keep their id, new ones go on
+    after the highest, and rows whose key has gone stay as they were, so that
+    no id is ever given twice.
+    """
+    if earlier is None:
+        return sequence_within(rows, [], [key], name=name)
+    highest = earlier.agg(F.max(name)).first()[0] or 0
+    new = sequence_within(rows.join(earlier, key, "left_anti"), [], [key], name=name)
+    return (rows.join(earlier.select(key, name), key).unionByName(new.withColumn(name, F.col(name) + highest))
+            .unionByName(earlier.join(rows, key, "left_anti")))
+
+
+def star_schema(tables: dict[str, DataFrame], earlier: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Dimensions (patient, provider, condition, drug, lab, vital,
     procedure, visit type) and facts (visit, problem, drug, lab, vital,
-    procedure) keyed by the dimensions' ids."""
+    procedure) keyed by the dimensions' ids. Ids of the ``earlier`` dimensions
+    are kept. The description of a code's earliest use wins."""
+    earlier = earlier or {}
+
+    def dimension(table: str, df: DataFrame, time: str) -> DataFrame:
+        first = df.groupBy(F.col("CODE").alias("code")).agg(
+            F.min_by("DESCRIPTION", F.struct(time, "DESCRIPTION")).alias("description"))
+        return keep_ids(first, "code", f"{table[4:]}_id", earlier.get(table))
+
     enc, cond, med = tables["encounters"], tables["conditions"], tables["medications"]
     obs, proc, pat, prov = tables["observations"], tables["procedures"], tables["patients"], tables["providers"]
     labs = obs.where(F.lower("CATEGORY") == "laboratory")
     vitals = obs.where(F.lower("CATEGORY") == "vital-signs")
     dims = {
-        "dim_patient": sequence_within(pat.dropDuplicates(["Id"]).select(
-            "Id", "BIRTHDATE", "GENDER", "RACE", "CITY", "REGION"), [], ["Id"], name="patient_id"),
-        "dim_provider": sequence_within(prov.select("provider_id", "name", "organization_name", "kind"), [],
-                                        ["provider_id"], name="provider_key"),
-        "dim_visit_type": _dimension(enc, "CODE", "DESCRIPTION", "START", "visit_type"),
-        "dim_condition": _dimension(cond, "CODE", "DESCRIPTION", "START", "condition"),
-        "dim_drug": _dimension(med, "CODE", "DESCRIPTION", "START", "drug"),
-        "dim_lab": _dimension(labs, "CODE", "DESCRIPTION", "DATE", "lab"),
-        "dim_vital": _dimension(vitals, "CODE", "DESCRIPTION", "DATE", "vital"),
-        "dim_procedure": _dimension(proc, "CODE", "DESCRIPTION", "START", "procedure"),
+        "dim_patient": keep_ids(pat.dropDuplicates(["Id"]).select(
+            "Id", "BIRTHDATE", "GENDER", "RACE", "CITY", "REGION"), "Id", "patient_id", earlier.get("dim_patient")),
+        "dim_provider": keep_ids(prov.select("provider_id", "name", "organization_name", "kind"),
+                                 "provider_id", "provider_key", earlier.get("dim_provider")),
+        **{table: dimension(table, df, time) for table, df, time in (
+            ("dim_visit_type", enc, "START"), ("dim_condition", cond, "START"), ("dim_drug", med, "START"),
+            ("dim_lab", labs, "DATE"), ("dim_vital", vitals, "DATE"), ("dim_procedure", proc, "START"))},
     }
 
     people = dims["dim_patient"].select(F.col("Id").alias("PATIENT"), "patient_id")
@@ -484,9 +500,11 @@ def _publish_all(spark: SparkSession, tables: dict[str, DataFrame], job: str) ->
     return out
 
 
-def star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+def star_schema_job(spark: SparkSession, folder: str, earlier_root: str | None = None) -> DataFrame:
+    """Write the schema; rows keep the ids of the run whose tables lie in ``earlier_root``."""
     names = ["encounters", "conditions", "medications", "observations", "procedures", "patients", "providers"]
-    return _publish_all(spark, star_schema(dict(zip(names, read_tables(spark, folder, *names)))), "star_schema")
+    earlier = {d: read_snapshot(spark, earlier_root, d) for d in DIMENSIONS} if earlier_root else None
+    return _publish_all(spark, star_schema(dict(zip(names, read_tables(spark, folder, *names))), earlier), "star_schema")
 
 
 def payer_claims_extract_job(spark: SparkSession, folder: str) -> DataFrame:

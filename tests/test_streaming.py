@@ -173,3 +173,13 @@ def test_bridge_survives_a_first_batch_without_envelopes(spark, sf_dir):
         want = ev.bridge_batch(spark.createDataFrame(rows, schema), store).select("event_id", "topic", "resource")
         assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() > 0
+
+
+def test_streams_read_tables_kept_as_folders_of_files(spark, small_dir):
+    from wardline.streaming import labs
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("push_messages", "fhir_resources"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (bridge.fhir_event_bridge_job, board.ed_board_job, labs.labs_pending_job):
+        got, want = job(spark, folder), job(spark, small_dir)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() > 0

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardline.session import new_run_dir
 from wardline.sources.snapshots import publish_snapshot, read_snapshot
-from wardline.sources.tables import SCHEMAS
+from wardline.sources.tables import SCHEMAS, stream_table
 
 ACTIVE = ("arrived", "in-progress")
 STATE_SCHEMA = ("version_id long, resource_id string, patient_ref string, class string, status string, "
@@ -111,5 +111,5 @@ def store_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 def ed_board_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "ed_board")
-    run_board(store_stream(spark, folder, glob="fhir_resources.parquet"), root).awaitTermination()
+    run_board(stream_table(spark, folder, "fhir_resources"), root).awaitTermination()
     return board_view(spark, root)

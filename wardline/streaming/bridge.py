@@ -26,7 +26,7 @@ from wardline.operators.events import (DEAD_LETTER_AFTER, DEAD_LETTER_TOPIC, ded
                                        delivered_envelopes, latest_versions, routed_deliveries)
 from wardline.session import new_run_dir
 from wardline.sources.snapshots import path_exists, publish_snapshot
-from wardline.sources.tables import SCHEMAS, read_table
+from wardline.sources.tables import SCHEMAS, read_table, stream_table
 
 ENVELOPE_KEY = ["event_id", "topic", "resource_sha"]
 # A batch without envelopes leaves a folder from which no schema can be read.
@@ -119,6 +119,6 @@ def fhir_event_bridge_job(spark: SparkSession, folder: str) -> DataFrame:
     return its published envelopes."""
     root = new_run_dir(spark, "bridge")
     store = read_table(spark, folder, "fhir_resources")
-    q = run_bridge(spark, push_stream(spark, folder, glob="push_messages.parquet"), store, root)
+    q = run_bridge(spark, stream_table(spark, folder, "push_messages"), store, root)
     q.awaitTermination()
     return bridge_envelopes(spark, root)

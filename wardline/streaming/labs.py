@@ -25,7 +25,7 @@ from wardline.functions.columns import hours_between
 from wardline.operators.events import DEFAULT_TOPICS, topic_for
 from wardline.session import new_run_dir
 from wardline.sources.snapshots import publish_snapshot, read_snapshot
-from wardline.streaming.board import store_stream
+from wardline.sources.tables import stream_table
 
 STATE_SCHEMA = "resource_id string, prelim_at timestamp, final_at timestamp"
 OUT_SCHEMA = "name string, resource_id string, prelim_at timestamp, final_at timestamp"
@@ -102,7 +102,7 @@ def lab_turnaround_view(spark: SparkSession, root: str, max_days: int = 7) -> Da
 
 def lab_turnaround_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "lab_turnaround")
-    run_lab_turnaround(store_stream(spark, folder, glob="fhir_resources.parquet"), root).awaitTermination()
+    run_lab_turnaround(stream_table(spark, folder, "fhir_resources"), root).awaitTermination()
     return lab_turnaround_view(spark, root)
 
 
@@ -174,5 +174,5 @@ def labs_pending_view(spark: SparkSession, root: str) -> DataFrame:
 
 def labs_pending_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "labs_pending")
-    run_labs_pending(store_stream(spark, folder, glob="fhir_resources.parquet"), root).awaitTermination()
+    run_labs_pending(stream_table(spark, folder, "fhir_resources"), root).awaitTermination()
     return labs_pending_view(spark, root)

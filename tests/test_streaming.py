@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators import events as ev
 from wardline.session import new_run_dir
-from wardline.sources.tables import read_table
+from wardline.sources.tables import SCHEMAS, read_table
 from wardline.streaming import board, bridge, vitals
 
 
@@ -183,3 +183,13 @@ def test_streams_read_tables_kept_as_folders_of_files(spark, small_dir):
     for job in (bridge.fhir_event_bridge_job, board.ed_board_job, labs.labs_pending_job):
         got, want = job(spark, folder), job(spark, small_dir)
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() > 0
+
+
+def test_vital_trends_read_readings_kept_as_a_folder_of_files(spark):
+    # Made-up heart rates of one hour, in two files.
+    folder, hour = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2026, 1, 1, 8)
+    rows = [(hour + dt.timedelta(minutes=i), "p", "e", "vital-signs", "8867-4", "Heart rate", str(60 + 2 * i), "/min",
+             "numeric") for i in range(4)]
+    spark.createDataFrame(rows, SCHEMAS["observations"]).repartition(2).write.parquet(f"{folder}/observations.parquet")
+    got = vitals.vital_trends_job(spark, folder).select("PATIENT", "n", "mean_value", "min_value", "max_value").collect()
+    assert [tuple(r) for r in got] == [("p", 4, 63.0, 60.0, 66.0)]

@@ -5,7 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from wardline.operators import exports as ex
-from wardline.session import new_run_dir
+from wardline.session import new_run_dir, shared_dir
 from wardline.sources.snapshots import read_snapshot
 from wardline.sources.tables import read_tables
 
@@ -57,6 +57,14 @@ def test_sharded_write_and_delivery(spark, sf_dir):
     assert summary.delivered + summary.failed == st.count() and summary.failed > 0
 
 
+def test_bundles_take_less_room_than_their_text(spark, small_dir):
+    room = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+    text = ex.build_patient_bundles_job(spark, small_dir).agg(F.sum(F.length("line"))).first()[0]
+    before = room()
+    ex.write_bundles_sharded_job(spark, small_dir).collect()
+    assert 0 < room() - before < text
+
+
 def test_delivery_retries(spark):
     calls = []
 

@@ -206,3 +206,9 @@ def test_stage_times_sql(spark, sf_dir, duck):
     from tests.compare import assert_same_rows
     assert_same_rows(ev.inpatient_stage_times_job(spark, sf_dir), duck.sql(ev.INPATIENT_STAGE_TIMES_SQL))
     assert_same_rows(ev.lab_turnaround_job(spark, sf_dir), duck.sql(ev.LAB_TURNAROUND_SQL))
+
+
+def test_one_python_step_judges_both_texts_of_a_notification(spark, capsys):
+    push = spark.createDataFrame([("a", 1, "{}")], "push_id string, delivery_attempt int, body string")
+    ev.decode_notifications(push).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

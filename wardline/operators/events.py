@@ -77,23 +77,24 @@ def decode_notifications(push: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     A payload that is not JSON is a bare resource name ``{"name": text}``.
     Columns named in ``keep`` are carried through unchanged.
     """
-    body_kind = json_kind(F.col("body"))
     msg = F.get_json_object("body", "$.message")
-    wrapped = (body_kind == "object") & F.from_json(
+    # Of valid bodies, those that begin like an object are objects.
+    wrapped = F.col("body").rlike(r"^[ \t\r\n]*\{") & F.from_json(
         F.col("body"), "struct<message: map<string,string>>")["message"].isNotNull()
     parsed = F.from_json(F.col("body"), "struct<message: struct<attributes: map<string,string>, data: string>>")
     data = parsed["message"]["data"]
     decoded = F.when(data.rlike(_BASE64), F.unbase64(data))
     data_ok = decoded.isNotNull() & F.is_valid_utf8(decoded)
+    data_text = F.when(data_ok, decoded.cast("string"))
+    text = F.when(wrapped, data_text).otherwise(F.col("body"))
+    # Both texts are judged in one step, so that a task needs one Python process for them.
     x = push.select(
         "push_id", "delivery_attempt", "body", *[F.col(k).alias(f"_keep_{k}") for k in keep],
-        body_kind.alias("_body_kind"), wrapped.alias("_wrapped"),
+        json_kind(F.col("body")).alias("_body_kind"), wrapped.alias("_wrapped"),
         _has_key(msg, "data").alias("_has_data"),
         F.coalesce(parsed["message"]["attributes"], F.create_map().cast("map<string,string>"))
-        .alias("_attrs"),
-        F.when(data_ok, decoded.cast("string")).alias("_data_text"))
-    text = F.when(F.col("_wrapped"), F.col("_data_text")).otherwise(F.col("body"))
-    x = x.withColumn("_text", text).withColumn("_kind", json_kind(F.col("_text")))
+        .alias("_attrs"), data_text.alias("_data_text"), text.alias("_text"), json_kind(text).alias("_kind"))
+    x = x.withColumn("_wrapped", F.col("_wrapped") & F.col("_body_kind").isNotNull())
     reason = (F.when(F.col("_body_kind").isNull(), "invalid json")
               .when(F.col("_wrapped") & ~F.col("_has_data"), "missing data")
               .when(F.col("_wrapped") & F.col("_data_text").isNull(), "decode failed")

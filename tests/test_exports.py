@@ -122,3 +122,10 @@ def test_charts_hold_every_entry(spark, sf_dir):
 def test_export_and_upload(spark, sf_dir):
     st = ex.export_and_upload(spark, sf_dir, new_run_dir(spark, "test_export"))
     assert st.where(F.col("status") != "parsed").count() == 0
+
+
+def test_repeated_records_give_one_entry(spark, small_dir):
+    tables = _tables(spark, small_dir)
+    once = ex.build_patient_bundles(ex.fhir_records(*tables))
+    twice = ex.build_patient_bundles(ex.fhir_records(*[t.unionByName(t) for t in tables]))
+    assert sorted(once.collect()) == sorted(twice.collect())

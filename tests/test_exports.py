@@ -4,6 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from wardline.functions.ranking import sequence_by_group
 from wardline.operators import exports as ex
 from wardline.session import new_run_dir, shared_dir
 from wardline.sources.snapshots import read_snapshot
@@ -65,6 +66,22 @@ def test_bundles_take_less_room_than_their_text(spark, small_dir):
     assert 0 < room() - before < text
 
 
+def test_bundles_are_made_without_a_copy_of_the_records(spark, small_dir):
+    files = lambda: sum(f.is_file() for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*"))
+    before = files()
+    assert ex.build_patient_bundles_job(spark, small_dir).count() > 0
+    assert files() == before
+
+
+def test_large_groups_are_numbered_like_small_ones(spark):
+    rows = spark.range(300).select(F.when(F.col("id") % 3 > 0, F.when(F.col("id") % 7 > 0, "a").otherwise("b")).alias("g"),
+                                   (F.col("id") * 37 % 101).alias("v"))
+    small = sequence_by_group(rows, ["g"], ["v"], unique=True)
+    large = sequence_by_group(rows, ["g"], ["v"], unique=True, largest=90)
+    order = lambda df: sorted(map(str, df.collect()))
+    assert order(small) == order(large) and small.where("last").count() == 3
+
+
 def test_delivery_retries(spark):
     calls = []
 

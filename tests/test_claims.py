@@ -66,6 +66,15 @@ def test_payer_summary(spark, sf_dir, duck):
     assert_same_rows(cl.payer_summary_job(spark, sf_dir), duck.sql(cl.PAYER_SUMMARY_SQL))
 
 
+def test_totals_are_made_of_one_copy_of_the_settled_lines(spark, small_dir):
+    run = cl.ClaimsRun.from_folder(spark, small_dir)
+    before = [sorted(map(str, df.collect())) for df in (run.settled_lines(), run.patient_totals(), run.payer_totals())]
+    run.save()
+    after = [sorted(map(str, df.collect())) for df in (run.settled_lines(), run.patient_totals(), run.payer_totals())]
+    assert before == after
+    assert "Join" not in run.settled_lines()._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_claims_settlement_publishes_consistent_tables(spark, sf_dir):
     from wardline.session import new_run_dir
     from wardline.sources.snapshots import current_version

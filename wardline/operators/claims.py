@@ -15,7 +15,7 @@ from wardline.functions.ranking import running_sum_within, sequence_within, with
 from wardline.functions.temporal import facts_before
 from wardline.operators.selections import drop_after_death
 from wardline.session import new_run_dir
-from wardline.sources.snapshots import one_release
+from wardline.sources.snapshots import one_release, saved_for_run
 from wardline.sources.tables import read_table, read_tables
 
 MONEY = "decimal(18,2)"
@@ -203,9 +203,19 @@ LEFT JOIN lat l ON l.PATIENT = e.PATIENT AND l.rn = 1
 ATTACH_COVERAGE_SQL = ATTACH_COVERAGE_SQL_TEMPLATE.format(periods=COVERAGE_PERIODS_SQL)
 
 
+ADJUDICATED = ("claim_id", "line_no", "enrol_id", "covered", "cost", "copay", "deductible", "payer_paid",
+               "secondary_paid", "pocket")
+
+
 def adjudicate_claims(lines: DataFrame, coverage: DataFrame, payers: DataFrame) -> DataFrame:
     """Split each line's cost into copay, deductible, payer, secondary payer
-    and patient (``pocket``) shares.
+    and patient (``pocket``) shares."""
+    return settle_lines(lines, coverage, payers).select(*ADJUDICATED)
+
+
+def settle_lines(lines: DataFrame, coverage: DataFrame, payers: DataFrame) -> DataFrame:
+    """The adjudicated lines with their ``PATIENT``, ``kind`` and ``payer``, so that
+    totals need not look these up again.
 
     The deductible still open for a line is the plan's deductible minus what
     earlier covered lines of the same plan (by time, claim, line) put toward
@@ -227,7 +237,8 @@ def adjudicate_claims(lines: DataFrame, coverage: DataFrame, payers: DataFrame)
     copay = F.when(covered & copay_applies, F.least(F.col("_copay"), F.col("cost"))).otherwise(zero)
     x = (x.withColumn("covered", covered).withColumn("copay", copay.cast(MONEY))
          .withColumn("_e", F.when(F.col("covered"), F.col("cost") - F.col("copay"))
-                     .otherwise(zero).cast(MONEY)))
+                     .otherwise(zero).cast(MONEY))
+         .drop("service", "code", "basis", "_services", "_copay"))
     ran = running_sum_within(x, ["enrol_id"], ["time", "claim_id", "line_no"],
                              F.when(F.col("covered"), F.col("_e")).otherwise(zero),
                              name="_upto")
@@ -242,8 +253,8 @@ def adjudicate_claims(lines: DataFrame, coverage: DataFrame, payers: DataFrame)
     rest = (F.col("_e") - F.col("deductible") - F.col("payer_paid")).cast(MONEY)
     has_second = F.col("secondary_payer").isNotNull()
     return ran.select(
-        "claim_id", "line_no", "enrol_id", "covered", "cost", "copay", "deductible", "payer_paid",
-        F.when(F.col("covered") & has_second, rest).otherwise(zero).alias("secondary_paid"),
+        "claim_id", "line_no", "PATIENT", "kind", "payer", "enrol_id", "covered", "cost", "copay", "deductible",
+        "payer_paid", F.when(F.col("covered") & has_second, rest).otherwise(zero).alias("secondary_paid"),
         F.when(~F.col("covered"), F.col("cost")).when(has_second, zero).otherwise(rest)
         .cast(MONEY).alias("pocket"))
 
@@ -281,8 +292,8 @@ FROM p
 """.format(lines=BUILD_CLAIM_LINES_SQL, coverage=ATTACH_COVERAGE_SQL)
 
 
-def claim_headers(lines: DataFrame, adjudicated: DataFrame, encounters: DataFrame,
-                  conditions: DataFrame, patients: DataFrame) -> DataFrame:
+def claim_headers(adjudicated: DataFrame, encounters: DataFrame, conditions: DataFrame,
+                  patients: DataFrame) -> DataFrame:
     """One header per claim: totals, up to eight diagnoses (the visit reason,
     then the visit's conditions by onset and code, else the visit code),
     earliest onset among them, and the department."""
@@ -370,13 +381,10 @@ def plan_premiums(periods: DataFrame, payers: DataFrame) -> DataFrame:
                     months.alias("member_months")))
 
 
-def patient_financials(adjudicated: DataFrame, lines: DataFrame, periods: DataFrame,
-                       payers: DataFrame) -> DataFrame:
+def patient_financials(settled: DataFrame, periods: DataFrame, payers: DataFrame) -> DataFrame:
     """Per patient: expenses (copay, deductible, pocket and premiums), coverage
     (payer and secondary payer), claims and lines."""
-    owner = lines.select("claim_id", "line_no", "PATIENT")
-    spend = (adjudicated.join(owner, ["claim_id", "line_no"], "inner")
-             .groupBy("PATIENT").agg(
+    spend = (settled.groupBy("PATIENT").agg(
                  F.sum(F.col("copay") + F.col("deductible") + F.col("pocket")).alias("_out"),
                  F.sum(F.col("payer_paid") + F.col("secondary_paid")).alias("_cov"),
                  F.countDistinct("claim_id").alias("claims"),
@@ -415,18 +423,13 @@ FROM s FULL OUTER JOIN pr ON pr.PATIENT = s.PATIENT
 """.format(adjudicated=ADJUDICATE_CLAIMS_SQL, lines=BUILD_CLAIM_LINES_SQL, premiums=PREMIUMS_SQL)
 
 
-def payer_summary(adjudicated: DataFrame, lines: DataFrame, coverage: DataFrame,
-                  periods: DataFrame, payers: DataFrame) -> DataFrame:
+def payer_summary(settled: DataFrame, periods: DataFrame, payers: DataFrame) -> DataFrame:
     """Per payer: covered and uncovered amounts and line counts by kind,
     premium revenue, distinct customers and member months."""
-    kind = lines.select("claim_id", "line_no", "kind")
-    primary = coverage.select(F.col("Id").alias("claim_id"), "payer")
-    x = adjudicated.join(kind, ["claim_id", "line_no"]).join(primary, "claim_id", "left")
-
     def n(k: str, cov: bool):
         return F.count_if((F.col("kind") == k) & (F.col("covered") == F.lit(cov)))
 
-    acts = x.groupBy(F.col("payer").alias("payer_id")).agg(
+    acts = settled.groupBy(F.col("payer").alias("payer_id")).agg(
         F.sum("payer_paid").alias("_covered"),
         F.sum(F.col("cost") - F.col("payer_paid")).alias("_uncovered"),
         n("encounter", True).alias("covered_encounters"),
@@ -495,7 +498,8 @@ class ClaimsRun:
         self.lines = build_claim_lines(encounters, procedures, medications)
         self.periods = coverage_periods(enrolments, patients)
         self.coverage = attach_coverage(encounters, self.periods)
-        self.adjudicated = adjudicate_claims(self.lines, self.coverage, payers)
+        self.settled = settle_lines(self.lines, self.coverage, payers)
+        self.adjudicated = self.settled.select(*ADJUDICATED)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str,
@@ -508,22 +512,23 @@ class ClaimsRun:
             t["encounters"] = encounters
         return cls(**t)
 
+    def save(self) -> None:
+        """Write the settled lines once, for all tables that are made of them."""
+        self.settled = saved_for_run(self.settled, "settled_lines")
+        self.adjudicated = self.settled.select(*ADJUDICATED)
+
     def headers(self) -> DataFrame:
-        return claim_headers(self.lines, self.adjudicated, self.encounters, self.conditions,
-                             self.patients)
+        return claim_headers(self.adjudicated, self.encounters, self.conditions, self.patients)
 
     def patient_totals(self) -> DataFrame:
-        return patient_financials(self.adjudicated, self.lines, self.periods, self.payers)
+        return patient_financials(self.settled, self.periods, self.payers)
 
     def payer_totals(self) -> DataFrame:
-        return payer_summary(self.adjudicated, self.lines, self.coverage, self.periods, self.payers)
+        return payer_summary(self.settled, self.periods, self.payers)
 
     def settled_lines(self) -> DataFrame:
-        info = self.lines.select("claim_id", "line_no", "PATIENT", "kind")
-        payer = self.coverage.select(F.col("Id").alias("claim_id"), "payer")
-        return (self.adjudicated.join(info, ["claim_id", "line_no"]).join(payer, "claim_id", "left")
-                .select("claim_id", "line_no", "PATIENT", "kind", "cost", "payer", "copay",
-                        "deductible", "payer_paid", "secondary_paid", "pocket"))
+        return self.settled.select("claim_id", "line_no", "PATIENT", "kind", "cost", "payer", "copay", "deductible",
+                                   "payer_paid", "secondary_paid", "pocket")
 
 
 def claims_settlement(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -539,6 +544,7 @@ def claims_settlement(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     patients = read_table(spark, folder, "patients")
     kept = drop_after_death(encounters, patients)
     run = ClaimsRun.from_folder(spark, folder, encounters=kept)
+    run.save()
     with one_release(spark, out_dir, "settlement") as target:
         run.settled_lines().write.parquet(f"{target}/claim_lines")
         run.headers().write.parquet(f"{target}/claim_headers")

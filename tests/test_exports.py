@@ -141,6 +141,14 @@ def test_export_and_upload(spark, sf_dir):
     assert st.where(F.col("status") != "parsed").count() == 0
 
 
+def test_an_export_trims_once_and_copies_no_bundle_records(spark, small_dir):
+    made = lambda job: set(Path(shared_dir(spark).removeprefix("file:")).glob(f"wardline/{job}/*"))
+    sequences, trimmed = made("sequences"), made("trimmed")
+    assert ex.export_and_upload_job(spark, small_dir).count() > 0
+    assert len(made("trimmed") - trimmed) == 5
+    assert not any("resource_type" in spark.read.parquet(str(f)).columns for f in made("sequences") - sequences)
+
+
 def test_repeated_records_give_one_entry(spark, small_dir):
     tables = _tables(spark, small_dir)
     once = ex.build_patient_bundles(ex.fhir_records(*tables))

@@ -209,12 +209,14 @@ def trim_history(tables: dict[str, DataFrame], years: int = 10, end: str = AS_OF
 
     enc, obs = tables["encounters"], tables["observations"]
     certifies = F.coalesce(F.col("CODE") == DEATH_CERTIFICATION_CODE, F.lit(False)) & (F.col("START") <= t)
-    certified = enc.where(certifies).select(F.col("Id").alias("ENCOUNTER"), F.lit(True).alias("_death")).distinct()
+    certified = enc.where(certifies).select(F.col("Id").alias("ENCOUNTER"))
     no_stop = F.col("STOP").isNull()
     conds = keep(tables["conditions"], "START", no_stop)
     meds = keep(tables["medications"], "START", no_stop)
     procs = keep(tables["procedures"], "START", F.lit(False))
-    obs = keep(obs.join(certified, "ENCOUNTER", "left"), "DATE", F.col("_death").isNotNull()).select(*obs.columns)
+    # Only older observations have to meet the death certifications.
+    recent = F.coalesce((F.col("DATE") > cutoff) & (F.col("DATE") <= t), F.lit(False))
+    obs = obs.where(recent).unionByName(obs.where(~recent).join(certified, "ENCOUNTER", "left_semi"))
     used = reduce(DataFrame.union, [df.select("ENCOUNTER") for df in (conds, meds, procs, obs)]).distinct().select(
         F.col("ENCOUNTER").alias("Id"), F.lit(True).alias("_used"))
     kept = keep(enc.join(used, "Id", "left"), "START", F.col("_used").isNotNull() | certifies).select(*enc.columns)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from wardline.llm import language
 
@@ -41,3 +43,32 @@ def test_odd_texts_and_tables(spark):
     assert language.predict(odd.where("false"), model).count() == 0
     single = language.train(docs.where("lang = 'de'"))
     assert language.predict(odd.where("doc_id = 4"), single).first().lang_pred == "de"
+
+
+def _counts(texts, langs):
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(langs, pa.string())], ["text", "lang"])
+    return {(r["lang"], r["bucket"]): r["n"] for b in language._count(iter([batch])) for r in b.to_pylist()}
+
+
+def test_ngrams_do_not_depend_on_the_parts(monkeypatch):
+    texts = ["Der Hund", "", None, "a", "the cat and the dog", "ß", "ÉTÉ à la mer", "no"]
+    langs = ["de", "de", "en", "en", "en", "de", "fr", "en"]
+    whole = _counts(texts, langs)
+    one_by_one = {}
+    for text, lang in zip(texts, langs):
+        for key, n in _counts([text], [lang]).items():
+            one_by_one[key] = one_by_one.get(key, 0) + n
+    assert whole == one_by_one and len(whole) > 50
+    for size in (1, 2, 3, 7):
+        monkeypatch.setattr(language, "PART_BYTES", size)
+        assert _counts(texts, langs) == whole
+
+
+def test_a_long_text_takes_little_memory():
+    text = "the dog and the cat " * 200_000
+    tracemalloc.start()
+    try:
+        assert _counts([text], ["en"])
+        assert tracemalloc.get_traced_memory()[1] < 10 * len(text)
+    finally:
+        tracemalloc.stop()

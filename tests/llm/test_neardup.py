@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from tests.llm.rows import SCHEMA, documents, sentence
 from wardline.llm import neardup
@@ -90,3 +93,14 @@ def test_components_of_paths_and_stars(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert all(got[i] == 0 for i in range(41)) and all(got[i] == 100 for i in range(100, 150))
     assert got[300] == got[200] == 200
+
+
+def test_many_texts_are_hashed_in_little_memory():
+    texts = [" ".join(f"w{i * k % 9973}" for k in range(400)) for i in range(1, 3001)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in neardup._describe(iter([batch]))) == 3000
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()

@@ -26,6 +26,7 @@ from wardline.sources.tables import read_table
 
 ORDERS = (2, 3, 4)
 BUCKETS = 1 << 15
+PART_BYTES = 1 << 18    # text whose n-grams are held at a time
 TRAIN_DOCS = 2000       # most training documents per language
 PARTS = 64              # tasks that choose them, per language
 MOST_ODDS = 1.5         # bound on one n-gram's log-odds, so that a foreign passage
@@ -59,39 +60,49 @@ def codewords(n: int) -> np.ndarray:
     return max(codes, key=lambda c: -np.max(c @ c.T - 2 * bits * np.eye(n)))
 
 
-def ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashed n-grams at every byte of all lower-cased texts, one array per
-    order, and where each text begins and the last ends. N-grams that would
-    cross the end of a text fall in the extra bucket ``BUCKETS``."""
+def ngrams(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """Hashed n-grams at every byte of all lower-cased texts.
+
+    They come in parts of ``PART_BYTES`` bytes, so that a long text takes no
+    more memory than a short one: one array per order, and where in the part
+    each text begins and the last ends. Texts outside of the part are empty
+    there. N-grams that would cross the end of a text fall in the extra bucket
+    ``BUCKETS``.
+    """
     low = pa.concat_arrays([pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))])
     ends = np.frombuffer(low.buffers()[1], np.int64)[low.offset:low.offset + len(low) + 1]
-    raw = low.buffers()[2]
-    data = LETTERS[np.frombuffer(raw, np.uint8)[ends[0]:ends[-1]]] if raw else np.zeros(0, np.uint64)
+    raw = np.frombuffer(low.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
     bounds = ends - ends[0]
-    found, grams = [], data.copy()
-    for order in range(2, max(ORDERS) + 1):
-        rest = data[order - 1:]
-        grams[:len(rest)] |= rest << np.uint64(8 * (order - 1))
-        if order in ORDERS:
-            hashed = ((grams ^ np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.int32)
-            for back in range(1, order):
-                hashed[np.maximum(bounds[1:] - back, bounds[:-1])[bounds[1:] > bounds[:-1]]] = BUCKETS
-            found.append(hashed)
-    return found, bounds
+    filled = bounds[1:] > bounds[:-1]
+    for start in range(0, len(raw), PART_BYTES):
+        size = min(PART_BYTES, len(raw) - start)
+        data = LETTERS[raw[start:start + size + max(ORDERS) - 1]]
+        found, grams = [], data.copy()
+        for order in range(2, max(ORDERS) + 1):
+            rest = data[order - 1:]
+            grams[:len(rest)] |= rest << np.uint64(8 * (order - 1))
+            if order in ORDERS:
+                hashed = (grams[:size] ^ np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)
+                hashed = hashed.astype(np.int32)
+                for back in range(1, order):
+                    across = np.maximum(bounds[1:] - back, bounds[:-1])[filled] - start
+                    hashed[across[(across >= 0) & (across < size)]] = BUCKETS
+                found.append(hashed)
+        yield found, np.clip(bounds - start, 0, size)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for whole in batches:
         for batch in text_slices(whole, "text"):
-            grams, bounds = ngrams(batch["text"])
             langs = np.array(batch["lang"].to_pylist(), object)
-            owner = np.repeat(langs, np.diff(bounds)) if len(langs) else langs
-            for lang in set(langs):
-                mine = owner == lang
-                counts = totals.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
-                for g in grams:
-                    counts += np.bincount(g[mine], minlength=BUCKETS + 1)
+            for grams, bounds in ngrams(batch["text"]):
+                owner = np.repeat(langs, np.diff(bounds))
+                for lang in set(langs[np.diff(bounds) > 0]):
+                    mine = owner == lang
+                    counts = totals.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
+                    for g in grams:
+                        counts += np.bincount(g[mine], minlength=BUCKETS + 1)
     for lang, counts in totals.items():
         used = np.flatnonzero(counts[:BUCKETS])
         yield pa.RecordBatch.from_arrays(
@@ -153,15 +164,16 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
         names = np.array([*model.languages, UNKNOWN], object)
         for whole in batches:
             for batch in text_slices(whole, "text"):
-                grams, bounds = ngrams(batch["text"])
-                some = np.flatnonzero(np.diff(bounds))
-                margins = np.zeros((batch.num_rows, len(model.weights)))
-                if len(some):
+                margins, sizes = np.zeros((batch.num_rows, len(model.weights))), np.zeros(batch.num_rows)
+                for grams, bounds in ngrams(batch["text"]):
+                    inside = np.diff(bounds)
+                    some = np.flatnonzero(inside)
+                    sizes += inside
                     for bit, weights in enumerate(model.weights):
                         total = sum(weights[g] for g in grams)
-                        margins[some, bit] = np.add.reduceat(total, bounds[some], dtype=np.float64)
-                    # Overlapping n-grams repeat the same evidence.
-                    margins /= np.maximum(np.diff(bounds) / EVIDENCE, len(ORDERS))[:, None]
+                        margins[some, bit] += np.add.reduceat(total, bounds[some], dtype=np.float64)
+                # Overlapping n-grams repeat the same evidence.
+                margins /= np.maximum(sizes / EVIDENCE, len(ORDERS))[:, None]
                 known = np.array(batch["_letters"].to_pylist(), bool) & bool(model.languages)
                 best, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
                 if known.any():

@@ -35,6 +35,7 @@ CHUNKS = 16
 CHUNK_PARTS = 5
 PARTS = CHUNKS * CHUNK_PARTS
 PARITY_LONGS = 16
+SLICE_BYTES = 1_000_000     # text whose hashes are held at a time
 
 _random = np.random.default_rng(11)
 SHIFTS = _random.integers(0, 2**63, PARTS, dtype=np.uint64)
@@ -50,7 +51,7 @@ def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in text_slices(whole, "text"):
+        for batch in text_slices(whole, "text", SLICE_BYTES):
             values, sizes = _distinct(batch["text"])
             some = np.flatnonzero(sizes)
             first = (np.cumsum(sizes) - sizes)[some]
@@ -85,7 +86,7 @@ def describe_documents(docs: DataFrame) -> DataFrame:
 
 def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in text_slices(whole, "text"):
+        for batch in text_slices(whole, "text", SLICE_BYTES):
             values, sizes = _distinct(batch["text"])
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
